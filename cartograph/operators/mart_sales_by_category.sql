@@ -1,5 +1,5 @@
 -- Daily lines, revenue and average line value per product category.
-SELECT f.date_key AS month, year(f.date_key) AS year, p.category,
+SELECT f.date_key AS month, CAST(year(f.date_key) AS INTEGER) AS year, p.category,
        count(*) AS orders_count, CAST(sum(f.order_value) AS DECIMAL(38,2)) AS total_revenue,
        CAST(sum(f.order_value) AS DOUBLE) / count(*) AS avg_order_value
 FROM fct_orders f

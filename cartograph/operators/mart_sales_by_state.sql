@@ -1,6 +1,6 @@
 -- Monthly lines, revenue and average line value per state name.
 SELECT CAST(date_trunc('month', f.date_key) AS DATE) AS month_label,
-       year(f.date_key) AS year, month(f.date_key) AS month, s.state_name,
+       CAST(year(f.date_key) AS INTEGER) AS year, CAST(month(f.date_key) AS INTEGER) AS month, s.state_name,
        count(*) AS orders_count, CAST(sum(f.order_value) AS DECIMAL(38,2)) AS total_revenue,
        CAST(sum(f.order_value) AS DOUBLE) / count(*) AS avg_order_value
 FROM fct_orders f

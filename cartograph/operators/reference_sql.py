@@ -47,17 +47,44 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "mart_revenue_by_income_state",
         "mart_revenue_vs_income",
     )
+) + tuple(
+    (name, _HERE / "analytics") for name in (
+        "sales_slice",
+        "filter_options",
+        "sales_kpis",
+        "monthly_sales_trend",
+        "sales_seasonality",
+        "top_states_by_year",
+        "yoy_growth",
+        "top_products_selected",
+        "category_slice",
+        "category_totals",
+        "top_categories",
+        "category_ranking",
+        "category_yearly_sales",
+        "category_aov",
+        "bottom_categories",
+        "segment_slice",
+        "segment_kpis",
+        "aov_by_age",
+        "revenue_by_income",
+        "orders_by_age",
+        "cohort_bounds",
+        "cohort_slice",
+        "top_cohorts",
+        "retention_curves",
+        "retention_latest_point",
+        "retention_summary",
+        "retention_matrix",
+        "state_per_capita",
+        "income_revenue_fit",
+        "income_trendline",
+        "national_trend",
+        "national_index",
+    )
 )
 
 
-def register_models(names: tuple[str, ...], folder: Path) -> None:
-    """Append models whose .sql files live in ``folder`` (after all earlier ones)."""
-    global MODEL_ORDER
-    known = {name for name, _ in MODEL_ORDER}
-    MODEL_ORDER = MODEL_ORDER + tuple((n, folder) for n in names if n not in known)
-    _statement.cache_clear()
-
-
 @lru_cache(maxsize=None)
 def _statement(name: str) -> str:
     for model, folder in MODEL_ORDER:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartograph.operators import staging as S
+from cartograph.operators.analytics import categories, cohorts, income, sales, segments
 from cartograph.plans.build import star_for
 from cartograph.sources.census import load_census as _load_census
 from cartograph.sources.tables import read_table
@@ -133,3 +134,195 @@ def mart_revenue_by_income_state(spark: SparkSession, tables_dir: str) -> DataFr
 def mart_revenue_vs_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and lines per state and year beside census income and population."""
     return star_for(spark, tables_dir).mart("mart_revenue_vs_income")
+
+
+# -- dashboard analytics (default selections) ------------------------------
+
+def _sales_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_slice(star_for(spark, tables_dir).mart("mart_sales_by_state"))
+
+
+def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted filter choices: years and states of the state mart, income brackets."""
+    star = star_for(spark, tables_dir)
+    return sales.filter_options(star.mart("mart_sales_by_state"),
+                                star.mart("mart_customer_segments"))
+
+
+def sales_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State-month revenue rows of all years and states."""
+    return _sales_slice(spark, tables_dir)
+
+
+def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total revenue, mean monthly revenue and states with sales."""
+    return sales.sales_kpis(_sales_slice(spark, tables_dir))
+
+
+def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per year and month."""
+    return sales.monthly_sales_trend(_sales_slice(spark, tables_dir))
+
+
+def sales_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per calendar month, twelve rows."""
+    return sales.sales_seasonality(_sales_slice(spark, tables_dir))
+
+
+def top_states_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly revenue of the fifteen states with the highest revenue."""
+    return sales.top_states_by_year(_sales_slice(spark, tables_dir))
+
+
+def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year revenue growth in percent."""
+    return sales.yoy_growth(_sales_slice(spark, tables_dir))
+
+
+def top_products_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-revenue rows of the top-products mart."""
+    return categories.top_products_selected(
+        star_for(spark, tables_dir).mart("mart_top_products"))
+
+
+def _category_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return categories.category_slice(star_for(spark, tables_dir).mart("mart_sales_by_category"))
+
+
+def category_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category mart rows of all years."""
+    return _category_slice(spark, tables_dir)
+
+
+def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six highest-revenue known categories."""
+    return categories.top_categories(_category_slice(spark, tables_dir))
+
+
+def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category ranked by revenue, unknown last."""
+    return categories.category_ranking(_category_slice(spark, tables_dir))
+
+
+def category_yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per year of the top six categories."""
+    return categories.category_yearly_sales(_category_slice(spark, tables_dir))
+
+
+def category_aov(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line-weighted average value of the top six categories."""
+    return categories.category_aov(_category_slice(spark, tables_dir))
+
+
+def bottom_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five lowest-revenue categories."""
+    return categories.bottom_categories(_category_slice(spark, tables_dir))
+
+
+def _segment_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.segment_slice(star_for(spark, tables_dir).mart("mart_customer_segments"))
+
+
+def segment_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment mart rows of all years and brackets."""
+    return _segment_slice(spark, tables_dir)
+
+
+def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total lines, total revenue and the unweighted mean segment average."""
+    return segments.segment_kpis(_segment_slice(spark, tables_dir))
+
+
+def aov_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment averages with the age-group display order."""
+    return segments.aov_by_age(_segment_slice(spark, tables_dir))
+
+
+def revenue_by_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per year and income bracket."""
+    return segments.revenue_by_income(_segment_slice(spark, tables_dir))
+
+
+def orders_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line count per year and age group."""
+    return segments.orders_by_age(_segment_slice(spark, tables_dir))
+
+
+def _cohort_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_slice(star_for(spark, tables_dir).mart("mart_cohort_retention"))
+
+
+def _top_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.top_cohorts(_cohort_slice(spark, tables_dir))
+
+
+def _retention_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.retention_curves(_cohort_slice(spark, tables_dir),
+                                    _top_cohorts(spark, tables_dir))
+
+
+def cohort_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last cohort year and the largest month offset."""
+    return cohorts.cohort_bounds(star_for(spark, tables_dir).mart("mart_cohort_retention"))
+
+
+def cohort_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort rows of all years, months 0 to 12."""
+    return _cohort_slice(spark, tables_dir)
+
+
+def top_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-retaining cohorts of at least twenty buyers."""
+    return _top_cohorts(spark, tables_dir)
+
+
+def retention_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curve points of the top cohorts."""
+    return _retention_curves(spark, tables_dir)
+
+
+def retention_latest_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curve point at the largest offset."""
+    return cohorts.retention_latest_point(_retention_curves(spark, tables_dir))
+
+
+def retention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention of the top cohorts after one, two and three months."""
+    return cohorts.retention_summary(_retention_curves(spark, tables_dir),
+                                     _top_cohorts(spark, tables_dir))
+
+
+def retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text matrix of the top cohorts, months 0 to 12."""
+    return cohorts.retention_matrix(_retention_curves(spark, tables_dir),
+                                    _top_cohorts(spark, tables_dir))
+
+
+def _state_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return income.state_per_capita(star_for(spark, tables_dir).mart("mart_revenue_vs_income"))
+
+
+def state_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per resident and population band per state, default year."""
+    return _state_per_capita(spark, tables_dir)
+
+
+def income_revenue_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation and least-squares line of per-capita revenue on income."""
+    return income.income_revenue_fit(_state_per_capita(spark, tables_dir))
+
+
+def income_trendline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted line at 100 evenly spaced incomes."""
+    return income.income_trendline(income.income_revenue_fit(_state_per_capita(spark,
+                                                                               tables_dir)))
+
+
+def national_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, revenue and the mean state median income."""
+    return income.national_trend(star_for(spark, tables_dir).mart("mart_revenue_vs_income"))
+
+
+def national_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and income series over their maxima, long form."""
+    return income.national_index(national_trend(spark, tables_dir))
