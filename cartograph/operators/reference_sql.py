@@ -46,6 +46,11 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "mart_top_products",
         "mart_revenue_by_income_state",
         "mart_revenue_vs_income",
+        "check_not_null",
+        "check_unique",
+        "check_unique_combination",
+        "check_expression",
+        "check_accepted_values",
     )
 ) + tuple(
     (name, _HERE / "analytics") for name in (

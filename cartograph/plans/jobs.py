@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartograph.operators import quality
 from cartograph.operators import staging as S
 from cartograph.operators.analytics import categories, cohorts, income, sales, segments
-from cartograph.plans.build import star_for
+from cartograph.plans.build import MART_NAMES, star_for
 from cartograph.sources.census import load_census as _load_census
 from cartograph.sources.tables import read_table
 
@@ -326,3 +327,67 @@ def national_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def national_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and income series over their maxima, long form."""
     return income.national_index(national_trend(spark, tables_dir))
+
+
+# -- data quality ----------------------------------------------------------
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide-table lines whose buyer age group is NULL."""
+    enriched = star_for(spark, tables_dir).orders_enriched
+    return quality.check_not_null(enriched, "age_group").select(
+        "survey_responseid", "order_date", "product_key", "order_value")
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey response ids submitted more than once."""
+    return quality.check_unique(S.stg_survey(read_table(spark, tables_dir, "survey")),
+                                "survey_responseid")
+
+
+def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase keys found on more than one normalised line (before deduplication)."""
+    normalized = S.normalize_purchases(read_table(spark, tables_dir, "purchases"))
+    return quality.check_unique_combination(normalized, S.PURCHASE_KEY)
+
+
+def check_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census payloads with a negative income or a non-positive population."""
+    payloads = S.parse_census_payloads(
+        _load_census(read_table(spark, tables_dir, "census_responses")))
+    return (quality.check_expression(
+                payloads, "median_household_income >= 0 AND total_population > 0")
+            .select("survey_year", "state_name", "state_fips", "median_household_income",
+                    "total_population"))
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State FIPS codes of the state dimension outside the accepted list."""
+    return quality.check_accepted_values(star_for(spark, tables_dir).dim_state, "state_fips",
+                                         quality.ACCEPTED_STATE_FIPS)
+
+
+def warehouse_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every model the quality suite covers, by name."""
+    star = star_for(spark, tables_dir)
+    frames = {
+        "stg_purchases": star.stg_purchases(),
+        "stg_survey": star.stg_survey,
+        "stg_state_demographics": star.stg_state_demographics,
+        "stg_state_codes": star.state_codes,
+        "orders_enriched": star.orders_enriched,
+        "fct_orders": star.fct_orders,
+        "dim_date": star.dim_date,
+        "dim_user": star.dim_user,
+        "dim_product": star.dim_product,
+        "dim_state": star.dim_state,
+        "dim_state_demographics": star.dim_state_demographics,
+    }
+    frames.update({name: star.mart(name) for name in MART_NAMES})
+    return frames
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every declared assertion with its failure count, written as a table."""
+    star = star_for(spark, tables_dir)
+    return star.store.write(quality.quality_report(warehouse_frames(spark, tables_dir)),
+                            "quality_report")
