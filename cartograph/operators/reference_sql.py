@@ -87,7 +87,13 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "national_trend",
         "national_index",
     )
-)
+) + tuple(
+    (name, _HERE.parent / "sources") for name in (
+        "ingest_purchase_drops",
+        "ingest_survey_wave",
+        "load_survey_fields",
+    )
+) + (("incremental_purchase_merge", _HERE.parent / "plans"),)
 
 
 @lru_cache(maxsize=None)

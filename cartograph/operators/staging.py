@@ -35,13 +35,14 @@ STAGED_PURCHASE_COLUMNS = NORMALIZED_PURCHASE_COLUMNS + (
     "order_year", "order_month", "order_quarter", "order_dow")
 
 
-def normalize_purchases(raw: DataFrame) -> DataFrame:
+def normalize_purchases(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type and clean raw purchase lines (no rows are removed).
 
     State and title are trimmed with blank becoming NULL, the product code
     is only trimmed, the category is upper-cased (not trimmed) with NULL or
     empty becoming ``UNKNOWN``, the price becomes decimal(10,2) and the
-    quantity is rounded half up to an integer.
+    quantity is rounded half up to an integer.  Columns named in ``keep``
+    are carried along unchanged after the eight normalised ones.
     """
     return raw.select(
         F.col("survey_responseid").cast("string").alias("survey_responseid"),
@@ -52,6 +53,7 @@ def normalize_purchases(raw: DataFrame) -> DataFrame:
         trim_spaces("asin_isbn_prod_code").alias("product_code"),
         blank_to_null(trim_spaces("title")).alias("title"),
         F.coalesce(blank_to_null(F.upper("category")), F.lit("UNKNOWN")).alias("category"),
+        *keep,
     )
 
 

@@ -129,7 +129,18 @@ def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 _BUILDS: dict[tuple, StarSchema] = {}
-_LOCK = threading.Lock()
+_STORES: dict[tuple, TableStore] = {}
+_LOCK = threading.RLock()
+
+
+def store_for(spark: SparkSession, tables_dir: str) -> TableStore:
+    """The warehouse store of tables built from ``tables_dir`` (one per application)."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    with _LOCK:
+        if key not in _STORES:
+            apply_runtime_conf(spark)
+            _STORES[key] = TableStore(spark, warehouse_root(spark, tables_dir))
+        return _STORES[key]
 
 
 def star_for(spark: SparkSession, tables_dir: str,
@@ -139,8 +150,6 @@ def star_for(spark: SparkSession, tables_dir: str,
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), min_date, as_of)
     with _LOCK:
         if key not in _BUILDS:
-            apply_runtime_conf(spark)
-            store = TableStore(spark, warehouse_root(spark, tables_dir))
-            _BUILDS[key] = build_star_schema(read_raw_tables(spark, tables_dir), store,
-                                             min_date, as_of)
+            _BUILDS[key] = build_star_schema(read_raw_tables(spark, tables_dir),
+                                             store_for(spark, tables_dir), min_date, as_of)
         return _BUILDS[key]

@@ -1,0 +1,27 @@
+-- Staged purchases over the raw table together with every valid landed drop row.
+SELECT *, CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(month(order_date) AS INTEGER) AS order_month,
+       CAST(quarter(order_date) AS INTEGER) AS order_quarter,
+       strftime(order_date, '%a') AS order_dow
+FROM (SELECT survey_responseid, order_date, state, unit_price, quantity, product_code, title, category
+      FROM (SELECT survey_responseid,
+                   CAST(order_date AS DATE) AS order_date,
+                   nullif(trim(shipping_address_state), '') AS state,
+                   CAST(purchase_price_per_unit AS DECIMAL(10,2)) AS unit_price,
+                   CAST(round(quantity) AS INTEGER) AS quantity,
+                   trim(asin_isbn_prod_code) AS product_code,
+                   nullif(trim(title), '') AS title,
+                   coalesce(nullif(upper(category), ''), 'UNKNOWN') AS category
+            FROM (SELECT order_date, purchase_price_per_unit, quantity, shipping_address_state,
+                         title, asin_isbn_prod_code, category, survey_responseid
+                  FROM purchases
+                  UNION ALL
+                  SELECT order_date, purchase_price_per_unit, quantity, shipping_address_state,
+                         title, asin_isbn_prod_code, category, survey_responseid
+                  FROM ingest_purchase_drops))
+      QUALIFY row_number() OVER (
+          PARTITION BY survey_responseid, order_date, state, unit_price, quantity, product_code
+          ORDER BY title ASC NULLS LAST, category ASC NULLS LAST) = 1)
+WHERE survey_responseid IS NOT NULL
+  AND order_date BETWEEN DATE '2018-01-01' AND DATE '2024-06-30'
+  AND unit_price > 0 AND quantity > 0

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartograph.operators import quality
 from cartograph.operators import staging as S
 from cartograph.operators.analytics import categories, cohorts, income, sales, segments
-from cartograph.plans.build import MART_NAMES, star_for
+from cartograph.plans import ingest
+from cartograph.plans.build import MART_NAMES, star_for, store_for
 from cartograph.sources.census import load_census as _load_census
+from cartograph.sources.landing import parse_survey_fields
 from cartograph.sources.tables import read_table
 
 
@@ -391,3 +393,30 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = star_for(spark, tables_dir)
     return star.store.write(quality.quality_report(warehouse_frames(spark, tables_dir)),
                             "quality_report")
+
+
+# -- landed CSV drops ------------------------------------------------------
+
+def ingest_purchase_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse landed purchase drops; append new files to the raw drop table."""
+    lines = read_table(spark, tables_dir, "landing_lines")
+    return ingest.load_purchase_drops(lines, store_for(spark, tables_dir))
+
+
+def ingest_survey_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse late survey-wave files; append new files to the raw survey-wave table."""
+    lines = read_table(spark, tables_dir, "landing_lines")
+    return ingest.load_survey_waves(lines, store_for(spark, tables_dir))
+
+
+def load_survey_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey field-metadata lookup, written as a table."""
+    lines = read_table(spark, tables_dir, "landing_lines")
+    return store_for(spark, tables_dir).write(parse_survey_fields(lines), "survey_fields")
+
+
+def incremental_purchase_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged purchase table after merging every landed purchase drop."""
+    return ingest.merge_purchase_drops(read_table(spark, tables_dir, "purchases"),
+                                       read_table(spark, tables_dir, "landing_lines"),
+                                       store_for(spark, tables_dir))

@@ -1,0 +1,28 @@
+-- Typed purchase rows of the landed purchases_* CSV files (valid records only).
+SELECT CAST(f[1] AS DATE) AS order_date,
+       TRY_CAST(f[2] AS DECIMAL(38,2)) AS purchase_price_per_unit,
+       TRY_CAST(f[3] AS DECIMAL(38,1)) AS quantity,
+       f[4] AS shipping_address_state, f[5] AS title, f[6] AS asin_isbn_prod_code,
+       f[7] AS category, f[8] AS survey_responseid, file_name, CAST(line_no AS INTEGER) AS line_no
+FROM (SELECT file_name, line_no, list_transform(
+               string_split(array_to_string(list_transform(string_split(record, '"'),
+                   lambda s, i: CASE WHEN i % 2 = 1 THEN replace(s, ',', chr(31)) ELSE s END), '"'), chr(31)),
+               lambda f: nullif(CASE WHEN regexp_full_match(trim(f), '(?s)".*"') AND length(trim(f)) >= 2
+                                     THEN replace(trim(f)[2:-2], '""', '"') ELSE trim(f) END, '')) AS f
+      FROM (
+    SELECT file_name, rs AS line_no, string_agg(line, chr(10) ORDER BY line_no) AS record,
+           count(*) AS line_count
+    FROM (SELECT *, max(CASE WHEN qb % 2 = 0 THEN line_no END)
+                        OVER (PARTITION BY file_name ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS rs
+          FROM (SELECT *, coalesce(sum(length(line) - length(replace(line, '"', '')))
+                                   OVER (PARTITION BY file_name ORDER BY line_no
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS qb
+                FROM (SELECT DISTINCT file_name, line_no, line FROM landing_lines
+                      WHERE starts_with(file_name, 'purchases_'))))
+    GROUP BY file_name, rs)
+      WHERE line_no > 1 AND NOT (line_count = 1 AND record = ''))
+WHERE len(f) = 8
+  AND (f[1] IS NULL OR (regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                        AND try_strptime(f[1], '%Y-%m-%d') IS NOT NULL))
+  AND (f[2] IS NULL OR regexp_full_match(f[2], '-?[0-9]+(\.[0-9]+)?'))
+  AND (f[3] IS NULL OR regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?'))

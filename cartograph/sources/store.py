@@ -19,10 +19,13 @@ from __future__ import annotations
 import re
 import uuid
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9._-]")
+_BROADCAST_SOURCES = 100_000
 
 
 def batch_id_for(text: str) -> str:
@@ -117,3 +120,33 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*[f"{base}/batch={b}" for b in batches])
+
+    # -- tables partitioned by source ----------------------------------------
+    def loaded_values(self, name: str, column: str) -> list[str]:
+        """Values of partition ``column`` already committed to table ``name``."""
+        prefix = f"{column}="
+        return [unquote(child[len(prefix):]) for child in self._children(self.table_path(name))
+                if child.startswith(prefix)]
+
+    def append_new_partitions(self, df: DataFrame, name: str, column: str) -> None:
+        """Append the rows of ``df`` whose ``column`` value the table does not hold yet.
+
+        The table is partitioned by ``column`` (for raw loads, the source file
+        name).  A job that fails leaves no committed partition, and a rerun
+        skips every value already committed, so loads are idempotent per
+        source.
+        """
+        loaded = self.loaded_values(name, column)
+        if loaded:
+            done = self.spark.createDataFrame([(v,) for v in loaded], f"{column} string")
+            # One row per loaded source; broadcast while that list stays small.
+            if len(loaded) <= _BROADCAST_SOURCES:
+                done = F.broadcast(done)
+            df = df.join(done, column, "left_anti")
+        df.write.mode("append").partitionBy(column).parquet(self.table_path(name))
+
+    def read_partitioned(self, name: str, schema) -> DataFrame:
+        """All committed rows of a table written by :meth:`append_new_partitions`."""
+        if not self.loaded_values(name, schema.fieldNames()[-1]):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.table_path(name))
