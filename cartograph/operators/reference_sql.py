@@ -51,6 +51,10 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "check_unique_combination",
         "check_expression",
         "check_accepted_values",
+        "customer_lifetime_value",
+        "basket_items",
+        "basket_pairs",
+        "frequent_product_sets",
     )
 ) + tuple(
     (name, _HERE / "analytics") for name in (

@@ -8,9 +8,15 @@ session's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartograph.operators import quality
+from cartograph.functions.joins import broadcast_if_small
+from cartograph.operators import approx, baskets, customers, forecasting, monitoring, quality
+from cartograph.operators import marts as M
+from cartograph.operators import star as R
 from cartograph.operators import staging as S
 from cartograph.operators.analytics import categories, cohorts, income, sales, segments
 from cartograph.plans import ingest
@@ -420,3 +426,123 @@ def incremental_purchase_merge(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest.merge_purchase_drops(read_table(spark, tables_dir, "purchases"),
                                        read_table(spark, tables_dir, "landing_lines"),
                                        store_for(spark, tables_dir))
+
+
+# -- models on the star ----------------------------------------------------
+
+RESTATEMENT_CUTOFF = dt.datetime(2024, 1, 1)
+CHURN_CUTOFF = dt.date(2023, 12, 31)
+FORECAST_TRAIN_END = dt.date(2023, 12, 31)
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer lifetime summary."""
+    return customers.customer_lifetime_value(star_for(spark, tables_dir).fct_orders)
+
+
+def late_data_restatement(spark: SparkSession, tables_dir: str,
+                          cutoff: dt.datetime = RESTATEMENT_CUTOFF) -> DataFrame:
+    """State-month cells changed by purchase rows loaded on or after ``cutoff``.
+
+    Only months that received late rows can change: every other month has
+    the same purchase rows in both builds.  The earlier build is therefore
+    recomputed for those months only, from the rows loaded before the
+    cutoff, and compared with the current mart.
+    """
+    star = star_for(spark, tables_dir)
+    purchases = star.raw.purchases
+    order_month = F.trunc(F.col("order_date").cast("date"), "month")
+    touched = broadcast_if_small(
+        purchases.filter(F.col("loaded_at") >= F.lit(cutoff))
+        .select(order_month.alias("month_label")).filter(F.col("month_label").isNotNull())
+        .distinct())
+    earlier = (purchases.filter(F.col("loaded_at") < F.lit(cutoff))
+               .withColumn("month_label", order_month)
+               .join(touched, "month_label", "left_semi").drop("month_label"))
+    enriched = R.orders_enriched(S.stg_purchases(earlier, star.min_date, star.as_of),
+                                 star.stg_survey, star.state_codes, star.stg_state_demographics)
+    old = M.mart_sales_by_state(R.fct_orders(enriched), R.dim_date(enriched), star.dim_state)
+    new = star.mart("mart_sales_by_state").join(touched, "month_label", "left_semi")
+    return monitoring.restatement(old, new)
+
+
+def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers and exact lines per month and state."""
+    star = star_for(spark, tables_dir)
+    return approx.approx_distinct_buyers(star.fct_orders, star.dim_date, star.dim_state)
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate line-value quantiles per category."""
+    star = star_for(spark, tables_dir)
+    return approx.approx_order_value_quantiles(star.fct_orders, star.dim_product)
+
+
+def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs in at least 50 same-day baskets."""
+    return baskets.basket_pairs(star_for(spark, tables_dir).fct_orders)
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sets of one to three items in at least 100 same-day baskets."""
+    return baskets.frequent_product_sets(star_for(spark, tables_dir).fct_orders)
+
+
+def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability of buyers active in the half year before the cutoff."""
+    return customers.churn_risk(star_for(spark, tables_dir).fct_orders, CHURN_CUTOFF)
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-month revenue forecast per state and per category."""
+    star = star_for(spark, tables_dir)
+    by_state = forecasting.monthly_series(star.mart("mart_sales_by_state"), "state_name")
+    by_category = forecasting.monthly_series(star.mart("mart_sales_by_category"), "category",
+                                             period_col="month")
+    return (forecasting.sales_forecast(by_state, FORECAST_TRAIN_END)
+            .withColumn("series_type", F.lit("state"))
+            .unionByName(forecasting.sales_forecast(by_category, FORECAST_TRAIN_END)
+                         .withColumn("series_type", F.lit("category")))
+            .select("series_type", "series", "month", "months_ahead", "forecast", "lower",
+                    "upper"))
+
+
+def revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State-months flagged against their trailing revenue history."""
+    return monitoring.revenue_anomalies(star_for(spark, tables_dir).mart("mart_sales_by_state"))
+
+
+def price_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price elasticity of quantity per line, per category."""
+    star = star_for(spark, tables_dir)
+    return forecasting.price_sensitivity(star.fct_orders, star.dim_product)
+
+
+def category_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly drift of the category mix and of the state mix."""
+    star = star_for(spark, tables_dir)
+    by_category = monitoring.mix_drift(star.fct_orders, star.dim_product, "product_key",
+                                       "product_key", "category")
+    by_state = monitoring.mix_drift(star.fct_orders, star.dim_state, "state_key",
+                                    "state_fips", "state_name")
+    return by_category.unionByName(by_state)
+
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every delivery mart as a table and register it as a view.
+
+    Returns one row per mart: its name, the folder of its snapshot and its
+    row count.
+    """
+    star = star_for(spark, tables_dir)
+    summaries = []
+    for name in MART_NAMES:
+        table = star.store.write(star.mart(name), name)
+        table.createOrReplaceTempView(name)
+        summaries.append(table.agg(F.count("*").alias("rows"))
+                         .select(F.lit(name).alias("mart"),
+                                 F.lit(star.store.latest_path(name)).alias("path"), "rows"))
+    result = summaries[0]
+    for part in summaries[1:]:
+        result = result.unionByName(part)
+    return result
