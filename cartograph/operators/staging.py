@@ -80,13 +80,16 @@ def dedup_purchases(raw: DataFrame) -> DataFrame:
 
 def valid_purchase(min_date: dt.date = DEFAULT_MIN_DATE,
                    as_of: dt.date = DEFAULT_AS_OF) -> Column:
-    """True for normalised lines that staging keeps (never NULL)."""
-    return F.coalesce(
-        F.col("survey_responseid").isNotNull()
-        & F.col("order_date").between(F.lit(min_date), F.lit(as_of))
-        & (F.col("unit_price") > 0)
-        & (F.col("quantity") > 0),
-        F.lit(False))
+    """True for normalised lines that staging keeps (NULL counts as not kept).
+
+    A plain conjunction of column comparisons, so the user and date
+    conditions reach the Parquet reader as pushed filters.
+    """
+    return (F.col("survey_responseid").isNotNull()
+            & (F.col("order_date") >= F.lit(min_date))
+            & (F.col("order_date") <= F.lit(as_of))
+            & (F.col("unit_price") > 0)
+            & (F.col("quantity") > 0))
 
 
 def add_order_calendar(df: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def quarantine_invalid_purchases(raw: DataFrame, min_date: dt.date = DEFAULT_MIN
     deduplicated lines, with no line in both.
     """
     return (normalize_purchases(raw)
-            .filter(~valid_purchase(min_date, as_of))
+            .filter(~F.coalesce(valid_purchase(min_date, as_of), F.lit(False)))
             .transform(collapse_repeats)
             .withColumn("reason", rejection_reason(min_date, as_of)))
 

@@ -26,7 +26,12 @@ from pyspark.sql import types as T
 
 from cartograph.operators import staging as S
 from cartograph.schemas import RAW_PURCHASES, SURVEY_COLUMNS
-from cartograph.sources.landing import parse_purchase_drops, parse_survey_wave
+from cartograph.sources.landing import (
+    parsed_purchase_drops,
+    parsed_survey_wave,
+    rejected_records,
+    valid_rows,
+)
 from cartograph.sources.store import TableStore
 
 DROPPED_PURCHASES = T.StructType(
@@ -66,10 +71,15 @@ def _loaded_now() -> F.Column:
 
 
 def load_purchase_drops(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Parse purchase drops, quarantine rejects, append new files; return parsed rows."""
-    rows, rejects = parse_purchase_drops(lines)
-    store.append_new_partitions(rejects.select(*QUARANTINE.fieldNames()),
+    """Parse purchase drops, quarantine rejects, append new files; return parsed rows.
+
+    The parse runs once and is written as a snapshot; the quarantine, the
+    raw table append and the returned rows all read that snapshot.
+    """
+    parsed = store.write(parsed_purchase_drops(lines), "purchase_drops_parsed")
+    store.append_new_partitions(rejected_records(parsed).select(*QUARANTINE.fieldNames()),
                                 "purchase_drops_quarantine", "file_name")
+    rows = valid_rows(parsed)
     store.append_new_partitions(
         rows.withColumn("loaded_at", _loaded_now()).select(*DROPPED_PURCHASES.fieldNames()),
         "raw_purchase_drops", "file_name")
@@ -78,9 +88,10 @@ def load_purchase_drops(lines: DataFrame, store: TableStore) -> DataFrame:
 
 def load_survey_waves(lines: DataFrame, store: TableStore) -> DataFrame:
     """Parse late survey waves, quarantine rejects, append new files; return parsed rows."""
-    rows, rejects = parse_survey_wave(lines)
-    store.append_new_partitions(rejects.select(*QUARANTINE.fieldNames()),
+    parsed = store.write(parsed_survey_wave(lines), "survey_waves_parsed")
+    store.append_new_partitions(rejected_records(parsed).select(*QUARANTINE.fieldNames()),
                                 "survey_wave_quarantine", "file_name")
+    rows = valid_rows(parsed)
     store.append_new_partitions(
         rows.withColumn("loaded_at", _loaded_now()).select(*DROPPED_SURVEY.fieldNames()),
         "raw_survey_waves", "file_name")
@@ -108,9 +119,10 @@ def merge_purchase_drops(purchases: DataFrame, lines: DataFrame, store: TableSto
     the current staged table with its calendar columns.
     """
     base = staged_base(purchases, store, min_date, as_of)
-    rows, rejects = parse_purchase_drops(lines)
-    store.append_new_partitions(rejects.select(*QUARANTINE.fieldNames()),
+    parsed = store.write(parsed_purchase_drops(lines), "merge_drops_parsed")
+    store.append_new_partitions(rejected_records(parsed).select(*QUARANTINE.fieldNames()),
                                 "merge_quarantine", "file_name")
+    rows = valid_rows(parsed)
     per_file = S.PURCHASE_KEY + ("file_name",)
     order = Window.partitionBy(*per_file).orderBy(F.col("title").asc_nulls_last(),
                                                   F.col("category").asc_nulls_last())

@@ -13,10 +13,9 @@ chunk's total is computed by a grouped aggregate, a small window over chunk
 totals gives each chunk its starting count, and a window inside each chunk
 finishes the count.  No task sees more than one chunk of lines.
 
-Fields are split on commas outside quotes with a regular expression,
-trimmed of spaces outside quotes and unquoted (a doubled quote inside
-quotes is one literal quote); an empty field is NULL.  Everything runs as
-Spark SQL expressions.
+Fields are split at commas outside quotes, trimmed of spaces outside
+quotes and unquoted (a doubled quote inside quotes is one literal quote);
+an empty field is NULL.  Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -34,31 +33,16 @@ CHUNK_LINES = 65_536
 # concatenated into one huge string.
 MAX_RECORD_LINES = 1_000
 
-# Comma that is followed by an even number of quote characters up to the
-# end of the record, i.e. a comma outside quotes.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Fields are split at commas outside quotes.  Splitting the record at its
+# quote characters gives segments that alternate outside / inside quotes;
+# commas of the outside segments become this separator (ASCII unit
+# separator), and the record is split at it.  Every step is linear in the
+# record length.  A record that already holds the separator is rejected.
+FIELD_SEPARATOR = "\u001f"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def _running_before(lines: DataFrame, value: str, out: str, how: str) -> DataFrame:
-    """Add ``out`` = sum or max of ``value`` over earlier lines of the same file."""
-    in_chunk = (Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    over_chunks = (Window.partitionBy("file_name").orderBy("_chunk")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-    agg = F.sum if how == "sum" else F.max
-    per_chunk = (lines.groupBy("file_name", "_chunk").agg(agg(value).alias("_chunk_value"))
-                 .withColumn("_carry", agg("_chunk_value").over(over_chunks))
-                 .drop("_chunk_value"))
-    local = agg(value).over(in_chunk)
-    combined = (F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(local, F.lit(0))
-                if how == "sum" else F.coalesce(local, F.col("_carry")))
-    return (lines.join(per_chunk, ["file_name", "_chunk"], "inner")
-            .withColumn(out, combined)
-            .drop("_carry"))
-
-
 def assemble_records(lines: DataFrame, header_lines: int = 1,
                      chunk_lines: int = CHUNK_LINES,
                      max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
@@ -68,39 +52,55 @@ def assemble_records(lines: DataFrame, header_lines: int = 1,
     the record's first line and ``record`` its lines joined by line feeds.
     Records starting within the first ``header_lines`` lines and records
     that are one empty line are left out.  A record longer than
-    ``max_record_lines`` lines keeps only its first line as text and gets
-    ``line_count`` above the bound, so callers quarantine it.
+    ``max_record_lines`` lines keeps only its first ``max_record_lines``
+    lines as text while ``line_count`` tells its full length, so callers
+    quarantine it; no task ever gathers an unbounded record.
+
+    A line starts a record when the quotes before it in its file are even.
+    Inside a chunk only the local count is known, so each chunk reports its
+    quote total and its last line with an even and with an odd local count;
+    a small window over chunks then gives every chunk the parity carried in
+    and the start of the record still open at its first line.
     """
-    quote_count = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    prepared = (lines.select("file_name", "line_no", "line")
-                .dropDuplicates(["file_name", "line_no"])
-                .withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk_lines))
-                .withColumn("_quotes", quote_count))
-    counted = _running_before(prepared, "_quotes", "_quotes_before", "sum")
-    marked = counted.withColumn(
-        "_start_line", F.when(F.col("_quotes_before") % 2 == 0, F.col("line_no")))
-    inclusive = (Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-                 .rowsBetween(Window.unboundedPreceding, 0))
-    chunk_prefix = _running_before(marked, "_start_line", "_carry_start", "max")
-    located = chunk_prefix.withColumn(
-        "record_start",
-        F.coalesce(F.max("_start_line").over(inclusive), F.col("_carry_start")))
-
-    sizes = (located.groupBy("file_name", "record_start")
-             .agg(F.count("*").alias("line_count")))
-    bounded = located.join(sizes, ["file_name", "record_start"], "inner")
-    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    records = (bounded
-               .filter((F.col("line_count") <= max_record_lines)
-                       | (F.col("line_no") == F.col("record_start")))
-               .groupBy("file_name", "record_start")
-               .agg(F.max("line_count").alias("line_count"), parts.alias("_parts"))
-               .select("file_name", F.col("record_start").alias("line_no"),
-                       F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-                       .alias("record"),
-                       "line_count"))
-    return records.filter((F.col("line_no") > header_lines)
-                          & ~((F.col("line_count") == 1) & (F.col("record") == "")))
+    in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    local = (lines.select("file_name", "line_no", "line")
+             .withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk_lines))
+             # A (file, line) seen twice is a copy of one line: keep one.
+             .withColumn("_prev", F.lag("line_no").over(in_chunk))
+             .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
+             .withColumn("_quotes", quotes)
+             .withColumn("_local", F.coalesce(F.sum("_quotes").over(before), F.lit(0))))
+    over_chunks = (Window.partitionBy("file_name").orderBy("_chunk")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = (local.groupBy("file_name", "_chunk")
+              .agg(F.sum("_quotes").alias("_chunk_quotes"),
+                   F.max(F.when(F.col("_local") % 2 == 0, F.col("line_no"))).alias("_last_even"),
+                   F.max(F.when(F.col("_local") % 2 == 1, F.col("line_no"))).alias("_last_odd"))
+              .withColumn("_carry_quotes",
+                          F.coalesce(F.sum("_chunk_quotes").over(over_chunks), F.lit(0)))
+              .withColumn("_last_start", F.when(F.col("_carry_quotes") % 2 == 0,
+                                                F.col("_last_even"))
+                          .otherwise(F.col("_last_odd")))
+              .withColumn("_carry_start", F.max("_last_start").over(over_chunks))
+              .select("file_name", "_chunk", "_carry_quotes", "_carry_start"))
+    starts = F.when((F.col("_carry_quotes") + F.col("_local")) % 2 == 0, F.col("line_no"))
+    located = (local.join(chunks, ["file_name", "_chunk"], "inner")
+               .withColumn("record_start",
+                           F.coalesce(F.max(starts).over(upto), F.col("_carry_start"))))
+    kept = F.when(F.col("line_no") - F.col("record_start") < max_record_lines,
+                  F.struct("line_no", "line"))
+    return (located.groupBy("file_name", "record_start")
+            .agg(F.count("*").alias("line_count"),
+                 F.array_sort(F.collect_list(kept)).alias("_parts"))
+            .select("file_name", F.col("record_start").cast("int").alias("line_no"),
+                    F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
+                    .alias("record"),
+                    "line_count")
+            .filter((F.col("line_no") > header_lines)
+                    & ~((F.col("line_count") == 1) & (F.col("record") == ""))))
 
 
 def _clean_field(field: Column) -> Column:
@@ -112,22 +112,31 @@ def _clean_field(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The record's fields as an array of cleaned strings (empty field -> NULL)."""
-    return F.transform(F.split(record, _FIELD_SEPARATOR, -1), _clean_field)
+    segments = F.split(record, '"', -1)
+    marked = F.array_join(
+        F.transform(segments, lambda seg, i: F.when(i % 2 == 0, F.translate(seg, ",",
+                                                                            FIELD_SEPARATOR))
+                    .otherwise(seg)),
+        '"')
+    return F.transform(F.split(marked, FIELD_SEPARATOR, -1), _clean_field)
+
+
+def _has_separator(record: Column) -> Column:
+    return F.instr(record, FIELD_SEPARATOR) > 0
 
 
 def _files(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.filter(F.col("file_name").startswith(prefix))
 
 
-def parse_purchase_drops(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
-                         ) -> tuple[DataFrame, DataFrame]:
-    """Typed purchase rows of the ``purchases_*`` files, and their rejects.
+def parsed_purchase_drops(lines: DataFrame,
+                          max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Every record of the ``purchases_*`` files, typed, with a ``reason`` when invalid.
 
     A record is valid with exactly 8 fields, an order date that is NULL or
     a real ``yyyy-MM-dd`` date, and a price and quantity that are NULL or
-    plain decimals.  Returns ``(rows, rejects)``; rows carry the raw
-    purchase columns plus ``file_name`` and ``line_no``, rejects carry
-    ``file_name, line_no, record, reason``.
+    plain decimals.  Columns: the raw purchase columns, ``file_name``,
+    ``line_no``, ``record`` and ``reason`` (NULL for valid records).
     """
     records = assemble_records(_files(lines, "purchases_"),
                                max_record_lines=max_record_lines)
@@ -135,6 +144,7 @@ def parse_purchase_drops(lines: DataFrame, max_record_lines: int = MAX_RECORD_LI
     date_text, price_text, qty_text = (F.get("_f", 0), F.get("_f", 1), F.get("_f", 2))
     parsed_date = F.try_to_date(date_text, "yyyy-MM-dd")
     reason = (F.when(F.col("line_count") > max_record_lines, F.lit("record_too_long"))
+              .when(_has_separator(F.col("record")), F.lit("control_character"))
               .when(F.size("_f") != len(PURCHASE_COLUMNS), F.lit("field_count"))
               .when(date_text.isNotNull()
                     & ~(date_text.rlike(_DATE_TEXT) & parsed_date.isNotNull()),
@@ -142,38 +152,58 @@ def parse_purchase_drops(lines: DataFrame, max_record_lines: int = MAX_RECORD_LI
               .when(price_text.isNotNull() & ~price_text.rlike(_DECIMAL_TEXT), F.lit("bad_price"))
               .when(qty_text.isNotNull() & ~qty_text.rlike(_DECIMAL_TEXT),
                     F.lit("bad_quantity")))
-    checked = fields.withColumn("_reason", reason)
-    rows = checked.filter(F.col("_reason").isNull()).select(
-        parsed_date.alias("order_date"),
-        price_text.try_cast("decimal(38,2)").alias("purchase_price_per_unit"),
-        qty_text.try_cast("decimal(38,1)").alias("quantity"),
-        *[F.get("_f", i).alias(c) for i, c in enumerate(PURCHASE_COLUMNS) if i >= 3],
-        "file_name", F.col("line_no").cast("int").alias("line_no"))
-    rejects = checked.filter(F.col("_reason").isNotNull()).select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), "record",
-        F.col("_reason").alias("reason"))
-    return rows, rejects
-
-
-def parse_survey_wave(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
-                      ) -> tuple[DataFrame, DataFrame]:
-    """Raw survey rows (all text) of the ``survey_wave*`` files, and their rejects.
-
-    A record is valid with exactly 23 fields, bound by position to the
-    survey columns.
+    valid = F.col("reason").isNull()
+    return (fields.withColumn("reason", reason)
+            .select(F.when(valid, parsed_date).alias("order_date"),
+                    F.when(valid, price_text.try_cast("decimal(38,2)"))
+                    .alias("purchase_price_per_unit"),
+                    F.when(valid, qty_text.try_cast("decimal(38,1)")).alias("quantity"),
+                    *[F.when(valid, F.get("_f", i)).alias(c)
+                      for i, c in enumerate(PURCHASE_COLUMNS) if i >= 3],
+                    "file_name", "line_no", "record", "reason"))
+
+
+def parsed_survey_wave(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Every record of the ``survey_wave*`` files with the 23 survey columns as text.
+
+    A record is valid with exactly 23 fields, bound by position; ``reason``
+    names the problem of an invalid one.
     """
     records = assemble_records(_files(lines, "survey_wave"), max_record_lines=max_record_lines)
     fields = records.withColumn("_f", split_fields(F.col("record")))
     reason = (F.when(F.col("line_count") > max_record_lines, F.lit("record_too_long"))
+              .when(_has_separator(F.col("record")), F.lit("control_character"))
               .when(F.size("_f") != len(SURVEY_COLUMNS), F.lit("field_count")))
-    checked = fields.withColumn("_reason", reason)
-    rows = checked.filter(F.col("_reason").isNull()).select(
-        *[F.get("_f", i).alias(c) for i, c in enumerate(SURVEY_COLUMNS)],
-        "file_name", F.col("line_no").cast("int").alias("line_no"))
-    rejects = checked.filter(F.col("_reason").isNotNull()).select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), "record",
-        F.col("_reason").alias("reason"))
-    return rows, rejects
+    valid = F.col("reason").isNull()
+    return (fields.withColumn("reason", reason)
+            .select(*[F.when(valid, F.get("_f", i)).alias(c)
+                      for i, c in enumerate(SURVEY_COLUMNS)],
+                    "file_name", "line_no", "record", "reason"))
+
+
+def valid_rows(parsed: DataFrame) -> DataFrame:
+    """Valid records of a parsed drop: data columns, ``file_name`` and ``line_no``."""
+    return parsed.filter(F.col("reason").isNull()).drop("record", "reason")
+
+
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """Invalid records of a parsed drop: ``file_name, line_no, record, reason``."""
+    return (parsed.filter(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "record", "reason"))
+
+
+def parse_purchase_drops(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
+                         ) -> tuple[DataFrame, DataFrame]:
+    """Typed purchase rows of the ``purchases_*`` files, and their rejects."""
+    parsed = parsed_purchase_drops(lines, max_record_lines)
+    return valid_rows(parsed), rejected_records(parsed)
+
+
+def parse_survey_wave(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Raw survey rows (all text) of the ``survey_wave*`` files, and their rejects."""
+    parsed = parsed_survey_wave(lines, max_record_lines)
+    return valid_rows(parsed), rejected_records(parsed)
 
 
 def parse_survey_fields(lines: DataFrame, file_name: str = "fields.csv") -> DataFrame:
