@@ -85,17 +85,15 @@ def basket_pairs(fact: DataFrame, min_support: int = 50,
     pairs = (basket_pair_rows(frequent, block_size)
              .groupBy("product_a", "product_b").agg(F.count("*").alias("basket_count"))
              .filter(F.col("basket_count") >= min_support))
-    total = (items.select("basket").distinct().agg(F.count("*").alias("total_baskets"))
-             .withColumn("_one", F.lit(1)))
+    # The basket total is one number: a scalar subquery, evaluated once.
+    total = items.select("basket").distinct().agg(F.count("*")).scalar()
     return (pairs
             .join(support.select(F.col("product_key").alias("product_a"),
                                  F.col("support").alias("baskets_a")), "product_a", "inner")
             .join(support.select(F.col("product_key").alias("product_b"),
                                  F.col("support").alias("baskets_b")), "product_b", "inner")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one", "inner")
             .select("product_a", "product_b", "basket_count", "baskets_a", "baskets_b",
-                    "total_baskets"))
+                    total.alias("total_baskets")))
 
 
 def frequent_product_sets(fact: DataFrame, min_support: int = 100, max_size: int = 3,
