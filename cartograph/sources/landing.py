@@ -206,13 +206,15 @@ def parse_survey_wave(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
     return valid_rows(parsed), rejected_records(parsed)
 
 
-def parse_survey_fields(lines: DataFrame, file_name: str = "fields.csv") -> DataFrame:
+def parse_survey_fields(lines: DataFrame, file_name: str | None = "fields.csv") -> DataFrame:
     """The survey field-metadata file as ``(field_name, field_label)``.
 
     Its first two lines are headers; each later record holds a column name
-    and its question text.
+    and its question text.  ``file_name=None`` reads every file of ``lines``.
     """
-    records = assemble_records(lines.filter(F.col("file_name") == file_name), header_lines=2)
+    if file_name is not None:
+        lines = lines.filter(F.col("file_name") == file_name)
+    records = assemble_records(lines, header_lines=2)
     fields = split_fields(F.col("record"))
     return records.select(F.get(fields, 0).alias("field_name"),
                           F.get(fields, 1).alias("field_label"))
