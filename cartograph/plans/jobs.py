@@ -74,8 +74,16 @@ def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch build and return the fact table it wrote."""
-    return star_for(spark, tables_dir).fct_orders
+    """Run the batch build, check it, and return the fact table it wrote.
+
+    After the staging inputs, wide table, fact and dimensions are written,
+    the staging and star assertions of the quality suite run and their
+    report is written as the ``build_quality_report`` table.
+    """
+    star = star_for(spark, tables_dir)
+    frames = warehouse_frames(spark, tables_dir, include_marts=False)
+    star.store.write(quality.quality_report(frames), "build_quality_report")
+    return star.fct_orders
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +382,8 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          quality.ACCEPTED_STATE_FIPS)
 
 
-def warehouse_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def warehouse_frames(spark: SparkSession, tables_dir: str,
+                     include_marts: bool = True) -> dict[str, DataFrame]:
     """Every model the quality suite covers, by name."""
     star = star_for(spark, tables_dir)
     frames = {
@@ -390,7 +399,8 @@ def warehouse_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
         "dim_state": star.dim_state,
         "dim_state_demographics": star.dim_state_demographics,
     }
-    frames.update({name: star.mart(name) for name in MART_NAMES})
+    if include_marts:
+        frames.update({name: star.mart(name) for name in MART_NAMES})
     return frames
 
 
