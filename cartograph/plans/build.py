@@ -38,6 +38,7 @@ class StarSchema:
     raw: RawTables
     min_date: dt.date
     as_of: dt.date
+    staged_purchases: DataFrame
     raw_census: DataFrame
     stg_survey: DataFrame
     stg_state_demographics: DataFrame
@@ -53,8 +54,8 @@ class StarSchema:
     _marts: dict = field(default_factory=dict)
 
     def stg_purchases(self) -> DataFrame:
-        """Staged purchase lines (a lazy view over the raw table)."""
-        return S.stg_purchases(self.raw.purchases, self.min_date, self.as_of)
+        """The stored staged purchase lines."""
+        return self.staged_purchases
 
     def mart(self, name: str) -> DataFrame:
         """A delivery mart by name, built lazily from the stored star."""
@@ -90,21 +91,21 @@ MART_NAMES = tuple(_MART_BUILDERS)
 def build_star_schema(raw: RawTables, store: TableStore,
                       min_date: dt.date = S.DEFAULT_MIN_DATE,
                       as_of: dt.date = S.DEFAULT_AS_OF) -> StarSchema:
-    """Build and store the staging inputs, wide table, fact and five dimensions.
+    """Build and store staged purchases, the wide table, fact and five dimensions.
 
     Each rebuild writes new snapshots, replacing every table in full; two
     builds over the same input produce the same tables.
     """
     raw_census = store.write(load_census(raw.census_responses), "raw_census")
+    staged = store.write(S.stg_purchases(raw.purchases, min_date, as_of), "stg_purchases")
     stg_survey = S.stg_survey(raw.survey)
     demographics = S.stg_state_demographics(raw_census)
     codes = S.stg_state_codes(raw.state_codes)
-    enriched = store.write(
-        R.orders_enriched(S.stg_purchases(raw.purchases, min_date, as_of), stg_survey,
-                          codes, demographics),
-        "orders_enriched")
+    enriched = store.write(R.orders_enriched(staged, stg_survey, codes, demographics),
+                           "orders_enriched")
     return StarSchema(
         store=store, raw=raw, min_date=min_date, as_of=as_of,
+        staged_purchases=staged,
         raw_census=raw_census,
         stg_survey=stg_survey,
         stg_state_demographics=demographics,
