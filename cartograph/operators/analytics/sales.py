@@ -11,6 +11,14 @@ from cartograph.functions.calendar import month_abbr
 from cartograph.operators.analytics.selection import selected
 
 
+def choice_list(mart: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct non-NULL values of ``column``, numbered from 1 as ``sort_order``."""
+    values = mart.select(F.col(column).alias("value")).distinct().filter(
+        F.col("value").isNotNull())
+    return values.withColumn("sort_order",
+                             F.row_number().over(Window.orderBy("value")).cast("int"))
+
+
 def filter_options(sales_by_state: DataFrame, customer_segments: DataFrame) -> DataFrame:
     """Sorted choice lists for the dashboard filters, in long form.
 

@@ -45,7 +45,7 @@ UNKNOWN_PRODUCT_KEY = "UNKNOWN"
 
 
 def orders_enriched(purchases: DataFrame, survey: DataFrame, state_codes: DataFrame,
-                    demographics: DataFrame) -> DataFrame:
+                    demographics: DataFrame, fold_state_case: bool = False) -> DataFrame:
     """Each staged purchase beside its buyer, shipping and home state and census figures.
 
     Four left joins: the buyer's survey rows on the response id, the state
@@ -55,6 +55,11 @@ def orders_enriched(purchases: DataFrame, survey: DataFrame, state_codes: DataFr
     purchase line.  The resolved state takes each part from the shipping
     state when it matched and falls back to the home state separately:
     postal code, name and FIPS can therefore disagree.
+
+    By default the home-state match is exact, as the survey answer is
+    upper-cased and lookup names are not, so mixed-case names never match.
+    ``fold_state_case=True`` matches names case-insensitively and takes the
+    fallback state name from the lookup, so each state keeps one spelling.
     """
     buyers = survey.select(F.col("survey_responseid").alias("_buyer"),
                            *[F.col(src).alias(dst) for src, dst in _BUYER_ATTRIBUTES])
@@ -62,7 +67,8 @@ def orders_enriched(purchases: DataFrame, survey: DataFrame, state_codes: DataFr
     ship = codes.select(F.col("postal_code").alias("_ship_code"),
                         F.col("state_name").alias("shipping_state_name"),
                         F.col("state_fips").alias("shipping_fips"))
-    home = codes.select(F.col("state_name").alias("_home_name"),
+    home_name = F.upper(F.col("state_name")) if fold_state_case else F.col("state_name")
+    home = codes.select(home_name.alias("_home_name"),
                         F.col("postal_code").alias("home_postal"),
                         F.col("state_fips").alias("home_fips"),
                         F.col("state_name").alias("home_state_name"))
@@ -94,7 +100,9 @@ def orders_enriched(purchases: DataFrame, survey: DataFrame, state_codes: DataFr
         "median_household_income", "total_population",
         (F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)").alias("order_value"),
         F.coalesce("state", "home_postal").alias("final_postal"),
-        F.coalesce("shipping_state_name", "user_state_name").alias("final_state_name"),
+        F.coalesce("shipping_state_name",
+                   "home_state_name" if fold_state_case else "user_state_name")
+        .alias("final_state_name"),
         F.coalesce("shipping_fips", "home_fips").alias("final_fips"),
     )
 

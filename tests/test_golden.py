@@ -157,3 +157,25 @@ def test_quality_suite_flags_the_unknown_buyer(star):
                       ("mart_customer_segments", "income_bracket"),
                       ("mart_revenue_by_income_state", "income_bracket"),
                       ("orders_enriched", "age_group")]
+
+
+def test_fold_state_case_matches_mixed_case_names(spark):
+    from cartograph.operators import staging as S
+    from cartograph.operators.star import orders_enriched
+    from cartograph.sources.census import load_census
+    raw = golden_tables(spark)
+    args = (S.stg_purchases(raw.purchases), S.stg_survey(raw.survey),
+            S.stg_state_codes(raw.state_codes),
+            S.stg_state_demographics(load_census(raw.census_responses)))
+    gift = "title = 'eGift Card'"
+    exact = orders_enriched(*args).filter(gift).first()
+    folded = orders_enriched(*args, fold_state_case=True).filter(gift).first()
+    assert (exact.final_fips, exact.final_state_name) == (None, "CALIFORNIA")
+    assert (folded.final_fips, folded.final_state_name) == ("06", "California")
+
+
+def test_choice_list_sorts_distinct_values(spark):
+    from cartograph.operators.analytics.sales import choice_list
+    mart = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "state_name string")
+    assert [tuple(r) for r in choice_list(mart, "state_name").orderBy("sort_order").collect()] == [
+        ("a", 1), ("b", 2)]
