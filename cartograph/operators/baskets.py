@@ -142,3 +142,35 @@ def frequent_product_sets(fact: DataFrame, min_support: int = 100, max_size: int
     return result.unionByName(triples.select(
         F.array("product_a", "product_b", "product_c").alias("items"), F.lit(3).alias("size"),
         "basket_count"))
+
+
+def category_cross_sell(fact: DataFrame, products: DataFrame,
+                        min_baskets: int = 1) -> DataFrame:
+    """Lift of category pairs in same-day baskets.
+
+    A basket's categories are the dimension categories of its products.
+    For categories a < b: ``baskets_ab`` = baskets holding both, ``lift`` =
+    baskets_ab * total / (baskets_a * baskets_b); above 1 means bought
+    together more often than chance.  A basket holds at most one row per
+    category, so its pairs are bounded by the size of the category
+    taxonomy, not by the basket.
+    """
+    categories = (fact.join(products.select("product_key", "category"), "product_key", "inner")
+                  .select("user_key", "date_key", "category").distinct())
+    support = categories.groupBy("category").agg(F.count("*").alias("_n"))
+    total = categories.select("user_key", "date_key").distinct().agg(F.count("*")).scalar()
+    left = categories.select("user_key", "date_key", F.col("category").alias("category_a"))
+    right = categories.select("user_key", "date_key", F.col("category").alias("category_b"))
+    pairs = (left.join(right, ["user_key", "date_key"], "inner")
+             .filter(F.col("category_a") < F.col("category_b"))
+             .groupBy("category_a", "category_b").agg(F.count("*").alias("baskets_ab"))
+             .filter(F.col("baskets_ab") >= min_baskets))
+    return (pairs
+            .join(support.select(F.col("category").alias("category_a"),
+                                 F.col("_n").alias("baskets_a")), "category_a", "inner")
+            .join(support.select(F.col("category").alias("category_b"),
+                                 F.col("_n").alias("baskets_b")), "category_b", "inner")
+            .select("category_a", "category_b", "baskets_ab", "baskets_a", "baskets_b",
+                    total.alias("total_baskets"),
+                    (F.col("baskets_ab").cast("double") * total
+                     / (F.col("baskets_a") * F.col("baskets_b"))).alias("lift")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
@@ -113,3 +113,67 @@ def churn_risk(fact: DataFrame, cutoff: dt.date = dt.date(2023, 12, 31),
                                                                 "left_semi"))
     return scored.select("user_key",
                          F.get(vector_to_array("probability"), 1).alias("churn_probability"))
+
+
+def repeat_purchase_rate(fact: DataFrame, products: DataFrame, window_days: int = 90) -> DataFrame:
+    """Share of buyer-product pairs bought again within ``window_days``, per category and year.
+
+    For every buyer and product the distinct purchase days are ordered; a
+    day that follows the previous purchase day of the same product by at
+    most ``window_days`` days is a repeat.  Per (category, year of the
+    purchase day): ``pairs`` = buyer-product pairs with a purchase that
+    year, ``repeat_pairs`` = those with at least one repeat that year, and
+    ``repeat_rate`` = repeat_pairs / pairs.  The window is partitioned by
+    (buyer, product), whose rows are that pair's distinct days, so even a
+    shared account's busiest product stays a small group.
+    """
+    days = fact.select("user_key", "product_key", "date_key").distinct()
+    by_pair = Window.partitionBy("user_key", "product_key").orderBy("date_key")
+    gaps = days.withColumn("_gap", F.datediff("date_key", F.lag("date_key").over(by_pair)))
+    per_pair_year = (gaps.groupBy("user_key", "product_key", F.year("date_key").alias("year"))
+                     .agg(F.max(F.coalesce(F.col("_gap") <= window_days, F.lit(False)))
+                          .alias("_repeat")))
+    return (per_pair_year.join(products.select("product_key", "category"), "product_key", "inner")
+            .groupBy("category", "year")
+            .agg(F.count("*").alias("pairs"), F.count_if("_repeat").alias("repeat_pairs"))
+            .withColumn("repeat_rate", F.col("repeat_pairs") / F.col("pairs")))
+
+
+RFM_SCORES = 5
+
+
+def buyer_rfm_segments(fact: DataFrame, as_of: dt.date, lookback_days: int = 365,
+                       accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and monetary scores (1 to 5) per buyer at ``as_of``.
+
+    Buyers with a line in the ``lookback_days`` up to ``as_of`` are scored.
+    Cut points are the 20/40/60/80% quantiles of each measure over all
+    scored buyers, estimated with a mergeable quantile digest (no global
+    sort); a buyer's score counts the cut points its value passes, so 5 is
+    best (most recent, most frequent, highest spend).
+    """
+    ref = F.lit(as_of)
+    recent = fact.filter(F.col("date_key").between(F.date_sub(ref, lookback_days - 1), ref))
+    measures = (recent.groupBy("user_key")
+                .agg(F.datediff(ref, F.max("date_key")).alias("recency_days"),
+                     F.count("*").alias("frequency"),
+                     F.sum("order_value").cast("double").alias("monetary")))
+    levels = [i / RFM_SCORES for i in range(1, RFM_SCORES)]
+    cuts = measures.agg(
+        F.percentile_approx(-F.col("recency_days"), levels, accuracy).alias("r"),
+        F.percentile_approx("frequency", levels, accuracy).alias("f"),
+        F.percentile_approx("monetary", levels, accuracy).alias("m"))
+
+    def score(value: F.Column, column: str) -> F.Column:
+        passed = F.filter(F.col(f"_{column}_cuts"), lambda c: value > c)
+        return (F.size(passed) + 1).cast("int")
+
+    # The cut points are one small array per measure: scalar subqueries,
+    # evaluated once and attached to every buyer row.
+    with_cuts = measures.withColumns({f"_{c}_cuts": cuts.select(c).scalar() for c in "rfm"})
+    return (with_cuts
+            .withColumn("r_score", score(-F.col("recency_days"), "r"))
+            .withColumn("f_score", score(F.col("frequency"), "f"))
+            .withColumn("m_score", score(F.col("monetary"), "m"))
+            .withColumn("segment", F.concat_ws("", "r_score", "f_score", "m_score"))
+            .drop("_r_cuts", "_f_cuts", "_m_cuts"))

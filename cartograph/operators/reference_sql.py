@@ -55,6 +55,8 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "basket_items",
         "basket_pairs",
         "frequent_product_sets",
+        "repeat_purchase_rate",
+        "category_cross_sell",
     )
 ) + tuple(
     (name, _HERE / "analytics") for name in (

@@ -556,3 +556,23 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in summaries[1:]:
         result = result.unionByName(part)
     return result
+
+
+RFM_AS_OF = dt.date(2024, 6, 30)
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of buyer-product pairs bought again within 90 days, per category and year."""
+    star = star_for(spark, tables_dir)
+    return customers.repeat_purchase_rate(star.fct_orders, star.dim_product)
+
+
+def buyer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores of buyers active in the last year."""
+    return customers.buyer_rfm_segments(star_for(spark, tables_dir).fct_orders, RFM_AS_OF)
+
+
+def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lift of category pairs in same-day baskets."""
+    star = star_for(spark, tables_dir)
+    return baskets.category_cross_sell(star.fct_orders, star.dim_product)
