@@ -35,6 +35,11 @@ def month_start(date: Column | str) -> Column:
     return F.trunc(_col(date), "month")
 
 
+def local_timestamp(value) -> Column:
+    """A TIMESTAMP_NTZ literal (wall-clock time, independent of the session zone)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_of_week_sunday0(date: Column | str) -> Column:
     """Day of week counting Sunday as 0 up to Saturday as 6."""
     return F.dayofweek(_col(date)) - 1

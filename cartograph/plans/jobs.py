@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.functions.calendar import local_timestamp
 from cartograph.functions.joins import broadcast_if_small
 from cartograph.operators import approx, baskets, customers, forecasting, monitoring, quality
 from cartograph.operators import marts as M
@@ -463,10 +464,10 @@ def late_data_restatement(spark: SparkSession, tables_dir: str,
     purchases = star.raw.purchases
     order_month = F.trunc(F.col("order_date").cast("date"), "month")
     touched = broadcast_if_small(
-        purchases.filter(F.col("loaded_at") >= F.lit(cutoff))
+        purchases.filter(F.col("loaded_at") >= local_timestamp(cutoff))
         .select(order_month.alias("month_label")).filter(F.col("month_label").isNotNull())
         .distinct())
-    earlier = (purchases.filter(F.col("loaded_at") < F.lit(cutoff))
+    earlier = (purchases.filter(F.col("loaded_at") < local_timestamp(cutoff))
                .withColumn("month_label", order_month)
                .join(touched, "month_label", "left_semi").drop("month_label"))
     enriched = R.orders_enriched(S.stg_purchases(earlier, star.min_date, star.as_of),

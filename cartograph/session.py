@@ -52,12 +52,20 @@ def build_session(app_name: str = "cartograph", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Settings a job may switch on in a caller's running session: they change
+# plans, never results.  The session time zone is left as the caller set it.
+_RUNTIME_KEYS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.parquet.filterPushdown",
+)
+
+
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the SQL settings that can change on a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.streaming.stateStore"):
-            continue
-        spark.conf.set(key, value)
+    """Switch on adaptive execution and pushdown in a running session."""
+    for key in _RUNTIME_KEYS:
+        spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
 def shared_dir(spark: SparkSession) -> str:
