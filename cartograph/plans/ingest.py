@@ -98,10 +98,14 @@ def load_survey_waves(lines: DataFrame, store: TableStore) -> DataFrame:
     return rows
 
 
+def _window_tag(min_date: dt.date, as_of: dt.date) -> str:
+    return f"{min_date:%Y%m%d}_{as_of:%Y%m%d}"
+
+
 def staged_base(purchases: DataFrame, store: TableStore, min_date: dt.date,
                 as_of: dt.date) -> DataFrame:
-    """The staged purchase table before any drop is merged (written once)."""
-    name = "staged_purchases_base"
+    """The staged purchase table before any drop is merged (written once per window)."""
+    name = f"staged_purchases_base_{_window_tag(min_date, as_of)}"
     if store.exists(name):
         return store.read(name)
     base = S.stg_purchases(purchases, min_date, as_of).select(*S.NORMALIZED_PURCHASE_COLUMNS)
@@ -131,7 +135,8 @@ def merge_purchase_drops(purchases: DataFrame, lines: DataFrame, store: TableSto
               .withColumn("_pick", F.row_number().over(order))
               .filter(F.col("_pick") == 1)
               .select(*STAGED_DELTA.fieldNames()))
-    store.append_new_partitions(deltas, "staged_purchase_deltas", "file_name")
+    delta_table = f"staged_purchase_deltas_{_window_tag(min_date, as_of)}"
+    store.append_new_partitions(deltas, delta_table, "file_name")
     merged = base.unionByName(
-        store.read_partitioned("staged_purchase_deltas", STAGED_DELTA).drop("file_name"))
+        store.read_partitioned(delta_table, STAGED_DELTA).drop("file_name"))
     return S.add_order_calendar(S.collapse_repeats(merged)).select(*S.STAGED_PURCHASE_COLUMNS)
