@@ -542,13 +542,16 @@ def category_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every delivery mart as a table and register it as a view.
 
-    Returns one row per mart: its name, the folder of its snapshot and its
-    row count.
+    Marts with a year column are partitioned by it.  Returns one row per
+    mart: its name, the folder of its snapshot and its row count.
     """
     star = star_for(spark, tables_dir)
     summaries = []
     for name in MART_NAMES:
-        table = star.store.write(star.mart(name), name)
+        mart = star.mart(name)
+        # Dashboards select years, so year-partitioned marts let reads prune.
+        year = next((c for c in ("year", "cohort_year") if c in mart.columns), None)
+        table = star.store.write(mart, name, partition_by=(year,) if year else ())
         table.createOrReplaceTempView(name)
         summaries.append(table.agg(F.count("*").alias("rows"))
                          .select(F.lit(name).alias("mart"),

@@ -72,7 +72,8 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._latest[name] = path
-        return self.spark.read.parquet(path)
+        # Partition columns come back last; restore the written order.
+        return self.spark.read.parquet(path).select(*df.columns)
 
     def latest_path(self, name: str) -> str | None:
         if name in self._latest:

@@ -57,3 +57,12 @@ def test_merge_is_order_independent_and_idempotent(spark, tmp_path):
         assert _rows(result) == expected
     kept = [r for r in expected if r[5] == "P7"]
     assert len(kept) == 1 and kept[0][6] == "Alpha"
+
+
+def test_partitioned_snapshot_keeps_column_order_and_prunes(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    df = spark.createDataFrame([(2020, "a", 1), (2021, "b", 2)], "year int, k string, v int")
+    table = store.write(df, "p", partition_by=("year",))
+    assert table.columns == ["year", "k", "v"]
+    plan = table.filter("year = 2021")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
