@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
+from cartograph.operators import staging as S
 
 
 def restatement(old: DataFrame, new: DataFrame,
@@ -101,3 +102,37 @@ def mix_drift(fact: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str
                  F.max("_current").alias("lines"))
             .select("month_label", F.lit(label).alias("dimension"), "psi",
                     (F.col("psi") > alert_psi).alias("alert"), "top_mover", "lines"))
+
+
+# Arrival-lag buckets in whole months after the order month, as
+# (largest lag in the bucket, label); longer lags fall in the last label.
+ARRIVAL_BUCKETS = ((0, "same month"), (1, "1 month"), (3, "2-3 months"), (6, "4-6 months"))
+LATEST_BUCKET = "7+ months"
+
+
+def late_arrival_profile(raw_purchases: DataFrame, min_date, as_of) -> DataFrame:
+    """How late staged purchase lines arrived, per order month.
+
+    Each staged line (valid, deduplicated on the purchase key) counts at its
+    first load; its lag is the number of calendar months from the order
+    month to the load month.  Per (order month, lag bucket): lines,
+    revenue, and the bucket's share of the month's lines.  A month whose
+    lines keep arriving for months needs a longer restatement window.
+    """
+    keyed = (S.normalize_purchases(raw_purchases, keep=("loaded_at",))
+             .filter(S.valid_purchase(min_date, as_of))
+             .groupBy(*S.PURCHASE_KEY).agg(F.min("loaded_at").alias("first_loaded")))
+    lag = F.months_between(F.trunc(F.to_date("first_loaded"), "month"),
+                           month_start("order_date")).cast("int")
+    bucket = F.when(lag <= ARRIVAL_BUCKETS[0][0], F.lit(ARRIVAL_BUCKETS[0][1]))
+    for bound, label in ARRIVAL_BUCKETS[1:]:
+        bucket = bucket.when(lag <= bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit(LATEST_BUCKET))
+    per_bucket = (keyed.groupBy(month_start("order_date").alias("order_month"),
+                                bucket.alias("lag_bucket"))
+                  .agg(F.count("*").alias("lines"),
+                       F.sum(F.col("unit_price") * F.col("quantity")).cast("decimal(38,2)")
+                       .alias("revenue")))
+    month = Window.partitionBy("order_month")
+    return per_bucket.withColumn("share_of_month",
+                                 F.col("lines") / F.sum("lines").over(month))

@@ -57,6 +57,7 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "frequent_product_sets",
         "repeat_purchase_rate",
         "category_cross_sell",
+        "late_arrival_profile",
     )
 ) + tuple(
     (name, _HERE / "analytics") for name in (

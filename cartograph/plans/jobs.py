@@ -580,3 +580,9 @@ def category_cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lift of category pairs in same-day baskets."""
     star = star_for(spark, tables_dir)
     return baskets.category_cross_sell(star.fct_orders, star.dim_product)
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lines and revenue per order month and arrival-lag bucket."""
+    return monitoring.late_arrival_profile(read_table(spark, tables_dir, "purchases"),
+                                           S.DEFAULT_MIN_DATE, S.DEFAULT_AS_OF)
