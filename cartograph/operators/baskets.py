@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartograph.functions.materialize import materialize
+
 BLOCK_SIZE = 256
 
 
@@ -79,8 +81,8 @@ def basket_pairs(fact: DataFrame, min_support: int = 50,
     Returns ``product_a, product_b, basket_count, baskets_a, baskets_b,
     total_baskets``; the single-product counts include every basket.
     """
-    items = baskets(fact)
-    support = item_support(items)
+    items = materialize(baskets(fact))
+    support = materialize(item_support(items))
     frequent = _frequent_items(items, min_support)
     pairs = (basket_pair_rows(frequent, block_size)
              .groupBy("product_a", "product_b").agg(F.count("*").alias("basket_count"))
@@ -107,16 +109,17 @@ def frequent_product_sets(fact: DataFrame, min_support: int = 100, max_size: int
     """
     if not 1 <= max_size <= 3:
         raise ValueError("max_size must be 1, 2 or 3")
-    items = baskets(fact)
-    singles = item_support(items).filter(F.col("support") >= min_support)
+    items = materialize(baskets(fact))
+    singles = materialize(item_support(items).filter(F.col("support") >= min_support))
     result = singles.select(F.array("product_key").alias("items"), F.lit(1).alias("size"),
                             F.col("support").alias("basket_count"))
     if max_size == 1:
         return result
-    frequent = items.join(singles.select("product_key"), "product_key", "left_semi")
-    pair_rows = basket_pair_rows(frequent, block_size)
-    pairs = (pair_rows.groupBy("product_a", "product_b").agg(F.count("*").alias("basket_count"))
-             .filter(F.col("basket_count") >= min_support))
+    frequent = materialize(items.join(singles.select("product_key"), "product_key", "left_semi"))
+    pair_rows = materialize(basket_pair_rows(frequent, block_size))
+    pairs = materialize(pair_rows.groupBy("product_a", "product_b")
+                        .agg(F.count("*").alias("basket_count"))
+                        .filter(F.col("basket_count") >= min_support))
     result = result.unionByName(pairs.select(F.array("product_a", "product_b").alias("items"),
                                              F.lit(2).alias("size"), "basket_count"))
     if max_size == 2:
@@ -155,8 +158,9 @@ def category_cross_sell(fact: DataFrame, products: DataFrame,
     category, so its pairs are bounded by the size of the category
     taxonomy, not by the basket.
     """
-    categories = (fact.join(products.select("product_key", "category"), "product_key", "inner")
-                  .select("user_key", "date_key", "category").distinct())
+    categories = materialize(
+        fact.join(products.select("product_key", "category"), "product_key", "inner")
+        .select("user_key", "date_key", "category").distinct())
     support = categories.groupBy("category").agg(F.count("*").alias("_n"))
     total = categories.select("user_key", "date_key").distinct().agg(F.count("*")).scalar()
     left = categories.select("user_key", "date_key", F.col("category").alias("category_a"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
+from cartograph.functions.materialize import materialize
 
 
 def customer_lifetime_value(fact: DataFrame) -> DataFrame:
@@ -154,10 +155,11 @@ def buyer_rfm_segments(fact: DataFrame, as_of: dt.date, lookback_days: int = 365
     """
     ref = F.lit(as_of)
     recent = fact.filter(F.col("date_key").between(F.date_sub(ref, lookback_days - 1), ref))
-    measures = (recent.groupBy("user_key")
-                .agg(F.datediff(ref, F.max("date_key")).alias("recency_days"),
-                     F.count("*").alias("frequency"),
-                     F.sum("order_value").cast("double").alias("monetary")))
+    measures = materialize(
+        recent.groupBy("user_key")
+        .agg(F.datediff(ref, F.max("date_key")).alias("recency_days"),
+             F.count("*").alias("frequency"),
+             F.sum("order_value").cast("double").alias("monetary")))
     levels = [i / RFM_SCORES for i in range(1, RFM_SCORES)]
     cuts = measures.agg(
         F.percentile_approx(-F.col("recency_days"), levels, accuracy).alias("r"),

@@ -123,9 +123,13 @@ def mart_cohort_retention(fact: DataFrame, dates: DataFrame,
                            F.months_between("activity_month", "cohort_month").cast("int")))
     active = (offsets.groupBy("cohort_month", "months_after")
               .agg(F.count("*").alias("active_users")))
-    sizes = (active.filter(F.col("months_after") == 0)
-             .select("cohort_month", F.col("active_users").alias("cohort_size")))
-    result = active.join(sizes, "cohort_month", "inner")
+    # Every buyer is active in their cohort month, so the cohort size is the
+    # month-0 count; a window over the aggregated (cohort, offset) rows
+    # reads it without a second pass over the fact.
+    by_cohort = Window.partitionBy("cohort_month")
+    result = active.withColumn(
+        "cohort_size",
+        F.max(F.when(F.col("months_after") == 0, F.col("active_users"))).over(by_cohort))
     if not keep_first_cohort:
         days = broadcast_if_small(dates.select(F.col("date_key").alias("cohort_month")))
         result = result.join(days, "cohort_month", "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
+from cartograph.functions.materialize import materialize
 from cartograph.operators import staging as S
 
 
@@ -76,10 +77,11 @@ def mix_drift(fact: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str
     formed by offering each month's counts to the months that follow it,
     a fixed fan-out, so the work stays linear in (month, value) cells.
     """
-    counts = (fact.groupBy(month_start("date_key").alias("month_label"), fact_key)
-              .agg(F.count("*").alias("_lines"))
-              .join(dimension.select(F.col(dim_key).alias(fact_key), label), fact_key, "inner")
-              .groupBy("month_label", label).agg(F.sum("_lines").alias("lines")))
+    counts = materialize(
+        fact.groupBy(month_start("date_key").alias("month_label"), fact_key)
+        .agg(F.count("*").alias("_lines"))
+        .join(dimension.select(F.col(dim_key).alias(fact_key), label), fact_key, "inner")
+        .groupBy("month_label", label).agg(F.sum("_lines").alias("lines")))
     baseline = (counts
                 .select(F.explode(_following_months(F.col("month_label"), baseline_months))
                         .alias("month_label"), label, "lines")

@@ -58,9 +58,14 @@ class StarSchema:
         return self.staged_purchases
 
     def mart(self, name: str) -> DataFrame:
-        """A delivery mart by name, built lazily from the stored star."""
+        """A delivery mart by name, aggregated from the star once and stored.
+
+        Dashboard widgets read each mart several times (a slice, its top
+        rows, its totals); storing the small aggregate once per build keeps
+        every widget from re-aggregating the fact.
+        """
         if name not in self._marts:
-            self._marts[name] = _MART_BUILDERS[name](self)
+            self._marts[name] = self.store.write(_MART_BUILDERS[name](self), name)
         return self._marts[name]
 
 

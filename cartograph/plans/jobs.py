@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import local_timestamp
 from cartograph.functions.joins import broadcast_if_small
+from cartograph.functions.materialize import materialize
 from cartograph.operators import approx, baskets, customers, forecasting, monitoring, quality
 from cartograph.operators import marts as M
 from cartograph.operators import star as R
@@ -463,15 +464,16 @@ def late_data_restatement(spark: SparkSession, tables_dir: str,
     star = star_for(spark, tables_dir)
     purchases = star.raw.purchases
     order_month = F.trunc(F.col("order_date").cast("date"), "month")
-    touched = broadcast_if_small(
+    touched = broadcast_if_small(materialize(
         purchases.filter(F.col("loaded_at") >= local_timestamp(cutoff))
         .select(order_month.alias("month_label")).filter(F.col("month_label").isNotNull())
-        .distinct())
+        .distinct()))
     earlier = (purchases.filter(F.col("loaded_at") < local_timestamp(cutoff))
                .withColumn("month_label", order_month)
                .join(touched, "month_label", "left_semi").drop("month_label"))
-    enriched = R.orders_enriched(S.stg_purchases(earlier, star.min_date, star.as_of),
-                                 star.stg_survey, star.state_codes, star.stg_state_demographics)
+    enriched = materialize(
+        R.orders_enriched(S.stg_purchases(earlier, star.min_date, star.as_of),
+                          star.stg_survey, star.state_codes, star.stg_state_demographics))
     old = M.mart_sales_by_state(R.fct_orders(enriched), R.dim_date(enriched), star.dim_state)
     new = star.mart("mart_sales_by_state").join(touched, "month_label", "left_semi")
     return monitoring.restatement(old, new)
@@ -551,11 +553,13 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         mart = star.mart(name)
         # Dashboards select years, so year-partitioned marts let reads prune.
         year = next((c for c in ("year", "cohort_year") if c in mart.columns), None)
-        table = star.store.write(mart, name, partition_by=(year,) if year else ())
+        published = f"published_{name}"
+        table = star.store.write(mart, published, partition_by=(year,) if year else ())
         table.createOrReplaceTempView(name)
         summaries.append(table.agg(F.count("*").alias("rows"))
                          .select(F.lit(name).alias("mart"),
-                                 F.lit(star.store.latest_path(name)).alias("path"), "rows"))
+                                 F.lit(star.store.latest_path(published)).alias("path"),
+                                 "rows"))
     result = summaries[0]
     for part in summaries[1:]:
         result = result.unionByName(part)

@@ -35,3 +35,16 @@ def test_staging_filters_reach_the_scan(spark, data_dir):
 def test_dedup_limits_groups_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.dedup_purchases(spark, str(data_dir / "sf0.001")))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", [
+    "filter_options", "retention_matrix", "income_trendline", "category_aov", "basket_pairs",
+    "frequent_product_sets", "sales_forecast", "category_mix_drift", "buyer_rfm_segments",
+    "category_cross_sell", "late_data_restatement"])
+def test_large_inputs_are_read_once(spark, data_dir, name):
+    import re
+    df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    for table in ("fct_orders", "orders_enriched", r"purchases\.parquet"):
+        assert len(re.findall(rf"FileScan parquet [^\n]*{table}", plan)) <= 1, (table, plan)
