@@ -82,7 +82,7 @@ def load_purchase_drops(lines: DataFrame, store: TableStore) -> DataFrame:
     rows = valid_rows(parsed)
     store.append_new_partitions(
         rows.withColumn("loaded_at", _loaded_now()).select(*DROPPED_PURCHASES.fieldNames()),
-        "raw_purchase_drops", "file_name")
+        "raw_purchase_drops", "file_name", cluster_by=("file_name", "line_no"))
     return rows
 
 
@@ -94,7 +94,7 @@ def load_survey_waves(lines: DataFrame, store: TableStore) -> DataFrame:
     rows = valid_rows(parsed)
     store.append_new_partitions(
         rows.withColumn("loaded_at", _loaded_now()).select(*DROPPED_SURVEY.fieldNames()),
-        "raw_survey_waves", "file_name")
+        "raw_survey_waves", "file_name", cluster_by=("file_name", "line_no"))
     return rows
 
 
@@ -136,7 +136,8 @@ def merge_purchase_drops(purchases: DataFrame, lines: DataFrame, store: TableSto
               .filter(F.col("_pick") == 1)
               .select(*STAGED_DELTA.fieldNames()))
     delta_table = f"staged_purchase_deltas_{_window_tag(min_date, as_of)}"
-    store.append_new_partitions(deltas, delta_table, "file_name")
+    store.append_new_partitions(deltas, delta_table, "file_name",
+                                cluster_by=("file_name", "order_date"))
     merged = base.unionByName(
         store.read_partitioned(delta_table, STAGED_DELTA).drop("file_name"))
     return S.add_order_calendar(S.collapse_repeats(merged)).select(*S.STAGED_PURCHASE_COLUMNS)

@@ -129,13 +129,16 @@ class TableStore:
         return [unquote(child[len(prefix):]) for child in self._children(self.table_path(name))
                 if child.startswith(prefix)]
 
-    def append_new_partitions(self, df: DataFrame, name: str, column: str) -> None:
+    def append_new_partitions(self, df: DataFrame, name: str, column: str,
+                              cluster_by: tuple[str, ...] = ()) -> None:
         """Append the rows of ``df`` whose ``column`` value the table does not hold yet.
 
         The table is partitioned by ``column`` (for raw loads, the source file
         name).  A job that fails leaves no committed partition, and a rerun
         skips every value already committed, so loads are idempotent per
-        source.
+        source.  ``cluster_by`` (starting with ``column``) range-partitions
+        the rows before writing, so each task writes into few partition
+        folders while one very large source is still split over many tasks.
         """
         loaded = self.loaded_values(name, column)
         if loaded:
@@ -144,6 +147,8 @@ class TableStore:
             if len(loaded) <= _BROADCAST_SOURCES:
                 done = F.broadcast(done)
             df = df.join(done, column, "left_anti")
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by)
         df.write.mode("append").partitionBy(column).parquet(self.table_path(name))
 
     def read_partitioned(self, name: str, schema) -> DataFrame:
