@@ -38,6 +38,7 @@ def population_band(population: F.Column) -> F.Column:
 def state_per_capita(revenue_vs_income: DataFrame, year: int | None = None) -> DataFrame:
     """Revenue per resident and population band of each state in one year."""
     if year is None:
+        # A global aggregate: exactly one row, so broadcasting it is bounded.
         chosen = default_year(revenue_vs_income)
         rows = revenue_vs_income.join(F.broadcast(chosen),
                                       F.col("year") == F.col("_chosen_year"), "inner")

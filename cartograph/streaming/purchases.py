@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartograph.functions.calendar import month_start
+from cartograph.functions.joins import broadcast_if_small
 from cartograph.operators import staging as S
 from cartograph.operators import star as R
 from cartograph.schemas import RAW_PURCHASES_LOADED
@@ -101,7 +102,7 @@ def state_sales_stream(raw: DataFrame, survey: DataFrame, state_codes: DataFrame
                                  S.stg_state_demographics(raw_census))
     lookup = R.dim_state(codes).select("state_fips", "state_name")
     return (R.fct_orders(enriched)
-            .join(F.broadcast(lookup), F.col("state_key") == F.col("state_fips"), "inner")
+            .join(broadcast_if_small(lookup), F.col("state_key") == F.col("state_fips"), "inner")
             .groupBy(month_start("date_key").alias("month_label"), "state_name")
             .agg(F.count("*").alias("orders_count"),
                  F.sum("order_value").cast("decimal(38,2)").alias("total_revenue")))
