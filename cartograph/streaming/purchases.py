@@ -49,23 +49,35 @@ def read_purchase_stream(spark: SparkSession, source_dir: str,
 
 
 def staged_purchase_stream(raw: DataFrame, min_date: dt.date = S.DEFAULT_MIN_DATE,
-                           as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
+                           as_of: dt.date = S.DEFAULT_AS_OF,
+                           dedup_horizon: str | None = None) -> DataFrame:
     """Streaming staged purchases: normalised, valid, first copy of each key kept.
 
     Any one line of a repeated key is kept, so title and category may come
-    from a different copy than the batch staging picks.
+    from a different copy than the batch staging picks.  By default every
+    key stays in the state store, which is exact however late a repeat
+    arrives.  ``dedup_horizon`` (e.g. ``"30 days"``) instead forgets a key
+    once the load time has moved that far past its first copy, bounding the
+    state; it is exact only when repeats are loaded within the horizon.
     """
-    return (S.normalize_purchases(raw)
-            .filter(S.valid_purchase(min_date, as_of))
-            .dropDuplicates(list(S.PURCHASE_KEY))
-            .transform(S.add_order_calendar)
-            .select(*S.STAGED_PURCHASE_COLUMNS))
+    staged = (S.normalize_purchases(raw, keep=("loaded_at",))
+              .filter(S.valid_purchase(min_date, as_of)))
+    if dedup_horizon:
+        # Watermarks need a TIMESTAMP column; a horizon is relative, so the
+        # session zone used for the conversion does not matter.
+        staged = (staged.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+                  .withWatermark("_event_time", dedup_horizon)
+                  .dropDuplicatesWithinWatermark(list(S.PURCHASE_KEY)))
+    else:
+        staged = staged.dropDuplicates(list(S.PURCHASE_KEY))
+    return staged.transform(S.add_order_calendar).select(*S.STAGED_PURCHASE_COLUMNS)
 
 
 def run_purchase_staging(spark: SparkSession, source_dir: str, output_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          max_files_per_trigger: int | None = 1,
-                         processing_time: str = "1 minute") -> StreamingQuery:
+                         processing_time: str = "1 minute",
+                         dedup_horizon: str | None = None) -> StreamingQuery:
     """Start the staging stream, writing Parquet to ``output_dir``.
 
     The file sink commits each micro-batch in its own metadata log, so
@@ -75,7 +87,8 @@ def run_purchase_staging(spark: SparkSession, source_dir: str, output_dir: str,
     """
     _use_rocksdb(spark)
     staged = staged_purchase_stream(read_purchase_stream(spark, source_dir,
-                                                         max_files_per_trigger))
+                                                         max_files_per_trigger),
+                                    dedup_horizon=dedup_horizon)
     writer = (staged.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))

@@ -76,3 +76,15 @@ def test_state_sales_stream_matches_batch_mart(spark, tmp_path):
     late = streamed.filter((F.col("month_label") == F.lit(dt.date(2018, 2, 1)))
                            & (F.col("state_name") == "California")).first()
     assert late.orders_count == 1  # the line loaded in 2024 updated February 2018
+
+
+def test_bounded_dedup_state_is_exact_within_its_horizon(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # The repeat of the first line arrives one day later, inside the horizon.
+    batches = [BATCHES[0], BATCHES[1][:1] + BATCHES[1][1:2]]
+    for batch in batches:
+        _land(spark, feed, batch)
+        streams.run_purchase_staging(spark, feed, out, ckpt,
+                                     dedup_horizon="30 days").awaitTermination()
+    everything = spark.createDataFrame([r for b in batches for r in b], RAW_PURCHASES_LOADED)
+    assert _rows(spark.read.parquet(out), KEY) == _rows(S.stg_purchases(everything), KEY)
