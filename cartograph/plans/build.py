@@ -106,8 +106,10 @@ def build_star_schema(raw: RawTables, store: TableStore,
     stg_survey = S.stg_survey(raw.survey)
     demographics = S.stg_state_demographics(raw_census)
     codes = S.stg_state_codes(raw.state_codes)
-    enriched = store.write(R.orders_enriched(staged, stg_survey, codes, demographics),
-                           "orders_enriched")
+    # Files are sorted by date inside each task (no extra shuffle), so row
+    # groups cover narrow date ranges and date filters skip most of them.
+    enriched = store.write(R.orders_enriched(staged, stg_survey, codes, demographics)
+                           .sortWithinPartitions("order_date"), "orders_enriched")
     return StarSchema(
         store=store, raw=raw, min_date=min_date, as_of=as_of,
         staged_purchases=staged,
@@ -116,7 +118,8 @@ def build_star_schema(raw: RawTables, store: TableStore,
         stg_state_demographics=demographics,
         state_codes=codes,
         orders_enriched=enriched,
-        fct_orders=store.write(R.fct_orders(enriched), "fct_orders"),
+        fct_orders=store.write(R.fct_orders(enriched).sortWithinPartitions("date_key"),
+                               "fct_orders"),
         dim_date=store.write(R.dim_date(enriched), "dim_date"),
         dim_user=store.write(R.dim_user(enriched), "dim_user"),
         dim_product=store.write(R.dim_product(enriched), "dim_product"),
