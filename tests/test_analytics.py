@@ -8,6 +8,7 @@ from decimal import Decimal
 from cartograph.operators.analytics import cohorts, income, sales
 
 D = dt.date
+# All mart rows below are made up for the tests.
 SALES = ("month_label date, year int, month int, state_name string, orders_count bigint, "
          "total_revenue decimal(38,2), avg_order_value double")
 

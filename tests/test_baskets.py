@@ -14,6 +14,9 @@ from cartograph.operators.baskets import basket_pairs, frequent_product_sets
 FACT = "user_key string, date_key date, state_key string, product_key string, quantity int"
 
 
+# Buyers, days and products below are made up for the tests.
+
+
 def _fact_rows(seed=7):
     rng = random.Random(seed)
     products = [f"P{i:02d}" for i in range(12)]

@@ -11,6 +11,9 @@ from cartograph.operators.customers import buyer_rfm_segments, customer_lifetime
 FACT = "user_key string, date_key date, product_key string, quantity int, order_value decimal(38,2)"
 
 
+# Random purchase lines, made up for the tests.
+
+
 def _fact(spark, seed=3):
     rng = random.Random(seed)
     rows = []

@@ -17,6 +17,9 @@ from cartograph.plans.build import star_for
 D = dt.date
 
 
+# Series, mixes and prices built below are made up for the tests.
+
+
 def _auc(scores, labels):
     pos = [s for s, y in zip(scores, labels) if y]
     neg = [s for s, y in zip(scores, labels) if not y]

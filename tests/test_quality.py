@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cartograph.operators import quality
 
+# Rows made up for the tests, with planted violations.
 SCHEMA = "id string, k1 string, k2 int, amount int, fips string"
 ROWS = [("a", "x", 1, 5, "06"), ("b", "x", 1, 0, "6"), ("a", None, None, None, None),
         ("c", None, None, -1, "03"), ("d", "y", 2, 3, "72")]

@@ -17,7 +17,7 @@ from fixtures import GOLDEN_CENSUS, GOLDEN_CODES, GOLDEN_SURVEY, purchase, raw_t
 
 KEY = list(S.PURCHASE_KEY) + ["order_year", "order_month", "order_quarter", "order_dow"]
 
-# Three arrival batches: a repeat arrives in a later batch, a late line
+# Made up for the tests: three arrival batches: a repeat arrives in a later batch, a late line
 # (ordered 2018, loaded 2024) arrives last, and one repeat differs only by
 # a trailing space in the state.
 BATCHES = [
