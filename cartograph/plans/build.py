@@ -8,7 +8,9 @@ once per mart.  Writing also cuts the lineage: a lost executor recomputes
 from the stored table, not from the raw scan.
 
 ``star_for`` memoises one build per Spark application and source folder,
-so a session that asks for many marts builds the star once.
+so a session that asks for many marts builds the star once.  Builds are
+stored under a fingerprint of the raw inputs, so a later application over
+unchanged inputs opens the completed build instead of rebuilding it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from cartograph.operators import star as R
 from cartograph.session import apply_runtime_conf, shared_dir
 from cartograph.sources.census import census_load_problems, load_census
 from cartograph.sources.store import TableStore
-from cartograph.sources.tables import RawTables, read_raw_tables
+from cartograph.sources.tables import RAW_TABLE_NAMES, RawTables, read_raw_tables
 
 
 @dataclass
@@ -65,7 +67,10 @@ class StarSchema:
         every widget from re-aggregating the fact.
         """
         if name not in self._marts:
-            self._marts[name] = self.store.write(_MART_BUILDERS[name](self), name)
+            if self.store.exists(name):
+                self._marts[name] = self.store.read(name)
+            else:
+                self._marts[name] = self.store.write(_MART_BUILDERS[name](self), name)
         return self._marts[name]
 
 
@@ -110,7 +115,7 @@ def build_star_schema(raw: RawTables, store: TableStore,
     # groups cover narrow date ranges and date filters skip most of them.
     enriched = store.write(R.orders_enriched(staged, stg_survey, codes, demographics)
                            .sortWithinPartitions("order_date"), "orders_enriched")
-    return StarSchema(
+    star = StarSchema(
         store=store, raw=raw, min_date=min_date, as_of=as_of,
         staged_purchases=staged,
         raw_census=raw_census,
@@ -128,6 +133,65 @@ def build_star_schema(raw: RawTables, store: TableStore,
                                            "dim_state_demographics"),
         census_problems=census_load_problems(raw.census_responses),
     )
+    store.write(store.spark.createDataFrame([(min_date, as_of)], "min_date date, as_of date"),
+                BUILD_MARKER)
+    return star
+
+
+BUILD_MARKER = "build_complete"
+STORED_STAR_TABLES = ("raw_census", "stg_purchases", "orders_enriched", "fct_orders", "dim_date",
+                      "dim_user", "dim_product", "dim_state", "dim_state_demographics")
+
+
+def open_star_schema(raw: RawTables, store: TableStore, min_date: dt.date,
+                     as_of: dt.date) -> StarSchema | None:
+    """The completed build in ``store``, or None when there is none.
+
+    A build is complete once its marker table is written, which happens
+    after every star table committed.
+    """
+    if not store.exists(BUILD_MARKER):
+        return None
+    tables = {name: store.read(name) for name in STORED_STAR_TABLES}
+    return StarSchema(
+        store=store, raw=raw, min_date=min_date, as_of=as_of,
+        staged_purchases=tables["stg_purchases"],
+        raw_census=tables["raw_census"],
+        stg_survey=S.stg_survey(raw.survey),
+        stg_state_demographics=S.stg_state_demographics(tables["raw_census"]),
+        state_codes=S.stg_state_codes(raw.state_codes),
+        orders_enriched=tables["orders_enriched"],
+        fct_orders=tables["fct_orders"],
+        dim_date=tables["dim_date"],
+        dim_user=tables["dim_user"],
+        dim_product=tables["dim_product"],
+        dim_state=tables["dim_state"],
+        dim_state_demographics=tables["dim_state_demographics"],
+        census_problems=census_load_problems(raw.census_responses),
+    )
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the raw inputs: their data files and each table root's size and time.
+
+    Rewriting a table produces new file names, and replacing a one-file table
+    changes its size or modification time, so a changed input gets a new
+    fingerprint and a new build.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    parts = []
+    for name in RAW_TABLE_NAMES:
+        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{name}:missing")
+            continue
+        status = fs.getFileStatus(hpath)
+        files = sorted(spark.read.parquet(path).inputFiles())
+        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}:{files}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
@@ -159,6 +223,11 @@ def star_for(spark: SparkSession, tables_dir: str,
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), min_date, as_of)
     with _LOCK:
         if key not in _BUILDS:
-            _BUILDS[key] = build_star_schema(read_raw_tables(spark, tables_dir),
-                                             store_for(spark, tables_dir), min_date, as_of)
+            apply_runtime_conf(spark)
+            raw = read_raw_tables(spark, tables_dir)
+            fingerprint = input_fingerprint(spark, tables_dir)
+            store = TableStore(spark, f"{warehouse_root(spark, tables_dir)}/star-{fingerprint}-"
+                                      f"{min_date:%Y%m%d}-{as_of:%Y%m%d}")
+            _BUILDS[key] = (open_star_schema(raw, store, min_date, as_of)
+                            or build_star_schema(raw, store, min_date, as_of))
         return _BUILDS[key]

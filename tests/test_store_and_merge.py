@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from cartograph.operators import staging as S
 from cartograph.plans.ingest import merge_purchase_drops
 from cartograph.schemas import LANDING_LINES, RAW_PURCHASES_LOADED
@@ -66,3 +68,25 @@ def test_partitioned_snapshot_keeps_column_order_and_prunes(spark, tmp_path):
     assert table.columns == ["year", "k", "v"]
     plan = table.filter("year = 2021")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_completed_build_is_reopened_and_inputs_are_fingerprinted(spark, tmp_path):
+    from cartograph.plans.build import build_star_schema, input_fingerprint, open_star_schema
+    from fixtures import golden_tables
+
+    raw = golden_tables(spark)
+    store = TableStore(spark, str(tmp_path / "star"))
+    assert open_star_schema(raw, store, dt.date(2018, 1, 1), dt.date(2024, 6, 30)) is None
+    built = build_star_schema(raw, store)
+    reopened = open_star_schema(raw, TableStore(spark, str(tmp_path / "star")),
+                                dt.date(2018, 1, 1), dt.date(2024, 6, 30))
+    assert reopened is not None
+    assert _rows(reopened.fct_orders) == _rows(built.fct_orders)
+
+    folder = tmp_path / "tables"
+    for name, frame in vars(raw).items():
+        frame.write.parquet(str(folder / f"{name}.parquet"))
+    before = input_fingerprint(spark, str(folder))
+    assert input_fingerprint(spark, str(folder)) == before
+    raw.purchases.limit(3).write.mode("append").parquet(str(folder / "purchases.parquet"))
+    assert input_fingerprint(spark, str(folder)) != before
