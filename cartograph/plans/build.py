@@ -218,16 +218,21 @@ def store_for(spark: SparkSession, tables_dir: str) -> TableStore:
 
 def star_for(spark: SparkSession, tables_dir: str,
              min_date: dt.date = S.DEFAULT_MIN_DATE,
-             as_of: dt.date = S.DEFAULT_AS_OF) -> StarSchema:
-    """The star built from the raw tables of ``tables_dir`` (built once per application)."""
+             as_of: dt.date = S.DEFAULT_AS_OF, rebuild: bool = False) -> StarSchema:
+    """The star built from the raw tables of ``tables_dir``.
+
+    Readers get the build of this application, else the completed build
+    stored for the same inputs, else a new build.  ``rebuild=True`` always
+    builds anew, replacing every table with new snapshots.
+    """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), min_date, as_of)
     with _LOCK:
-        if key not in _BUILDS:
+        if rebuild or key not in _BUILDS:
             apply_runtime_conf(spark)
             raw = read_raw_tables(spark, tables_dir)
             fingerprint = input_fingerprint(spark, tables_dir)
             store = TableStore(spark, f"{warehouse_root(spark, tables_dir)}/star-{fingerprint}-"
                                       f"{min_date:%Y%m%d}-{as_of:%Y%m%d}")
-            _BUILDS[key] = (open_star_schema(raw, store, min_date, as_of)
-                            or build_star_schema(raw, store, min_date, as_of))
+            existing = None if rebuild else open_star_schema(raw, store, min_date, as_of)
+            _BUILDS[key] = existing or build_star_schema(raw, store, min_date, as_of)
         return _BUILDS[key]

@@ -78,11 +78,12 @@ def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch build, check it, and return the fact table it wrote.
 
+    The build always runs, replacing every table with a new snapshot.
     After the staging inputs, wide table, fact and dimensions are written,
     the staging and star assertions of the quality suite run and their
     report is written as the ``build_quality_report`` table.
     """
-    star = star_for(spark, tables_dir)
+    star = star_for(spark, tables_dir, rebuild=True)
     frames = warehouse_frames(spark, tables_dir, include_marts=False)
     star.store.write(quality.quality_report(frames), "build_quality_report")
     return star.fct_orders
