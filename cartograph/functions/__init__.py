@@ -9,17 +9,21 @@ from cartograph.functions.cleaning import (
 from cartograph.functions.calendar import (
     AGE_GROUP_ORDER,
     day_of_week_sunday0,
+    local_timestamp,
     month_abbr,
     month_start,
     weekday_abbr,
 )
 from cartograph.functions.joins import broadcast_if_small
+from cartograph.functions.materialize import materialize
 
 __all__ = [
     "AGE_GROUP_ORDER",
     "blank_to_null",
     "broadcast_if_small",
     "day_of_week_sunday0",
+    "local_timestamp",
+    "materialize",
     "month_abbr",
     "month_start",
     "round_half_up_int",
