@@ -9,8 +9,9 @@ from the stored table, not from the raw scan.
 
 ``star_for`` memoises one build per Spark application and source folder,
 so a session that asks for many marts builds the star once.  Builds are
-stored under a fingerprint of the raw inputs, so a later application over
-unchanged inputs opens the completed build instead of rebuilding it.
+stored under a fingerprint of the raw inputs and a digest of the code that
+builds them, so a later application over unchanged inputs and code opens
+the completed build instead of rebuilding it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import hashlib
 import re
 import threading
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -171,6 +173,21 @@ def open_star_schema(raw: RawTables, store: TableStore, min_date: dt.date,
     )
 
 
+def _code_digest() -> str:
+    """Digest of the modules that define the stored star, so new code means a new build."""
+    package = Path(__file__).resolve().parent.parent
+    sources = ["plans/build.py", "operators/staging.py", "operators/star.py",
+               "operators/marts.py", "sources/census.py", "functions/cleaning.py",
+               "functions/calendar.py"]
+    digest = hashlib.sha1()
+    for name in sources:
+        digest.update((package / name).read_bytes())
+    return digest.hexdigest()[:10]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """A digest of the raw inputs: their data files and each table root's size and time.
 
@@ -232,7 +249,7 @@ def star_for(spark: SparkSession, tables_dir: str,
             raw = read_raw_tables(spark, tables_dir)
             fingerprint = input_fingerprint(spark, tables_dir)
             store = TableStore(spark, f"{warehouse_root(spark, tables_dir)}/star-{fingerprint}-"
-                                      f"{min_date:%Y%m%d}-{as_of:%Y%m%d}")
+                                      f"{CODE_DIGEST}-{min_date:%Y%m%d}-{as_of:%Y%m%d}")
             existing = None if rebuild else open_star_schema(raw, store, min_date, as_of)
             _BUILDS[key] = existing or build_star_schema(raw, store, min_date, as_of)
         return _BUILDS[key]
