@@ -58,6 +58,7 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "repeat_purchase_rate",
         "category_cross_sell",
         "late_arrival_profile",
+        "quality_report",
     )
 ) + tuple(
     (name, _HERE / "analytics") for name in (
