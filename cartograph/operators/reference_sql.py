@@ -101,7 +101,12 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "ingest_survey_wave",
         "load_survey_fields",
     )
-) + (("incremental_purchase_merge", _HERE.parent / "plans"),)
+) + tuple(
+    (name, _HERE.parent / "plans") for name in (
+        "incremental_purchase_merge",
+        "late_data_restatement",
+    )
+)
 
 
 @lru_cache(maxsize=None)
