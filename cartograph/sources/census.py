@@ -9,6 +9,8 @@ replaces the earlier one and a rerun never appends repeats.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +40,17 @@ def _parsed_bodies(responses: DataFrame) -> DataFrame:
                 F.lit(False))))
 
 
-def load_census(responses: DataFrame) -> DataFrame:
+def load_census(responses: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """One ``(survey_year, json_payload)`` row per state element of each year.
 
     The header element is dropped and each other element is written back as
     compact JSON text, e.g. ``["Ohio","61200","11800000","39"]``.  A year
     whose latest body is not an array of arrays yields no rows (see
-    :func:`census_load_problems`).
+    :func:`census_load_problems`).  ``years`` limits the load to those
+    survey years (default: every year present).
     """
+    if years is not None:
+        responses = responses.filter(F.col("survey_year").isin(list(years)))
     return (_parsed_bodies(responses)
             .filter("well_formed")
             .select("survey_year", F.posexplode("elements").alias("pos", "element"))

@@ -82,3 +82,11 @@ def test_write_table_and_views(spark, tmp_path):
     assert write_table(spark.range(2), store, "a", mode="append", batch="b1").count() == 2
     assert register_views({"numbers": store.read("t")}) == ["numbers"]
     assert spark.sql("select count(*) from numbers").first()[0] == 4
+
+
+def test_census_load_can_be_limited_to_years(spark):
+    from fixtures import golden_tables
+    raw = golden_tables(spark)
+    assert {r.survey_year for r in load_census(raw.census_responses, years=[2019]).collect()} == {
+        2019}
+    assert load_census(raw.census_responses, years=[]).count() == 0
