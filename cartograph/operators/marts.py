@@ -201,3 +201,38 @@ def mart_revenue_vs_income(fact: DataFrame, states: DataFrame, dates: DataFrame,
                   & (F.col("year") == F.col("_year")), "left")
             .select("state_name", "state_fips", "year", "total_revenue", "total_orders",
                     "median_household_income", "total_population"))
+
+
+def cohort_revenue_retention(fact: DataFrame, dates: DataFrame,
+                             keep_first_cohort: bool = False) -> DataFrame:
+    """Revenue of each first-purchase-month cohort in each later month.
+
+    ``revenue_retention_pct`` = 100 x the cohort's revenue in the month over
+    its revenue in the cohort month, rounded half up to one decimal (exact
+    integer arithmetic on cents).  Buyers and cohorts as in
+    :func:`mart_cohort_retention`; months without revenue have no row.
+    """
+    buyer_months = (fact.groupBy("user_key", month_start("date_key").alias("activity_month"))
+                    .agg(F.sum("order_value").alias("revenue")))
+    offsets = (buyer_months
+               .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("user_key")))
+               .withColumn("months_after",
+                           F.months_between("activity_month", "cohort_month").cast("int")))
+    per_offset = (offsets.groupBy("cohort_month", "months_after")
+                  .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+                       F.count("*").alias("active_users")))
+    by_cohort = Window.partitionBy("cohort_month")
+    result = per_offset.withColumn(
+        "cohort_revenue",
+        F.max(F.when(F.col("months_after") == 0, F.col("revenue"))).over(by_cohort))
+    if not keep_first_cohort:
+        days = broadcast_if_small(dates.select(F.col("date_key").alias("cohort_month")))
+        result = result.join(days, "cohort_month", "left_semi")
+    tenths = F.expr("(2000 * _cents + _base) div (2 * _base)")
+    return (result
+            .withColumn("_cents", (F.col("revenue") * 100).cast("bigint"))
+            .withColumn("_base", (F.col("cohort_revenue") * 100).cast("bigint"))
+            .select("cohort_month", F.year("cohort_month").alias("cohort_year"), "months_after",
+                    "active_users", "revenue", "cohort_revenue",
+                    F.when(F.col("_base") > 0, tenths / F.lit(10.0))
+                    .alias("revenue_retention_pct")))

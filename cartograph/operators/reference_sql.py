@@ -59,6 +59,7 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "category_cross_sell",
         "late_arrival_profile",
         "quality_report",
+        "cohort_revenue_retention",
     )
 ) + tuple(
     (name, _HERE / "analytics") for name in (

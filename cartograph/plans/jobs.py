@@ -591,3 +591,9 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged lines and revenue per order month and arrival-lag bucket."""
     return monitoring.late_arrival_profile(read_table(spark, tables_dir, "purchases"),
                                            S.DEFAULT_MIN_DATE, S.DEFAULT_AS_OF)
+
+
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue retention of each first-purchase-month cohort by month offset."""
+    star = star_for(spark, tables_dir)
+    return M.cohort_revenue_retention(star.fct_orders, star.dim_date)
