@@ -179,3 +179,11 @@ def test_choice_list_sorts_distinct_values(spark):
     mart = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "state_name string")
     assert [tuple(r) for r in choice_list(mart, "state_name").orderBy("sort_order").collect()] == [
         ("a", 1), ("b", 2)]
+
+
+def test_cohort_revenue_retention(star):
+    got = rows(M.cohort_revenue_retention(star.fct_orders, star.dim_date), "cohort_month",
+               "months_after", "revenue", "revenue_retention_pct")
+    assert got == [(D(2018, 2, 1), 0, Decimal("19.00"), 100.0),
+                   (D(2018, 2, 1), 2, Decimal("8.00"), 42.1),
+                   (D(2018, 2, 1), 11, Decimal("5.00"), 26.3)]
