@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ class ChunkEncoder:
         """Ids of each text; null and empty texts have none."""
         if texts.null_count:
             texts = texts.fill_null("")
-        data, offsets = tb.flat(pa.compute.replace_substring(texts, MARKER, " "))
+        data, offsets = tb.flat(pc.replace_substring(texts, MARKER, " "))
         space = data == 32
         cut = space.copy()  # the first space after another character opens a word
         cut[1:] &= ~space[:-1]
