@@ -140,3 +140,27 @@ def _powers(count: int) -> np.ndarray:
 
 def _inverse_power(exponent: int) -> np.uint64:
     return np.uint64(pow(pow(int(_BASE), -1, 2**64), exponent, 2**64))
+
+
+def string_hashes(data: np.ndarray, size: int, block: int = 1 << 20) -> np.ndarray:
+    """Hash of each string of ``size`` bytes, by its first byte."""
+    out = np.empty(max(0, len(data) - size + 1), np.uint64)
+    for low in range(0, len(out), block):
+        part = data[low:low + block + size - 1]
+        powers = _powers(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * powers[:-1], out=sums[1:])
+        count = len(part) - size + 1
+        found = (sums[size:] - sums[:count]) * powers[len(part):len(part) - count:-1]
+        out[low:low + count] = found * _inverse_power(len(part))
+    return mixed(out)
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values, by the first of them."""
+    values, reach = values.copy(), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        np.minimum(values[:-step], values[step:], out=values[:-step])
+        reach += step
+    return values[:max(0, len(values) - width + 1)]
