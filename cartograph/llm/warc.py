@@ -242,7 +242,7 @@ def export_bundles(spark: SparkSession, path: str, folder: str) -> None:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         for row in rows:
-            with store.open_output_stream(f"{root}/{row['bundle']}") as file:
+            with store.open_output_stream(f"{root}/{row['bundle']}", compression=None) as file:
                 file.write(row["data"])
 
     spark.read.parquet(path).select("bundle", "data").foreachPartition(save)
