@@ -23,7 +23,7 @@ from cartograph.llm import textbuffers as tb
 from cartograph.llm.grouping import map_groups
 from cartograph.sources.tables import read_table
 
-PHRASE_WORDS = 5
+PHRASE_WORDS = 7
 _TAG = np.uint64(0xD6E8FEB86659FD93)
 _PARTS_PER_INPUT = 16
 _WINDOWS = ("part long, phrases array<long>, docs array<long>, starts array<int>, "
@@ -191,7 +191,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
                              text_col: str = "text") -> DataFrame:
     """Columns ``id_col``, ``text`` (what is left), ``n_words`` and ``n_removed`` per row.
 
-    A word goes if a window of ``size`` words (at least 5) around it also starts
+    A word goes if a window of ``size`` words (at least 7) around it also starts
     in a document with a smaller id.  Texts without such words stay as they
     are, null texts become empty.  Rows without an id are left out.  Repeated
     rows have the same id, so they do not count as each other's copies.
