@@ -98,13 +98,11 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
     )
 ) + tuple(
     (name, _HERE.parent / "sources") for name in (
-        "ingest_purchase_drops",
         "ingest_survey_wave",
         "load_survey_fields",
     )
 ) + tuple(
     (name, _HERE.parent / "plans") for name in (
-        "incremental_purchase_merge",
         "late_data_restatement",
     )
 )

@@ -2,20 +2,19 @@
 
 The landing table holds every physical line of every dropped file as
 ``(file_name, line_no, line)``.  A CSV record normally is one line, but a
-double-quoted field may contain line breaks, so a record continues while
-the number of quote characters seen so far in the file is odd.
-
-Finding where records start needs a running count of quotes in line
-order within each file.  A plain window per file would put a whole file
-in one task, and one file may hold a large share of a day's data, so the
-count is taken in two levels: lines are cut into fixed-size chunks, each
-chunk's total is computed by a grouped aggregate, a small window over chunk
-totals gives each chunk its starting count, and a window inside each chunk
-finishes the count.  No task sees more than one chunk of lines.
-
-Fields are split at commas outside quotes, trimmed of spaces outside
-quotes and unquoted (a doubled quote inside quotes is one literal quote);
-an empty field is NULL.  Everything runs as Spark SQL expressions.
+quoted field may contain line breaks, so a record goes on while a line ends
+inside quotes.  Only a quote at the start of a field opens quotes; one inside
+a plain field, as in ``14" laptop``, is text.
+
+Whether a line ends inside quotes depends on how it begins, and so on all lines
+before it.  A window per file would put a whole file in one task, so the
+answer is worked out in two levels: each line tells how it ends for both ways
+to begin, a window inside each fixed-size chunk of lines combines these, and
+a small window over the chunks of a file carries the state from chunk to
+chunk.  No task sees more than one chunk of lines.
+
+Fields are split by Spark's CSV parser.  Spaces outside quotes go, a doubled
+quote inside quotes is one literal quote, and an empty field is NULL.
 """
 
 from __future__ import annotations
@@ -25,112 +24,116 @@ from pyspark.sql import functions as F
 
 from cartograph.schemas import PURCHASE_COLUMNS, SURVEY_COLUMNS
 
-# Lines per chunk of the two-level running count.
+# Lines per chunk of the two-level search for record starts.
 CHUNK_LINES = 65_536
 
-# A record may span at most this many lines; a longer one (an unbalanced
-# quote swallowing the rest of a file) is quarantined whole instead of being
-# concatenated into one huge string.
-MAX_RECORD_LINES = 1_000
-
-# Fields are split at commas outside quotes.  Splitting the record at its
-# quote characters gives segments that alternate outside / inside quotes;
-# commas of the outside segments become this separator (ASCII unit
-# separator), and the record is split at it.  Every step is linear in the
-# record length.  A record that already holds the separator is rejected.
-FIELD_SEPARATOR = "\u001f"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
+# The parser stops at more columns than this; such a record has too many anyway.
+MAX_COLUMNS = 1_024
+
+# Text up to and with the quote that closes a quoted field, and what follows
+# it in the same field.
+_TO_CLOSING = r'[^"]*+(?:""[^"]*+)*+"[^,]*+'
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true",
+                "ignoreTrailingWhiteSpace": "true", "maxColumns": str(MAX_COLUMNS), "mode": "PERMISSIVE",
+                "columnNameOfCorruptRecord": "_malformed"}
+
+
+def _opens(text: Column) -> Column:
+    """Whether ``text``, which begins outside quotes, ends inside them."""
+    return F.regexp_replace(text, f'(^|,) *+"{_TO_CLOSING}', "$1").rlike('(^|,) *"')
+
+
+def _after(entering: Column, latest: Column, swaps: Column) -> Column:
+    """The state after lines that last set it to ``latest`` and swapped it ``swaps`` times."""
+    return (F.coalesce(latest, entering) + swaps) % 2
+
 
 def assemble_records(lines: DataFrame, header_lines: int = 1,
-                     chunk_lines: int = CHUNK_LINES,
-                     max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+                     chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Group physical lines into CSV records.
 
-    Returns ``(file_name, line_no, record, line_count)`` where ``line_no`` is
-    the record's first line and ``record`` its lines joined by line feeds.
-    Records starting within the first ``header_lines`` lines and records
-    that are one empty line are left out.  A record longer than
-    ``max_record_lines`` lines keeps only its first ``max_record_lines``
-    lines as text while ``line_count`` tells its full length, so callers
-    quarantine it; no task ever gathers an unbounded record.
-
-    A line starts a record when the quotes before it in its file are even.
-    Inside a chunk only the local count is known, so each chunk reports its
-    quote total and its last line with an even and with an odd local count;
-    a small window over chunks then gives every chunk the parity carried in
-    and the start of the record still open at its first line.
+    Returns ``(file_name, line_no, record, closed)`` where ``line_no`` is the
+    record's first line and ``record`` its lines joined by line feeds.  Records
+    starting within the first ``header_lines`` lines and records that are one
+    empty line are left out.  A quote that no later line closes makes the rest
+    of its file one broken record; its lines are returned one by one with
+    ``closed`` false, so that no task gathers them.
     """
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+    # 1 is inside quotes.  A line sets the state, keeps it or swaps it.
+    from_outside = _opens(F.col("line"))
+    rest = F.regexp_replace("line", f"^{_TO_CLOSING}", "")
+    from_inside = F.when(F.col("line").rlike(f"^{_TO_CLOSING}"), _opens(rest)).otherwise(True)
     local = (lines.select("file_name", "line_no", "line")
              .withColumn("_chunk", F.floor((F.col("line_no") - 1) / chunk_lines))
              # A (file, line) seen twice is a copy of one line: keep one.
              .withColumn("_prev", F.lag("line_no").over(in_chunk))
              .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
-             .withColumn("_quotes", quotes)
-             .withColumn("_local", F.coalesce(F.sum("_quotes").over(before), F.lit(0))))
-    over_chunks = (Window.partitionBy("file_name").orderBy("_chunk")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = (local.groupBy("file_name", "_chunk")
-              .agg(F.sum("_quotes").alias("_chunk_quotes"),
-                   F.max(F.when(F.col("_local") % 2 == 0, F.col("line_no"))).alias("_last_even"),
-                   F.max(F.when(F.col("_local") % 2 == 1, F.col("line_no"))).alias("_last_odd"))
-              .withColumn("_carry_quotes",
-                          F.coalesce(F.sum("_chunk_quotes").over(over_chunks), F.lit(0)))
-              .withColumn("_last_start", F.when(F.col("_carry_quotes") % 2 == 0,
-                                                F.col("_last_even"))
-                          .otherwise(F.col("_last_odd")))
-              .withColumn("_carry_start", F.max("_last_start").over(over_chunks))
-              .select("file_name", "_chunk", "_carry_quotes", "_carry_start"))
-    starts = F.when((F.col("_carry_quotes") + F.col("_local")) % 2 == 0, F.col("line_no"))
+             .withColumn("_out", from_outside.cast("int")).withColumn("_in", from_inside.cast("int"))
+             .withColumn("_swaps", F.sum((F.col("_out") > F.col("_in")).cast("int")).over(upto))
+             .withColumn("_set", F.when(F.col("_out") == F.col("_in"),
+                                        (F.col("_out") + F.col("_swaps")) % 2))
+             .withColumn("_swapped", F.coalesce(F.lag("_swaps").over(in_chunk), F.lit(0)))
+             .withColumn("_latest", F.last("_set", ignorenulls=True).over(before)))
+    begins = {state: _after(F.lit(state), F.col("_latest"), F.col("_swapped")) for state in (0, 1)}
+    chunks = local.groupBy("file_name", "_chunk").agg(
+        F.max_by("_set", F.when(F.col("_set").isNotNull(), F.col("line_no"))).alias("_chunk_set"),
+        F.max("_swaps").alias("_chunk_swaps"),
+        *[F.max(F.when(begins[state] == 0, F.col("line_no"))).alias(f"_start_{state}") for state in (0, 1)])
+    in_file = Window.partitionBy("file_name").orderBy("_chunk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chunks = (chunks.withColumn("_total", F.sum("_chunk_swaps").over(in_file))
+              .withColumn("_file_set", (F.col("_chunk_set") + F.col("_total") - F.col("_chunk_swaps")) % 2)
+              .withColumn("_entering", _after(
+                  F.lit(0), F.last("_file_set", ignorenulls=True).over(earlier),
+                  F.col("_total") - F.col("_chunk_swaps")))
+              .withColumn("_start", F.when(F.col("_entering") == 0, F.col("_start_0"))
+                          .otherwise(F.col("_start_1")))
+              .withColumn("_carried", F.max("_start").over(earlier))
+              .withColumn("_ends", _after(F.lit(0), F.last("_file_set", ignorenulls=True).over(whole),
+                                          F.last("_total").over(whole)))
+              .withColumn("_broken", F.when(F.col("_ends") == 1, F.max("_start").over(whole)))
+              .select("file_name", "_chunk", "_entering", "_carried", "_broken"))
+    begin = _after(F.col("_entering"), F.col("_latest"), F.col("_swapped"))
     located = (local.join(chunks, ["file_name", "_chunk"], "inner")
-               .withColumn("record_start",
-                           F.coalesce(F.max(starts).over(upto), F.col("_carry_start"))))
-    kept = F.when(F.col("line_no") - F.col("record_start") < max_record_lines,
-                  F.struct("line_no", "line"))
-    return (located.groupBy("file_name", "record_start")
-            .agg(F.count("*").alias("line_count"),
-                 F.array_sort(F.collect_list(kept)).alias("_parts"))
-            .select("file_name", F.col("record_start").cast("int").alias("line_no"),
-                    F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-                    .alias("record"),
-                    "line_count")
-            .filter((F.col("line_no") > header_lines)
-                    & ~((F.col("line_count") == 1) & (F.col("record") == ""))))
-
-
-def _clean_field(field: Column) -> Column:
-    trimmed = F.trim(field)
-    quoted = trimmed.rlike(r'(?s)^".*"$') & (F.length(trimmed) >= 2)
-    unquoted = F.regexp_replace(F.regexp_extract(trimmed, r'(?s)^"(.*)"$', 1), '""', '"')
-    return F.nullif(F.when(quoted, unquoted).otherwise(trimmed), F.lit(""))
-
-
-def split_fields(record: Column) -> Column:
-    """The record's fields as an array of cleaned strings (empty field -> NULL)."""
-    segments = F.split(record, '"', -1)
-    marked = F.array_join(
-        F.transform(segments, lambda seg, i: F.when(i % 2 == 0, F.translate(seg, ",",
-                                                                            FIELD_SEPARATOR))
-                    .otherwise(seg)),
-        '"')
-    return F.transform(F.split(marked, FIELD_SEPARATOR, -1), _clean_field)
-
-
-def _has_separator(record: Column) -> Column:
-    return F.instr(record, FIELD_SEPARATOR) > 0
+               .withColumn("_first", F.coalesce(
+                   F.max(F.when(begin == 0, F.col("line_no"))).over(upto), F.col("_carried")))
+               .withColumn("closed", ~F.col("_first").eqNullSafe(F.col("_broken"))))
+    whole_records = (located.filter("closed").groupBy("file_name", "_first")
+                     .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+                     .select("file_name", F.col("_first").alias("line_no"),
+                             F.array_join(F.col("_parts.line"), "\n").alias("record"),
+                             F.lit(True).alias("closed")))
+    broken = located.filter("not closed").filter(F.col("_first") > header_lines).select(
+        "file_name", "line_no", F.col("line").alias("record"), "closed")
+    return (whole_records.unionByName(broken)
+            .withColumn("line_no", F.col("line_no").cast("int"))
+            .filter((F.col("line_no") > header_lines) & (F.col("record") != "")))
+
+
+def split_fields(records: DataFrame, count: int) -> DataFrame:
+    """Add ``_f``, the fields of each record as ``count`` strings; NULL if it has not so many."""
+    schema = ", ".join([*(f"_{i} string" for i in range(count)), "_malformed string"])
+    unquoted = F.regexp_replace("record", '"[^"]*"', "")
+    commas = F.length(unquoted) - F.length(F.translate(unquoted, ",", ""))
+    fields = F.array(*[F.nullif(F.col(f"_csv._{i}"), F.lit("")) for i in range(count)])
+    return (records
+            .withColumn("_csv", F.from_csv(F.when(commas < MAX_COLUMNS, F.col("record")), schema, _CSV_OPTIONS))
+            .withColumn("_f", F.when(F.col("_csv").isNotNull() & F.col("_csv._malformed").isNull(), fields))
+            .drop("_csv"))
 
 
 def _files(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.filter(F.col("file_name").startswith(prefix))
 
 
-def parsed_purchase_drops(lines: DataFrame,
-                          max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+def parsed_purchase_drops(lines: DataFrame) -> DataFrame:
     """Every record of the ``purchases_*`` files, typed, with a ``reason`` when invalid.
 
     A record is valid with exactly 8 fields, an order date that is NULL or
@@ -138,14 +141,12 @@ def parsed_purchase_drops(lines: DataFrame,
     plain decimals.  Columns: the raw purchase columns, ``file_name``,
     ``line_no``, ``record`` and ``reason`` (NULL for valid records).
     """
-    records = assemble_records(_files(lines, "purchases_"),
-                               max_record_lines=max_record_lines)
-    fields = records.withColumn("_f", split_fields(F.col("record")))
+    records = assemble_records(_files(lines, "purchases_"))
+    fields = split_fields(records, len(PURCHASE_COLUMNS))
     date_text, price_text, qty_text = (F.get("_f", 0), F.get("_f", 1), F.get("_f", 2))
     parsed_date = F.try_to_date(date_text, "yyyy-MM-dd")
-    reason = (F.when(F.col("line_count") > max_record_lines, F.lit("record_too_long"))
-              .when(_has_separator(F.col("record")), F.lit("control_character"))
-              .when(F.size("_f") != len(PURCHASE_COLUMNS), F.lit("field_count"))
+    reason = (F.when(~F.col("closed"), F.lit("unclosed_quote"))
+              .when(F.col("_f").isNull(), F.lit("field_count"))
               .when(date_text.isNotNull()
                     & ~(date_text.rlike(_DATE_TEXT) & parsed_date.isNotNull()),
                     F.lit("bad_date"))
@@ -163,17 +164,16 @@ def parsed_purchase_drops(lines: DataFrame,
                     "file_name", "line_no", "record", "reason"))
 
 
-def parsed_survey_wave(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+def parsed_survey_wave(lines: DataFrame) -> DataFrame:
     """Every record of the ``survey_wave*`` files with the 23 survey columns as text.
 
     A record is valid with exactly 23 fields, bound by position; ``reason``
     names the problem of an invalid one.
     """
-    records = assemble_records(_files(lines, "survey_wave"), max_record_lines=max_record_lines)
-    fields = records.withColumn("_f", split_fields(F.col("record")))
-    reason = (F.when(F.col("line_count") > max_record_lines, F.lit("record_too_long"))
-              .when(_has_separator(F.col("record")), F.lit("control_character"))
-              .when(F.size("_f") != len(SURVEY_COLUMNS), F.lit("field_count")))
+    records = assemble_records(_files(lines, "survey_wave"))
+    fields = split_fields(records, len(SURVEY_COLUMNS))
+    reason = (F.when(~F.col("closed"), F.lit("unclosed_quote"))
+              .when(F.col("_f").isNull(), F.lit("field_count")))
     valid = F.col("reason").isNull()
     return (fields.withColumn("reason", reason)
             .select(*[F.when(valid, F.get("_f", i)).alias(c)
@@ -192,17 +192,15 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "record", "reason"))
 
 
-def parse_purchase_drops(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
-                         ) -> tuple[DataFrame, DataFrame]:
+def parse_purchase_drops(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed purchase rows of the ``purchases_*`` files, and their rejects."""
-    parsed = parsed_purchase_drops(lines, max_record_lines)
+    parsed = parsed_purchase_drops(lines)
     return valid_rows(parsed), rejected_records(parsed)
 
 
-def parse_survey_wave(lines: DataFrame, max_record_lines: int = MAX_RECORD_LINES
-                      ) -> tuple[DataFrame, DataFrame]:
+def parse_survey_wave(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw survey rows (all text) of the ``survey_wave*`` files, and their rejects."""
-    parsed = parsed_survey_wave(lines, max_record_lines)
+    parsed = parsed_survey_wave(lines)
     return valid_rows(parsed), rejected_records(parsed)
 
 
@@ -210,11 +208,11 @@ def parse_survey_fields(lines: DataFrame, file_name: str | None = "fields.csv")
     """The survey field-metadata file as ``(field_name, field_label)``.
 
     Its first two lines are headers; each later record holds a column name
-    and its question text.  ``file_name=None`` reads every file of ``lines``.
+    and its question text; records of another shape are left out.
+    ``file_name=None`` reads every file of ``lines``.
     """
     if file_name is not None:
         lines = lines.filter(F.col("file_name") == file_name)
-    records = assemble_records(lines, header_lines=2)
-    fields = split_fields(F.col("record"))
-    return records.select(F.get(fields, 0).alias("field_name"),
-                          F.get(fields, 1).alias("field_label"))
+    records = split_fields(assemble_records(lines, header_lines=2).filter("closed"), 2)
+    return records.filter(F.col("_f").isNotNull()).select(
+        F.get("_f", 0).alias("field_name"), F.get("_f", 1).alias("field_label"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import random
 import re
 from decimal import Decimal
 
@@ -45,40 +47,19 @@ def _lines(spark, files):
 
 
 def reference_records(content, header_lines=1):
-    """Records of one file: (first line number, fields) by a quote-toggling scan."""
-    records, current, start, in_quotes = [], None, None, False
-    for number, line in enumerate(content, start=1):
-        if current is None:
-            current, start = line, number
-        else:
-            current += "\n" + line
-        in_quotes ^= line.count('"') % 2 == 1
-        if not in_quotes:
-            records.append((start, current))
-            current = None
-    if current is not None:
-        records.append((start, current))
-    out = []
-    for start, text in records:
-        if start <= header_lines or text == "":
-            continue
-        fields, field, quoted = [], "", False
-        for ch in text:
-            if ch == '"':
-                quoted = not quoted
-            if ch == "," and not quoted:
-                fields.append(field)
-                field = ""
-            else:
-                field += ch
-        fields.append(field)
-        cleaned = []
-        for f in fields:
-            f = f.strip(" ")
-            if len(f) >= 2 and f.startswith('"') and f.endswith('"'):
-                f = f[1:-1].replace('""', '"')
-            cleaned.append(f or None)
-        out.append((start, cleaned))
+    """Records of one file as Python's csv module reads them: (first line number, fields)."""
+    read = [0]
+
+    def feed():
+        for line in content:
+            read[0] += 1
+            yield line + "\n"
+
+    out, start = [], 1
+    for fields in csv.reader(feed(), skipinitialspace=True):
+        if start > header_lines and fields:
+            out.append((start, [f.strip(" ") or None for f in fields]))
+        start = read[0] + 1
     return out
 
 
@@ -96,19 +77,23 @@ def _valid_purchase(fields):
     return all(v is None or re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v) for v in (price, qty))
 
 
-@pytest.mark.parametrize("chunk_lines", [2, 3, 65_536])
-def test_records_match_reference_scan(spark, chunk_lines):
-    lines = _lines(spark, {"purchases_20240101_a.csv": PURCHASE_FILE})
-    got = sorted((r.line_no, r.record) for r in
-                 assemble_records(lines, chunk_lines=chunk_lines).collect())
-    expected = []
-    for start, _ in reference_records(PURCHASE_FILE):
-        text, n = PURCHASE_FILE[start - 1], start
-        while text.count('"') % 2 == 1:
-            text += "\n" + PURCHASE_FILE[n]
-            n += 1
-        expected.append((start, text))
-    assert got == sorted(expected)
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 65_536])
+def test_record_starts_match_the_csv_module(spark, chunk_lines):
+    rng = random.Random(chunk_lines)
+    pieces = ['"', '""', ",", "a", " ", ',"', '",']
+    files = {f"f{k}": ["h", *("".join(rng.choice(pieces) for _ in range(rng.randrange(6))) for _ in range(9)),
+                       '"', '"'] for k in range(60)}
+    files["purchases"] = PURCHASE_FILE
+    got = {}
+    for r in assemble_records(_lines(spark, files), chunk_lines=chunk_lines).collect():
+        got.setdefault(r.file_name, []).append((r.line_no, r.closed))
+    for name, content in files.items():
+        records = reference_records(content)
+        found = sorted(got.get(name, []))
+        broken = [n for n, closed in found if not closed]
+        closed = [n for n, closed in found if closed]
+        wanted = [n for n, _ in records]
+        assert closed == (wanted if not broken else [n for n in wanted if n < broken[0]]), content
 
 
 def test_purchase_rows_match_reference_parser(spark):
@@ -116,7 +101,8 @@ def test_purchase_rows_match_reference_parser(spark):
                            "purchases_20240101_a_resend.csv": PURCHASE_FILE,
                            "survey_wave2_x.csv": ["h", "a,b"]})
     rows, rejects = parse_purchase_drops(lines)
-    got = sorted((r.file_name, r.line_no, r.survey_responseid, r.title) for r in rows.collect())
+    got = sorted((r.file_name, r.line_no, r.survey_responseid, r.title and r.title.strip(" "))
+                 for r in rows.collect())
     expected = sorted((f, start, fields[7], fields[4])
                       for f in ("purchases_20240101_a.csv", "purchases_20240101_a_resend.csv")
                       for start, fields in reference_records(PURCHASE_FILE)
@@ -141,12 +127,35 @@ def test_purchase_values_are_typed(spark):
     assert rows[2].order_date == dt.date(2024, 1, 1)
 
 
-def test_overlong_record_is_quarantined_not_gathered(spark):
-    content = ["h", 'x,"never closed'] + [f"line {i}" for i in range(10)]
-    lines = _lines(spark, {"purchases_20240102_b.csv": content})
-    rows, rejects = parse_purchase_drops(lines, max_record_lines=5)
-    assert rows.count() == 0
-    assert [(r.line_no, r.reason) for r in rejects.collect()] == [(2, "record_too_long")]
+def test_quotes_inside_plain_fields_are_text(spark):
+    content = ["h", '2024-01-01,1.00,1.0,CA,14" laptop,C,K,R_a', "2024-01-02,1.00,1.0,CA,T\x1fU,C,K,R_b",
+               "2024-01-03,1.00,1.0,CA,T,C,K,R_c", "," * 50_000]
+    rows, rejects = parse_purchase_drops(_lines(spark, {"purchases_20240102_b.csv": content}))
+    assert {r.line_no: r.title for r in rows.collect()} == {2: '14" laptop', 3: "T\x1fU", 4: "T"}
+    assert [(r.line_no, r.reason) for r in rejects.collect()] == [(5, "field_count")]
+
+
+def test_long_records_are_kept_whole_and_unclosed_ones_by_line(spark):
+    title = [f"line {i}" for i in range(1_200)]
+    content = ["h", f'2024-01-01,1.00,1.0,CA,"{title[0]}', *title[1:], 'end",C,K,R_a', 'x,"never closed', "more", "last"]
+    rows, rejects = parse_purchase_drops(_lines(spark, {"purchases_20240102_b.csv": content}))
+    row = rows.collect()
+    assert len(row) == 1 and row[0].title == "\n".join([*title, "end"])
+    assert sorted((r.line_no, r.record, r.reason) for r in rejects.collect()) == [
+        (1203, 'x,"never closed', "unclosed_quote"), (1204, "more", "unclosed_quote"),
+        (1205, "last", "unclosed_quote")]
+
+
+def test_landed_purchases_match_the_csv_module(spark, data_dir):
+    lines = spark.read.parquet(str(data_dir / "sf0.01" / "landing_lines.parquet"))
+    files = {}
+    for r in lines.filter("file_name like 'purchases%'").distinct().orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(r.line)
+    expected = {(name, start): fields[4] for name, content in files.items()
+                for start, fields in reference_records(content) if _valid_purchase(fields)}
+    rows = {(r.file_name, r.line_no): r.title for r in parse_purchase_drops(lines)[0].collect()}
+    assert rows.keys() == expected.keys()
+    assert {k: v and v.strip(" ") for k, v in rows.items()} == expected
 
 
 def test_survey_wave_and_field_lookup(spark):
