@@ -9,9 +9,12 @@ leaves the previous snapshot current.  Old snapshots stay until an operator
 removes them under the site's retention policy; this library deletes
 nothing.
 
-Appended tables (raw loads, quarantines, merge deltas) are folders of
-batches ``<root>/<table>/batch=<id>``.  Appending a batch that already
-committed is a no-op, which makes reloads and restarts idempotent.
+Appended tables (raw loads, quarantines, merge deltas) are made of batches.
+Every attempt to write a batch goes to a folder of its own under
+``<root>/<table>/attempts``, and one small commit record under
+``<root>/<table>/commits`` then publishes it.  Readers follow the records, so
+what an interrupted attempt left behind never counts, and appending a batch
+that already committed is a no-op.
 """
 
 from __future__ import annotations
@@ -25,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9._-]")
-_BROADCAST_SOURCES = 100_000
 
 
 def batch_id_for(text: str) -> str:
@@ -62,6 +64,10 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def members(self, name: str) -> list[str]:
+        """Names of the tables that are kept below ``name``."""
+        return self._children(self.table_path(name))
+
     # -- snapshot tables -----------------------------------------------------
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the new snapshot of ``name`` and return it re-read."""
@@ -96,63 +102,68 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- appended tables -----------------------------------------------------
+    def _commits(self, name: str) -> dict[str, str]:
+        """Folder of each committed batch of ``name``, by batch id."""
+        fs, folder = self._path(f"{self.table_path(name)}/commits")
+        if not fs.exists(folder):
+            return {}
+        # A record is an empty file called <batch>@<attempt>; the first one by name counts.
+        found: dict[str, str] = {}
+        for record in sorted(str(status.getPath().getName()) for status in fs.listStatus(folder)):
+            batch, _, attempt = record.rpartition("@")
+            found.setdefault(batch, f"{self.table_path(name)}/attempts/{attempt}")
+        return found
+
     def committed_batches(self, name: str) -> list[str]:
-        base = self.table_path(name)
-        return [child[len("batch="):] for child in self._children(base)
-                if child.startswith("batch=") and self._committed(f"{base}/{child}")]
+        return sorted(self._commits(name))
+
+    def batch_path(self, name: str, batch: str) -> str:
+        """Folder of one committed batch."""
+        return self._commits(name)[batch_id_for(batch)]
 
     def append(self, df: DataFrame, name: str, batch: str) -> bool:
         """Append ``df`` as batch ``batch`` of ``name`` unless it already committed."""
-        path = f"{self.table_path(name)}/batch={batch_id_for(batch)}"
-        if self._committed(path):
+        batch = batch_id_for(batch)
+        if batch in self._commits(name):
             return False
-        df.write.mode("append").parquet(path)
+        self._publish(df, name, batch)
         return True
 
+    def _publish(self, df: DataFrame, name: str, batch: str, sources: DataFrame | None = None) -> None:
+        attempt = uuid.uuid4().hex
+        path = f"{self.table_path(name)}/attempts/{attempt}"
+        df.write.parquet(path)
+        if sources is not None:
+            sources.write.parquet(f"{path}-sources")
+        fs, record = self._path(f"{self.table_path(name)}/commits/{batch}@{attempt}")
+        fs.create(record, False).close()
+
     def read_batches(self, name: str, schema=None) -> DataFrame | None:
         """All committed batches of ``name`` as one DataFrame (None when empty)."""
-        batches = self.committed_batches(name)
-        if not batches:
+        paths = list(self._commits(name).values())
+        if not paths:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        base = self.table_path(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*[f"{base}/batch={b}" for b in batches])
-
-    # -- tables partitioned by source ----------------------------------------
-    def loaded_values(self, name: str, column: str) -> list[str]:
-        """Values of partition ``column`` already committed to table ``name``."""
-        prefix = f"{column}="
-        return [unquote(child[len(prefix):]) for child in self._children(self.table_path(name))
-                if child.startswith(prefix)]
-
-    def append_new_partitions(self, df: DataFrame, name: str, column: str,
-                              cluster_by: tuple[str, ...] = ()) -> None:
-        """Append the rows of ``df`` whose ``column`` value the table does not hold yet.
-
-        The table is partitioned by ``column`` (for raw loads, the source file
-        name).  A job that fails leaves no committed partition, and a rerun
-        skips every value already committed, so loads are idempotent per
-        source.  ``cluster_by`` (starting with ``column``) range-partitions
-        the rows before writing, so each task writes into few partition
-        folders while one very large source is still split over many tasks.
+        return reader.parquet(*paths)
+
+    # -- loads of sources ----------------------------------------------------
+    def not_loaded(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        """The rows of ``df`` whose source, named in ``column``, table ``name`` has not loaded."""
+        paths = [f"{path}-sources" for path in self._commits(name).values()]
+        return df.join(self.spark.read.parquet(*paths), column, "left_anti") if paths else df
+
+    def append_load(self, df: DataFrame, sources: DataFrame, name: str) -> None:
+        """Append the rows of new sources and list these as loaded, in one step.
+
+        ``sources`` has one column with a row for each source, also for those
+        without rows.  Sources that the table has loaded already are skipped.
         """
-        loaded = self.loaded_values(name, column)
-        if loaded:
-            done = self.spark.createDataFrame([(v,) for v in loaded], f"{column} string")
-            # One row per loaded source; broadcast while that list stays small.
-            if len(loaded) <= _BROADCAST_SOURCES:
-                done = F.broadcast(done)
-            df = df.join(done, column, "left_anti")
-        if cluster_by:
-            df = df.repartitionByRange(*cluster_by)
-        df.write.mode("append").partitionBy(column).parquet(self.table_path(name))
-
-    def read_partitioned(self, name: str, schema) -> DataFrame:
-        """All committed rows of a table written by :meth:`append_new_partitions`."""
-        if not self.loaded_values(name, schema.fieldNames()[-1]):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.table_path(name))
+        column = sources.columns[0]
+        sources = self.not_loaded(sources, name, column)
+        if not sources.isEmpty():
+            df = self.not_loaded(df, name, column) if column in df.columns else df
+            self._publish(df, name, f"load-{uuid.uuid4().hex}", sources)

@@ -166,4 +166,4 @@ def latest_state_sales(store: TableStore) -> DataFrame:
     batches = store.committed_batches(SNAPSHOT_TABLE)
     if not batches:
         raise FileNotFoundError("the state sales stream has not published a snapshot yet")
-    return store.spark.read.parquet(f"{store.table_path(SNAPSHOT_TABLE)}/batch={batches[-1]}")
+    return store.spark.read.parquet(store.batch_path(SNAPSHOT_TABLE, batches[-1]))

@@ -44,6 +44,29 @@ def test_snapshots_replace_and_appends_are_idempotent(spark, tmp_path):
     assert store.read_batches("a").count() == 2
 
 
+def test_interrupted_appends_do_not_count(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.append(spark.range(2), "a", "first")
+    # What a writer leaves that stops before its commit record.
+    spark.range(99).write.parquet(f"{store.table_path('a')}/attempts/torn")
+    assert store.read_batches("a").count() == 2
+    assert store.append(spark.range(5), "a", "second") is True
+    assert store.read_batches("a").count() == 7
+
+
+def test_loads_take_each_source_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([("f1", 1), ("f1", 2), ("f2", 3)], "file_name string, v int")
+    sources = spark.createDataFrame([("f1",), ("f2",), ("empty",)], "file_name string")
+    spark.range(9).write.parquet(f"{store.table_path('t')}/attempts/torn")
+    store.append_load(rows, sources, "t")
+    more = rows.union(spark.createDataFrame([("f3", 4)], rows.schema))
+    store.append_load(more, sources.union(spark.createDataFrame([("f3",)], sources.schema)), "t")
+    assert sorted(r.v for r in store.read_batches("t").collect()) == [1, 2, 3, 4]
+    left = store.not_loaded(spark.createDataFrame([("empty",), ("f4",)], sources.schema), "t", "file_name")
+    assert [r.file_name for r in left.collect()] == ["f4"]
+
+
 def test_merge_is_order_independent_and_idempotent(spark, tmp_path):
     purchases = spark.createDataFrame(GOLDEN_PURCHASES, RAW_PURCHASES_LOADED)
     everything = list(DROPS)
