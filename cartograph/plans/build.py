@@ -18,12 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import pkgutil
 import re
 import threading
 from dataclasses import dataclass, field
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartograph.operators import marts as M
 from cartograph.operators import staging as S
@@ -31,7 +32,7 @@ from cartograph.operators import star as R
 from cartograph.session import apply_runtime_conf, shared_dir
 from cartograph.sources.census import census_load_problems, load_census
 from cartograph.sources.store import TableStore
-from cartograph.sources.tables import RAW_TABLE_NAMES, RawTables, read_raw_tables
+from cartograph.sources.tables import STAR_INPUTS, RawTables, read_raw_tables
 
 
 @dataclass
@@ -175,40 +176,38 @@ def open_star_schema(raw: RawTables, store: TableStore, min_date: dt.date,
 
 def _code_digest() -> str:
     """Digest of the modules that define the stored star, so new code means a new build."""
-    package = Path(__file__).resolve().parent.parent
     sources = ["plans/build.py", "operators/staging.py", "operators/star.py",
                "operators/marts.py", "sources/census.py", "functions/cleaning.py",
                "functions/calendar.py"]
     digest = hashlib.sha1()
     for name in sources:
-        digest.update((package / name).read_bytes())
+        digest.update(pkgutil.get_data("cartograph", name))  # also from a zip
     return digest.hexdigest()[:10]
 
 
 CODE_DIGEST = _code_digest()
 
 
-def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """A digest of the raw inputs: their data files and each table root's size and time.
+def input_fingerprint(spark: SparkSession, tables_dir: str,
+                      names: tuple[str, ...] = STAR_INPUTS) -> str:
+    """A digest of the data files of some raw tables: their names, sizes and times.
 
-    Rewriting a table produces new file names, and replacing a one-file table
-    changes its size or modification time, so a changed input gets a new
-    fingerprint and a new build.
+    The files are listed as a table without reading them, and only a count and
+    a checksum reach the driver.
     """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm = spark.sparkContext._jvm
-    parts = []
-    for name in RAW_TABLE_NAMES:
-        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            parts.append(f"{name}:missing")
-            continue
-        status = fs.getFileStatus(hpath)
-        files = sorted(spark.read.parquet(path).inputFiles())
-        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}:{files}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    paths = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{tables_dir.rstrip('/')}/{name}.parquet")
+        if path.getFileSystem(conf).exists(path):
+            paths.append(path.toString())
+    if not paths:
+        return "empty"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.select("path", "length", "modificationTime").agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    return hashlib.sha1(repr(tuple(found.first())).encode()).hexdigest()[:16]
 
 
 def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
@@ -238,16 +237,17 @@ def star_for(spark: SparkSession, tables_dir: str,
              as_of: dt.date = S.DEFAULT_AS_OF, rebuild: bool = False) -> StarSchema:
     """The star built from the raw tables of ``tables_dir``.
 
-    Readers get the build of this application, else the completed build
-    stored for the same inputs, else a new build.  ``rebuild=True`` always
-    builds anew, replacing every table with new snapshots.
+    Readers get the build of this application for the inputs as they are now,
+    else the completed build stored for them, else a new build.
+    ``rebuild=True`` always builds anew, replacing every table with new
+    snapshots.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), min_date, as_of)
+    fingerprint = input_fingerprint(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), fingerprint, min_date, as_of)
     with _LOCK:
         if rebuild or key not in _BUILDS:
             apply_runtime_conf(spark)
             raw = read_raw_tables(spark, tables_dir)
-            fingerprint = input_fingerprint(spark, tables_dir)
             store = TableStore(spark, f"{warehouse_root(spark, tables_dir)}/star-{fingerprint}-"
                                       f"{CODE_DIGEST}-{min_date:%Y%m%d}-{as_of:%Y%m%d}")
             existing = None if rebuild else open_star_schema(raw, store, min_date, as_of)

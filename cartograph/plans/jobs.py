@@ -9,6 +9,8 @@ session's shared folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,10 @@ from cartograph.operators import marts as M
 from cartograph.operators import star as R
 from cartograph.operators import staging as S
 from cartograph.operators.analytics import categories, cohorts, income, sales, segments
+from cartograph.operators.analytics.selection import selected
 from cartograph.plans import ingest
-from cartograph.plans.build import MART_NAMES, star_for, store_for
+from cartograph.plans.build import MART_NAMES, input_fingerprint, star_for, store_for
+from cartograph.sources.census import census_load_problems
 from cartograph.sources.census import load_census as _load_census
 from cartograph.sources.landing import parse_survey_fields
 from cartograph.sources.tables import read_table
@@ -42,9 +46,8 @@ def dedup_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_invalid_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected purchase lines with their first failing rule, written as a table."""
-    star = star_for(spark, tables_dir)
-    rejects = S.quarantine_invalid_purchases(star.raw.purchases, star.min_date, star.as_of)
-    return star.store.write(rejects, "purchases_quarantine")
+    rejects = S.quarantine_invalid_purchases(read_table(spark, tables_dir, "purchases"))
+    return store_for(spark, tables_dir).write(rejects, "purchases_quarantine")
 
 
 def stg_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,9 +55,23 @@ def stg_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.stg_survey(read_table(spark, tables_dir, "survey"))
 
 
-def load_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw census payload rows of each year's latest fetch (stored table)."""
-    return star_for(spark, tables_dir).raw_census
+def load_census(spark: SparkSession, tables_dir: str,
+                years: Iterable[int] | None = None) -> DataFrame:
+    """Load each year's latest census response into the raw census table.
+
+    The table is kept by year: a load replaces the years it covers (all, or
+    the chosen ``years``) and leaves the others.  Years whose response cannot
+    be used are written to ``census_load_problems`` and have no rows.
+    """
+    responses = read_table(spark, tables_dir, "census_responses")
+    store = store_for(spark, tables_dir)
+    store.write(census_load_problems(responses), "census_load_problems")
+    rows = materialize(_load_census(responses, years))
+    present = responses.select("survey_year").distinct()
+    for (year,) in present.filter(selected("survey_year", years)).collect():  # a few survey years
+        store.write(rows.filter(F.col("survey_year") == year), f"raw_census/{year}")
+    loaded = [store.read(f"raw_census/{year}") for year in store.members("raw_census")]
+    return reduce(DataFrame.unionByName, loaded, rows.limit(0))
 
 
 def stg_state_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +106,11 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.fct_orders
 
 
+def build_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report that the last batch build wrote."""
+    return star_for(spark, tables_dir).store.read("build_quality_report")
+
+
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored calendar dimension."""
     return star_for(spark, tables_dir).dim_date
@@ -105,8 +127,8 @@ def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored state dimension."""
-    return star_for(spark, tables_dir).dim_state
+    """The state dimension, straight from the state lookup."""
+    return R.dim_state(S.stg_state_codes(read_table(spark, tables_dir, "state_codes")))
 
 
 def dim_state_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,10 +178,16 @@ def mart_revenue_vs_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_for(spark, tables_dir).mart("mart_revenue_vs_income")
 
 
-# -- dashboard analytics (default selections) ------------------------------
+# -- dashboard analytics ---------------------------------------------------
+# Selections are None for everything; an empty list selects nothing.
+
+Years = Iterable[int] | None
+Names = Iterable[str] | None
 
-def _sales_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.sales_slice(star_for(spark, tables_dir).mart("mart_sales_by_state"))
+def _sales_slice(spark: SparkSession, tables_dir: str,
+                 years: Years = None, states: Names = None) -> DataFrame:
+    return sales.sales_slice(star_for(spark, tables_dir).mart("mart_sales_by_state"),
+                             years, states)
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,116 +197,142 @@ def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 star.mart("mart_customer_segments"))
 
 
-def sales_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_slice(spark: SparkSession, tables_dir: str,
+                years: Years = None, states: Names = None) -> DataFrame:
     """State-month revenue rows of all years and states."""
-    return _sales_slice(spark, tables_dir)
+    return _sales_slice(spark, tables_dir, years, states)
 
 
-def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_kpis(spark: SparkSession, tables_dir: str,
+               years: Years = None, states: Names = None) -> DataFrame:
     """Total revenue, mean monthly revenue and states with sales."""
-    return sales.sales_kpis(_sales_slice(spark, tables_dir))
+    return sales.sales_kpis(_sales_slice(spark, tables_dir, years, states))
 
 
-def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_sales_trend(spark: SparkSession, tables_dir: str,
+                        years: Years = None, states: Names = None) -> DataFrame:
     """Revenue per year and month."""
-    return sales.monthly_sales_trend(_sales_slice(spark, tables_dir))
+    return sales.monthly_sales_trend(_sales_slice(spark, tables_dir, years, states))
 
 
-def sales_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_seasonality(spark: SparkSession, tables_dir: str,
+                      years: Years = None, states: Names = None) -> DataFrame:
     """Revenue per calendar month, twelve rows."""
-    return sales.sales_seasonality(_sales_slice(spark, tables_dir))
+    return sales.sales_seasonality(_sales_slice(spark, tables_dir, years, states))
 
 
-def top_states_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_states_by_year(spark: SparkSession, tables_dir: str,
+                       years: Years = None, states: Names = None) -> DataFrame:
     """Yearly revenue of the fifteen states with the highest revenue."""
-    return sales.top_states_by_year(_sales_slice(spark, tables_dir))
+    return sales.top_states_by_year(_sales_slice(spark, tables_dir, years, states))
 
 
-def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_growth(spark: SparkSession, tables_dir: str,
+               years: Years = None, states: Names = None) -> DataFrame:
     """Year-over-year revenue growth in percent."""
-    return sales.yoy_growth(_sales_slice(spark, tables_dir))
+    return sales.yoy_growth(_sales_slice(spark, tables_dir, years, states))
 
 
-def top_products_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_products_selected(spark: SparkSession, tables_dir: str,
+                          years: Years = None) -> DataFrame:
     """The ten highest-revenue rows of the top-products mart."""
     return categories.top_products_selected(
-        star_for(spark, tables_dir).mart("mart_top_products"))
+        star_for(spark, tables_dir).mart("mart_top_products"), years)
 
 
-def _category_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return categories.category_slice(star_for(spark, tables_dir).mart("mart_sales_by_category"))
+def _category_slice(spark: SparkSession, tables_dir: str,
+                    years: Years = None) -> DataFrame:
+    return categories.category_slice(star_for(spark, tables_dir).mart("mart_sales_by_category"),
+                                     years)
 
 
-def category_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_slice(spark: SparkSession, tables_dir: str,
+                   years: Years = None) -> DataFrame:
     """Category mart rows of all years."""
-    return _category_slice(spark, tables_dir)
+    return _category_slice(spark, tables_dir, years)
 
 
-def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_categories(spark: SparkSession, tables_dir: str,
+                   years: Years = None) -> DataFrame:
     """The six highest-revenue known categories."""
-    return categories.top_categories(_category_slice(spark, tables_dir))
+    return categories.top_categories(_category_slice(spark, tables_dir, years))
 
 
-def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_ranking(spark: SparkSession, tables_dir: str,
+                     years: Years = None) -> DataFrame:
     """Every category ranked by revenue, unknown last."""
-    return categories.category_ranking(_category_slice(spark, tables_dir))
+    return categories.category_ranking(_category_slice(spark, tables_dir, years))
 
 
-def category_yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_yearly_sales(spark: SparkSession, tables_dir: str,
+                          years: Years = None) -> DataFrame:
     """Revenue per year of the top six categories."""
-    return categories.category_yearly_sales(_category_slice(spark, tables_dir))
+    return categories.category_yearly_sales(_category_slice(spark, tables_dir, years))
 
 
-def category_aov(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_aov(spark: SparkSession, tables_dir: str,
+                 years: Years = None) -> DataFrame:
     """Line-weighted average value of the top six categories."""
-    return categories.category_aov(_category_slice(spark, tables_dir))
+    return categories.category_aov(_category_slice(spark, tables_dir, years))
 
 
-def bottom_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bottom_categories(spark: SparkSession, tables_dir: str,
+                      years: Years = None) -> DataFrame:
     """The five lowest-revenue categories."""
-    return categories.bottom_categories(_category_slice(spark, tables_dir))
+    return categories.bottom_categories(_category_slice(spark, tables_dir, years))
 
 
-def _segment_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_slice(star_for(spark, tables_dir).mart("mart_customer_segments"))
+def _segment_slice(spark: SparkSession, tables_dir: str,
+                   years: Years = None, brackets: Names = None) -> DataFrame:
+    return segments.segment_slice(star_for(spark, tables_dir).mart("mart_customer_segments"),
+                                  years, brackets)
 
 
-def segment_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segment_slice(spark: SparkSession, tables_dir: str,
+                  years: Years = None, brackets: Names = None) -> DataFrame:
     """Segment mart rows of all years and brackets."""
-    return _segment_slice(spark, tables_dir)
+    return _segment_slice(spark, tables_dir, years, brackets)
 
 
-def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segment_kpis(spark: SparkSession, tables_dir: str,
+                 years: Years = None, brackets: Names = None) -> DataFrame:
     """Total lines, total revenue and the unweighted mean segment average."""
-    return segments.segment_kpis(_segment_slice(spark, tables_dir))
+    return segments.segment_kpis(_segment_slice(spark, tables_dir, years, brackets))
 
 
-def aov_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+def aov_by_age(spark: SparkSession, tables_dir: str,
+               years: Years = None, brackets: Names = None) -> DataFrame:
     """Segment averages with the age-group display order."""
-    return segments.aov_by_age(_segment_slice(spark, tables_dir))
+    return segments.aov_by_age(_segment_slice(spark, tables_dir, years, brackets))
 
 
-def revenue_by_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_income(spark: SparkSession, tables_dir: str,
+                      years: Years = None, brackets: Names = None) -> DataFrame:
     """Revenue per year and income bracket."""
-    return segments.revenue_by_income(_segment_slice(spark, tables_dir))
+    return segments.revenue_by_income(_segment_slice(spark, tables_dir, years, brackets))
 
 
-def orders_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+def orders_by_age(spark: SparkSession, tables_dir: str,
+                  years: Years = None, brackets: Names = None) -> DataFrame:
     """Line count per year and age group."""
-    return segments.orders_by_age(_segment_slice(spark, tables_dir))
+    return segments.orders_by_age(_segment_slice(spark, tables_dir, years, brackets))
 
 
-def _cohort_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.cohort_slice(star_for(spark, tables_dir).mart("mart_cohort_retention"))
+def _cohort_slice(spark: SparkSession, tables_dir: str,
+                  years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
+    return cohorts.cohort_slice(star_for(spark, tables_dir).mart("mart_cohort_retention"),
+                                years, months)
 
 
-def _top_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.top_cohorts(_cohort_slice(spark, tables_dir))
+def _top_cohorts(spark: SparkSession, tables_dir: str,
+                 years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
+    return cohorts.top_cohorts(_cohort_slice(spark, tables_dir, years, months))
 
 
-def _retention_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohorts.retention_curves(_cohort_slice(spark, tables_dir),
-                                    _top_cohorts(spark, tables_dir))
+def _retention_curves(spark: SparkSession, tables_dir: str,
+                      years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
+    return cohorts.retention_curves(_cohort_slice(spark, tables_dir, years, months),
+                                    _top_cohorts(spark, tables_dir, years, months))
 
 
 def cohort_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,66 +340,77 @@ def cohort_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_bounds(star_for(spark, tables_dir).mart("mart_cohort_retention"))
 
 
-def cohort_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_slice(spark: SparkSession, tables_dir: str,
+                 years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
     """Cohort rows of all years, months 0 to 12."""
-    return _cohort_slice(spark, tables_dir)
+    return _cohort_slice(spark, tables_dir, years, months)
 
 
-def top_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_cohorts(spark: SparkSession, tables_dir: str,
+                years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
     """The three best-retaining cohorts of at least twenty buyers."""
-    return _top_cohorts(spark, tables_dir)
+    return _top_cohorts(spark, tables_dir, years, months)
 
 
-def retention_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_curves(spark: SparkSession, tables_dir: str,
+                     years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
     """Curve points of the top cohorts."""
-    return _retention_curves(spark, tables_dir)
+    return _retention_curves(spark, tables_dir, years, months)
 
 
-def retention_latest_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_latest_point(spark: SparkSession, tables_dir: str,
+                           years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
     """The curve point at the largest offset."""
-    return cohorts.retention_latest_point(_retention_curves(spark, tables_dir))
+    return cohorts.retention_latest_point(_retention_curves(spark, tables_dir, years, months))
 
 
-def retention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_summary(spark: SparkSession, tables_dir: str,
+                      years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
     """Retention of the top cohorts after one, two and three months."""
-    return cohorts.retention_summary(_retention_curves(spark, tables_dir),
-                                     _top_cohorts(spark, tables_dir))
+    return cohorts.retention_summary(_retention_curves(spark, tables_dir, years, months),
+                                     _top_cohorts(spark, tables_dir, years, months))
 
 
-def retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_matrix(spark: SparkSession, tables_dir: str,
+                     years: Years = None, months: tuple[int, int] = (0, 12)) -> DataFrame:
     """Text matrix of the top cohorts, months 0 to 12."""
-    return cohorts.retention_matrix(_retention_curves(spark, tables_dir),
-                                    _top_cohorts(spark, tables_dir))
+    return cohorts.retention_matrix(_retention_curves(spark, tables_dir, years, months),
+                                    _top_cohorts(spark, tables_dir, years, months))
 
 
-def _state_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return income.state_per_capita(star_for(spark, tables_dir).mart("mart_revenue_vs_income"))
+def _state_per_capita(spark: SparkSession, tables_dir: str,
+                      year: int | None = None) -> DataFrame:
+    return income.state_per_capita(star_for(spark, tables_dir).mart("mart_revenue_vs_income"), year)
 
 
-def state_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_per_capita(spark: SparkSession, tables_dir: str,
+                     year: int | None = None) -> DataFrame:
     """Revenue per resident and population band per state, default year."""
-    return _state_per_capita(spark, tables_dir)
+    return _state_per_capita(spark, tables_dir, year)
 
 
-def income_revenue_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def income_revenue_fit(spark: SparkSession, tables_dir: str,
+                       year: int | None = None) -> DataFrame:
     """Correlation and least-squares line of per-capita revenue on income."""
-    return income.income_revenue_fit(_state_per_capita(spark, tables_dir))
+    return income.income_revenue_fit(_state_per_capita(spark, tables_dir, year))
 
 
-def income_trendline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def income_trendline(spark: SparkSession, tables_dir: str,
+                     year: int | None = None) -> DataFrame:
     """The fitted line at 100 evenly spaced incomes."""
-    return income.income_trendline(income.income_revenue_fit(_state_per_capita(spark,
-                                                                               tables_dir)))
+    return income.income_trendline(income.income_revenue_fit(_state_per_capita(spark, tables_dir, year)))
 
 
-def national_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def national_trend(spark: SparkSession, tables_dir: str,
+                   years: Years = None) -> DataFrame:
     """Per year, revenue and the mean state median income."""
-    return income.national_trend(star_for(spark, tables_dir).mart("mart_revenue_vs_income"))
+    return income.national_trend(star_for(spark, tables_dir).mart("mart_revenue_vs_income"), years)
 
 
-def national_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def national_index(spark: SparkSession, tables_dir: str,
+                   years: Years = None) -> DataFrame:
     """Revenue and income series over their maxima, long form."""
-    return income.national_index(national_trend(spark, tables_dir))
+    return income.national_index(national_trend(spark, tables_dir, years))
 
 
 # -- data quality ----------------------------------------------------------
@@ -381,7 +446,7 @@ def check_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State FIPS codes of the state dimension outside the accepted list."""
-    return quality.check_accepted_values(star_for(spark, tables_dir).dim_state, "state_fips",
+    return quality.check_accepted_values(dim_state(spark, tables_dir), "state_fips",
                                          quality.ACCEPTED_STATE_FIPS)
 
 
@@ -438,14 +503,14 @@ def incremental_purchase_merge(spark: SparkSession, tables_dir: str) -> DataFram
     """The staged purchase table after merging every landed purchase drop."""
     return ingest.merge_purchase_drops(read_table(spark, tables_dir, "purchases"),
                                        read_table(spark, tables_dir, "landing_lines"),
-                                       store_for(spark, tables_dir))
+                                       store_for(spark, tables_dir),
+                                       version=input_fingerprint(spark, tables_dir, ("purchases",)))
 
 
 # -- models on the star ----------------------------------------------------
 
 RESTATEMENT_CUTOFF = dt.datetime(2024, 1, 1)
 CHURN_CUTOFF = dt.date(2023, 12, 31)
-FORECAST_TRAIN_END = dt.date(2023, 12, 31)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,14 +573,15 @@ def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Six-month revenue forecast per state and per category."""
+    """Revenue per state and per category in the six months after the data ends."""
     star = star_for(spark, tables_dir)
     by_state = forecasting.monthly_series(star.mart("mart_sales_by_state"), "state_name")
     by_category = forecasting.monthly_series(star.mart("mart_sales_by_category"), "category",
                                              period_col="month")
-    return (forecasting.sales_forecast(by_state, FORECAST_TRAIN_END)
+    last_month = forecasting.last_complete_month(star.dim_date)
+    return (forecasting.sales_forecast(by_state, last_month)
             .withColumn("series_type", F.lit("state"))
-            .unionByName(forecasting.sales_forecast(by_category, FORECAST_TRAIN_END)
+            .unionByName(forecasting.sales_forecast(by_category, last_month)
                          .withColumn("series_type", F.lit("category")))
             .select("series_type", "series", "month", "months_ahead", "forecast", "lower",
                     "upper"))

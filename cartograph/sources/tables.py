@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLE_NAMES = ("purchases", "survey", "state_codes", "census_responses", "landing_lines")
+# The raw tables that the star schema is built from.
+STAR_INPUTS = ("purchases", "survey", "state_codes", "census_responses")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,9 +29,8 @@ class RawTables:
     survey: DataFrame
     state_codes: DataFrame
     census_responses: DataFrame
-    landing_lines: DataFrame
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:
-    """Open every raw table of ``folder``."""
-    return RawTables(**{name: read_table(spark, folder, name) for name in RAW_TABLE_NAMES})
+    """Open the raw tables of ``folder`` that the star schema needs."""
+    return RawTables(**{name: read_table(spark, folder, name) for name in STAR_INPUTS})

@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 
 from cartograph.schemas import (
     CENSUS_RESPONSES,
-    LANDING_LINES,
     RAW_PURCHASES_LOADED,
     RAW_STATE_CODES,
     RAW_SURVEY,
@@ -45,13 +44,12 @@ def census_body(rows) -> str:
     return json.dumps([CENSUS_HEADER] + [list(r) for r in rows])
 
 
-def raw_tables(spark: SparkSession, purchases, survey, codes, census, lines=()) -> RawTables:
+def raw_tables(spark: SparkSession, purchases, survey, codes, census) -> RawTables:
     return RawTables(
         purchases=spark.createDataFrame(purchases, RAW_PURCHASES_LOADED),
         survey=spark.createDataFrame(survey, RAW_SURVEY),
         state_codes=spark.createDataFrame(codes, RAW_STATE_CODES),
         census_responses=spark.createDataFrame(census, CENSUS_RESPONSES),
-        landing_lines=spark.createDataFrame(list(lines), LANDING_LINES),
     )
 
 
