@@ -29,7 +29,7 @@ BLOCK_SIZE = 256
 def baskets(fact: DataFrame) -> DataFrame:
     """Distinct ``(basket, product_key)`` with basket = (user_key, date_key)."""
     return (fact.select("user_key", "date_key", "product_key").distinct()
-            .withColumn("basket", F.xxhash64("user_key", "date_key"))
+            .withColumn("basket", F.struct("user_key", "date_key"))
             .select("basket", "user_key", "date_key", "product_key"))
 
 
@@ -116,7 +116,9 @@ def frequent_product_sets(fact: DataFrame, min_support: int = 100, max_size: int
     if max_size == 1:
         return result
     frequent = materialize(items.join(singles.select("product_key"), "product_key", "left_semi"))
-    pair_rows = materialize(basket_pair_rows(frequent, block_size))
+    # The pairs of a basket grow with the square of its size, so they are
+    # formed again where they are needed and never stored.
+    pair_rows = basket_pair_rows(frequent, block_size)
     pairs = materialize(pair_rows.groupBy("product_a", "product_b")
                         .agg(F.count("*").alias("basket_count"))
                         .filter(F.col("basket_count") >= min_support))
@@ -159,7 +161,9 @@ def category_cross_sell(fact: DataFrame, products: DataFrame,
     taxonomy, not by the basket.
     """
     categories = materialize(
-        fact.join(products.select("product_key", "category"), "product_key", "inner")
+        # One row per buyer, day and product before the join spreads them by product.
+        fact.select("user_key", "date_key", "product_key").distinct()
+        .join(products.select("product_key", "category"), "product_key", "inner")
         .select("user_key", "date_key", "category").distinct())
     support = categories.groupBy("category").agg(F.count("*").alias("_n"))
     total = categories.select("user_key", "date_key").distinct().agg(F.count("*")).scalar()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
 from cartograph.functions.materialize import materialize
+from cartograph.operators.star import has_product_code
 
 
 def customer_lifetime_value(fact: DataFrame) -> DataFrame:
@@ -126,9 +127,11 @@ def repeat_purchase_rate(fact: DataFrame, products: DataFrame, window_days: int
     year, ``repeat_pairs`` = those with at least one repeat that year, and
     ``repeat_rate`` = repeat_pairs / pairs.  The window is partitioned by
     (buyer, product), whose rows are that pair's distinct days, so even a
-    shared account's busiest product stays a small group.
+    shared account's busiest product stays a small group.  Lines without a
+    product code take no part.
     """
-    days = fact.select("user_key", "product_key", "date_key").distinct()
+    days = (fact.filter(has_product_code())
+            .select("user_key", "product_key", "date_key").distinct())
     by_pair = Window.partitionBy("user_key", "product_key").orderBy("date_key")
     gaps = days.withColumn("_gap", F.datediff("date_key", F.lag("date_key").over(by_pair)))
     per_pair_year = (gaps.groupBy("user_key", "product_key", F.year("date_key").alias("year"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
+from cartograph.operators.star import has_product_code
 
 
 def monthly_series(sales: DataFrame, series_col: str, value_col: str = "total_revenue",
@@ -23,12 +24,21 @@ def monthly_series(sales: DataFrame, series_col: str, value_col: str = "total_re
             .agg(F.sum(F.col(value_col).cast("double")).alias("value")))
 
 
+def last_complete_month(dates: DataFrame, date_col: str = "date_key") -> dt.date:
+    """The last day of the last month that ``dates`` cover to its end."""
+    last = dates.agg(F.max(date_col)).first()[0] or dt.date(1970, 1, 31)
+    if (last + dt.timedelta(days=1)).day == 1:
+        return last
+    return last.replace(day=1) - dt.timedelta(days=1)
+
+
 def sales_forecast(series: DataFrame, train_end: dt.date, horizon: int = 6,
-                   history_months: int = 36) -> DataFrame:
+                   half_life: float = 12.0) -> DataFrame:
     """Forecast each monthly series ``horizon`` months past ``train_end``.
 
-    The model per series is a least-squares trend over the last
-    ``history_months`` months up to ``train_end`` times a month-of-year
+    The model per series is a least-squares trend over all months up to
+    ``train_end``, in which a month weighs half as much as one that is
+    ``half_life`` months later, times a month-of-year
     seasonal factor (the mean ratio of actual to trend for that calendar
     month, 1 when unseen).  ``lower`` and ``upper`` are the forecast plus or
     minus 1.96 residual standard deviations.  Months are numbered from
@@ -37,13 +47,17 @@ def sales_forecast(series: DataFrame, train_end: dt.date, horizon: int = 6,
     end = F.lit(train_end)
     t = F.months_between(F.col("month"), month_start(end)).cast("int")
     train = (series.filter(F.col("month") <= end)
-             .withColumn("t", t)
-             .filter(F.col("t") > -history_months))
-    trend = train.groupBy("series").agg(
-        F.regr_slope("value", "t").alias("slope"),
-        F.regr_intercept("value", "t").alias("intercept"),
-        F.avg("value").alias("mean_value"),
-        F.count("*").alias("points"))
+             .withColumn("t", t).withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life)))
+    value, t, w = F.col("value"), F.col("t"), F.col("w")
+    sums = train.groupBy("series").agg(
+        F.sum(w).alias("w"), F.sum(w * t).alias("wt"), F.sum(w * value).alias("wv"),
+        F.sum(w * t * t).alias("wtt"), F.sum(w * t * value).alias("wtv"), F.count("*").alias("points"))
+    slope = F.when(F.col("points") > 1, F.try_divide(
+        F.col("w") * F.col("wtv") - F.col("wt") * F.col("wv"),
+        F.col("w") * F.col("wtt") - F.col("wt") * F.col("wt")))
+    trend = (sums.withColumn("slope", slope).withColumn("mean_value", F.col("wv") / F.col("w"))
+             .withColumn("intercept", F.col("mean_value") - F.col("slope") * F.col("wt") / F.col("w"))
+             .select("series", "slope", "intercept", "mean_value"))
     fitted = (train.join(trend, "series", "inner")
               .withColumn("_trend", F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"),
                                                F.col("mean_value"))))
@@ -71,7 +85,7 @@ def sales_forecast(series: DataFrame, train_end: dt.date, horizon: int = 6,
                     .alias("upper")))
 
 
-def price_sensitivity(fact: DataFrame, products: DataFrame, min_points: int = 5) -> DataFrame:
+def price_sensitivity(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Price elasticity of quantity per line, per category.
 
     For each product and unit price the mean quantity per line is taken;
@@ -79,8 +93,11 @@ def price_sensitivity(fact: DataFrame, products: DataFrame, min_points: int = 5)
     product's own means removed, so differences between products do not
     pose as price response), and the slopes are pooled per category.  A
     slope of -1 means a 1% higher price goes with 1% fewer units per line.
+    ``price_points`` tells how much a slope rests on.  Lines without a
+    product code are no product and take no part.
     """
     points = (fact.filter((F.col("unit_price") > 0) & (F.col("quantity") > 0))
+              .filter(has_product_code())
               .groupBy("product_key", "unit_price")
               .agg(F.avg("quantity").alias("_qty"), F.count("*").alias("lines"))
               .withColumn("x", F.log(F.col("unit_price").cast("double")))
@@ -97,5 +114,4 @@ def price_sensitivity(fact: DataFrame, products: DataFrame, min_points: int = 5)
                  F.count("*").alias("price_points"),
                  F.sum("lines").alias("lines"),
                  F.try_divide(F.sum(F.col("dx") * F.col("dy")), F.sum(F.col("dx") * F.col("dx")))
-                 .alias("elasticity"))
-            .filter(F.col("price_points") >= min_points))
+                 .alias("elasticity")))

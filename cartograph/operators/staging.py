@@ -41,14 +41,15 @@ def normalize_purchases(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     State and title are trimmed with blank becoming NULL, the product code
     is only trimmed, the category is upper-cased (not trimmed) with NULL or
     empty becoming ``UNKNOWN``, the price becomes decimal(10,2) and the
-    quantity is rounded half up to an integer.  Columns named in ``keep``
+    quantity is rounded half up to an integer; a value too large for these
+    types becomes NULL.  Columns named in ``keep``
     are carried along unchanged after the eight normalised ones.
     """
     return raw.select(
         F.col("survey_responseid").cast("string").alias("survey_responseid"),
         F.col("order_date").cast("date").alias("order_date"),
         blank_to_null(trim_spaces("shipping_address_state")).alias("state"),
-        F.col("purchase_price_per_unit").cast("decimal(10,2)").alias("unit_price"),
+        F.col("purchase_price_per_unit").try_cast("decimal(10,2)").alias("unit_price"),
         round_half_up_int(F.col("quantity").cast("decimal(38,1)")).alias("quantity"),
         trim_spaces("asin_isbn_prod_code").alias("product_code"),
         blank_to_null(trim_spaces("title")).alias("title"),

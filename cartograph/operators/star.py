@@ -8,7 +8,7 @@ shuffle, with adaptive execution free to broadcast them when small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import day_of_week_sunday0
@@ -44,6 +44,11 @@ UNKNOWN_STATE_KEY = "00"
 UNKNOWN_PRODUCT_KEY = "UNKNOWN"
 
 
+def has_product_code() -> Column:
+    """True for fact lines of a known product."""
+    return ~F.col("product_key").isin("", UNKNOWN_PRODUCT_KEY)
+
+
 def orders_enriched(purchases: DataFrame, survey: DataFrame, state_codes: DataFrame,
                     demographics: DataFrame, fold_state_case: bool = False) -> DataFrame:
     """Each staged purchase beside its buyer, shipping and home state and census figures.

@@ -128,7 +128,7 @@ def test_price_sensitivity_recovers_known_elasticity(spark):
     fact = spark.createDataFrame(rows, "product_key string, unit_price decimal(10,2), quantity int")
     dims = spark.createDataFrame([(f"P{p}", "C") for p in range(4)],
                                  "product_key string, category string")
-    got = forecasting.price_sensitivity(fact, dims, min_points=4).first()
+    got = forecasting.price_sensitivity(fact, dims).first()
     assert got.products == 4 and got.price_points == 16
     assert -1.2 < got.elasticity < -0.8
 
