@@ -9,8 +9,9 @@
 ``build`` runs the batch build (staging, wide table, fact, dimensions and
 the build's quality report); ``publish`` writes every mart; ``run`` runs any
 job by name and either shows rows or writes them as Parquet to a new folder.
-Options such as ``--years`` narrow the jobs that take them.  ``build`` and
-``quality_report`` print failed assertions and then exit with code 1.
+Options such as ``--years`` narrow the jobs that take them.  ``build``,
+``quality_report`` and ``audit_and_publish_marts`` print failed assertions and
+then exit with code 1.
 Use ``spark-submit`` with this module's file to run on a cluster.
 """
 
@@ -87,6 +88,8 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show or 20, truncate=False)
         if args.job == "quality_report":
             return report_failures(result)
+        if args.job == "audit_and_publish_marts":
+            return report_failures(jobs.mart_audit(spark, args.tables))
     return 0
 
 

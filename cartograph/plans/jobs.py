@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from cartograph.functions.calendar import local_timestamp
 from cartograph.functions.joins import broadcast_if_small
 from cartograph.functions.materialize import materialize
-from cartograph.operators import approx, baskets, customers, forecasting, monitoring, quality
+from cartograph.operators import (
+    approx,
+    baskets,
+    customers,
+    forecasting,
+    monitoring,
+    quality,
+    reports,
+)
 from cartograph.operators import marts as M
 from cartograph.operators import star as R
 from cartograph.operators import staging as S
@@ -663,3 +671,58 @@ def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue retention of each first-purchase-month cohort by month offset."""
     star = star_for(spark, tables_dir)
     return M.cohort_revenue_retention(star.fct_orders, star.dim_date)
+
+
+# -- reports ---------------------------------------------------------------
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly price index per category from products sold in consecutive years."""
+    star = star_for(spark, tables_dir)
+    return reports.category_price_index(star.staged_purchases, star.dim_product)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, revenue and exact buyers for every combination of filters, written as a table."""
+    star = star_for(spark, tables_dir)
+    return star.store.write(reports.sales_cube(star.orders_enriched, star.dim_product), "sales_cube")
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and revenue from the raw purchases to the marts, with the change at each step."""
+    star = star_for(spark, tables_dir)
+    value = F.coalesce(F.col("unit_price") * F.col("quantity"), F.lit(0)).alias("value")
+    raw = star.raw.purchases
+    lines = {"purchases": S.normalize_purchases(raw).select(value),
+             "dedup_purchases": S.dedup_purchases(raw).select(value),
+             "stg_purchases": star.staged_purchases.select(value),
+             "fct_orders": star.fct_orders.select(F.col("order_value").alias("value"))}
+    marts = ("mart_sales_by_state", "mart_sales_by_category", "mart_customer_segments",
+             "mart_revenue_by_income_state", "mart_revenue_vs_income")
+    return reports.revenue_reconciliation(lines, {name: star.mart(name) for name in marts})
+
+
+def audit_and_publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the marts that pass their assertions; the others keep their published version.
+
+    Returns one row per mart.  The violations of each assertion are written to
+    the table ``mart_audit``.
+    """
+    star, store = star_for(spark, tables_dir), store_for(spark, tables_dir)
+    audited, found = [], []
+    for name, (filled, unique) in reports.MART_ASSERTIONS.items():
+        mart = star.mart(name)
+        violations = reports.mart_violations(mart, filled, unique)
+        rows = violations.pop("rows")
+        failed = sum(n > 0 for n in violations.values())
+        if not failed:
+            store.write(mart, f"published_{name}").createOrReplaceTempView(name)
+        audited.append((name, rows, failed, sum(violations.values()), not failed))
+        found += [(name, check, n) for check, n in violations.items()]
+    store.write(spark.createDataFrame(found, "model string, check string, failures long"), "mart_audit")
+    return spark.createDataFrame(audited, "mart string, row_count long, failed_assertions int, "
+                                          "violations long, published boolean")
+
+
+def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The violations of each mart assertion that the last audit found."""
+    return store_for(spark, tables_dir).read("mart_audit")
