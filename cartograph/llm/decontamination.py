@@ -102,6 +102,25 @@ class Passages:
         self.passage = self.first[text] + (known - self.rows[text]) // PASSAGE_WORDS
 
 
+def reach(vectors: np.ndarray) -> np.ndarray:
+    """For each word the largest share that it has in the squared length of an item."""
+    squares = vectors ** 2
+    return (squares / np.maximum(squares.sum(axis=1, keepdims=True), 1e-300)).max(axis=0, initial=0.0)
+
+
+def _within_reach(passage: np.ndarray, column: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The entries of passages that can have the least cosine to any item.
+
+    The squared cosine to an item is at most what the words that a passage and
+    its neighbour share with the item make of its squared length.
+    """
+    if not len(passage):
+        return np.zeros(0, bool)
+    sums = np.bincount(passage, share[column], minlength=int(passage[-1]) + 2)
+    pairs = sums[:-1] + sums[1:] >= MIN_COSINE ** 2
+    return (pairs | np.append(False, pairs[:-1]))[passage]
+
+
 def _project(passage: np.ndarray, column: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Passages with any known word, and the products of their vectors with a weighted basis."""
     if not len(passage):
@@ -153,8 +172,8 @@ def word_weights(matrix: DataFrame, size: int) -> np.ndarray:
     return np.log((2 + n[-1]) / (1 + n[:-1])) ** SHARPNESS
 
 
-def latent_basis(matrix: DataFrame, weights: np.ndarray, items: int) -> np.ndarray:
-    """An orthonormal basis of the space that the passages span.
+def latent_basis(matrix: DataFrame, weights: np.ndarray, share: np.ndarray, items: int) -> np.ndarray:
+    """An orthonormal basis of the space of all passages that come near an item.
 
     One product of the passage matrix and its transpose with a random sketch.
     The sketch has a direction for each item and some more, so that no item
@@ -167,6 +186,8 @@ def latent_basis(matrix: DataFrame, weights: np.ndarray, items: int) -> np.ndarr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(sketch.shape)
         for _, passage, column in _entries(batches):
+            near = _within_reach(passage, column, share)
+            passage, column = passage[near], column[near]
             used, product = _project(passage, column, sketch)
             order = np.argsort(column, kind="stable")
             if len(order):
@@ -210,23 +231,23 @@ def in_order(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 def _matches(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
-    latent = items.matrix(weights) @ basis
+    vectors = items.matrix(weights)
+    latent, share = vectors @ basis, reach(vectors)
     latent = (latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-12)[:, None]).astype(np.float32)
     weighted = (basis * weights[:, None]).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tb.slices(batches, "text"):
             found = Passages(part["text"], items.vocabulary)
-            passage, vectors = _project(found.passage, found.column, weighted)
+            near = _within_reach(found.passage, found.column, share)
+            passage, vectors = _project(found.passage[near], found.column[near], weighted)
             text = np.searchsorted(found.first, passage, "right") - 1
             # An item may lie across two passages, so each is joined with the next.
-            pairs = vectors.copy()
             beside = np.flatnonzero((np.diff(passage) == 1) & (np.diff(text) == 0))
-            pairs[beside] += vectors[beside + 1]
-            cosine = np.zeros((len(passage), len(items.ids)), np.float32)
-            for own in (vectors, pairs):
-                lengths = np.maximum(np.linalg.norm(own, axis=1), 1e-12)
-                np.maximum(cosine, own @ latent.T / lengths[:, None], out=cosine)
+            vectors[beside] += vectors[beside + 1]
+            lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)
+            cosine = vectors @ latent.T
+            cosine /= lengths[:, None]
             best: dict[tuple[int, int], tuple] = {}
             for at, item in zip(*np.nonzero(cosine >= MIN_COSINE), strict=True):
                 words, row = items.words[item], text[at]
@@ -234,13 +255,15 @@ def _matches(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarr
                 low, high = max(found.rows[row], low - len(words)), min(
                     found.rows[row + 1], low + 2 * PASSAGE_WORDS + len(words))
                 common, end = in_order(words, found.hashes[low:high])
+                if common < MIN_IN_ORDER * len(words):
+                    continue
                 back, start = in_order(words[::-1], found.hashes[low:low + end][::-1])
                 answer = words[items.answers[item]:]
                 near = found.hashes[low + end - start:min(high, low + end + len(answer))]
                 answered = in_order(answer, near)[0] / len(answer) if len(answer) else 1.0
                 ratio = common / len(words)
                 # The words in order must lie about as close together as in the item.
-                if ratio >= MIN_IN_ORDER and answered >= MIN_ANSWER and start <= 2 * len(words) + 2:
+                if answered >= MIN_ANSWER and start <= 2 * len(words) + 2:
                     first = int(low + end - start - found.rows[row])
                     value = (ratio, float(cosine[at, item]), float(answered), first, first + int(start))
                     best[row, item] = max(value, best.get((row, item), value))
@@ -266,6 +289,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     nothing; rows without an id are left out.  A benchmark of more than 500
     items is searched in parts.
     """
+    tb.small_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     source = source.where("id is not null and text is not null")
     rows = benchmark.select(F.col(item_id_col).cast("long").alias("id"),
@@ -279,7 +303,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         if len(items.vocabulary):
             matrix = materialize(passage_matrix(source, items))
             weights = word_weights(matrix, len(items.vocabulary))
-            matches = _matches(source, items, weights, latent_basis(matrix, weights, len(items.ids)))
+            share = reach(items.matrix(weights))
+            basis = latent_basis(matrix, weights, share, len(items.ids))
+            matches = _matches(source, items, weights, basis)
             found = matches if found is None else found.union(matches)
     if found is None:
         found = source.select("id", F.col("id").alias("item_id"), *[F.lit(0.0).alias(c) for c in (
