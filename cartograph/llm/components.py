@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
+    edges = materialize(edges)
     seen = None
     while True:
         edges = materialize(_small_star(_large_star(edges)))
