@@ -1,4 +1,4 @@
-"""Reports over the star schema: price index, sales cube, reconciliation and mart audit."""
+"""Reports over the star schema: price index, sales cube, reconciliation, audit and estimates."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartograph.operators.star import UNKNOWN_STATE_KEY
+from cartograph.operators.star import UNKNOWN_PRODUCT_KEY, UNKNOWN_STATE_KEY
 
 MONEY = "decimal(38,2)"
 
@@ -116,3 +116,32 @@ def mart_violations(mart: DataFrame, filled: tuple[str, ...], unique: tuple[str,
         repeated = mart.groupBy(*unique).count().filter("count > 1").count()
         counts[f"unique({', '.join(unique)})"] = repeated
     return counts
+
+
+def population_weighted_sales(staged: DataFrame, survey: DataFrame, demographics: DataFrame,
+                              products: DataFrame) -> DataFrame:
+    """What the whole population spends per category and year, estimated from the respondents.
+
+    A respondent speaks for the residents of their home state divided by the
+    number of respondents living there.  Respondents who name no state of the
+    census, or several, are left out.
+    """
+    states = demographics.select(F.upper("state_name").alias("home")).distinct()
+    homes = (survey.select("survey_responseid", F.upper("state").alias("home"))
+             .join(F.broadcast(states), "home")  # a row per state
+             .groupBy("survey_responseid")
+             .agg(F.min("home").alias("home"), F.max("home").alias("_other"))
+             .filter((F.col("home") == F.col("_other")) & F.col("survey_responseid").isNotNull())
+             .drop("_other"))
+    living = homes.groupBy("home").agg(F.count("*").alias("respondents"))
+    weights = (demographics.groupBy(F.upper("state_name").alias("home"), F.col("survey_year").alias("year"))
+               .agg(F.max("total_population").alias("population")).join(living, "home")
+               .select("home", "year", (F.col("population") / F.col("respondents")).cast("double").alias("weight")))
+    spent = (staged.groupBy("survey_responseid", F.col("order_year").alias("year"),
+                            F.coalesce("product_code", F.lit(UNKNOWN_PRODUCT_KEY)).alias("product_key"))
+             .agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")))
+    return (spent.join(homes, "survey_responseid").join(F.broadcast(weights), ["home", "year"])
+            .join(products.select("product_key", "category"), "product_key")
+            .groupBy("year", "category")
+            .agg(F.sum("revenue").cast(MONEY).alias("panel_revenue"),
+                 F.sum(F.col("revenue").cast("double") * F.col("weight")).alias("estimated_revenue")))

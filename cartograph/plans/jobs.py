@@ -701,6 +701,13 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_reconciliation(lines, {name: star.mart(name) for name in marts})
 
 
+def population_weighted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated spending of the whole population per category and year."""
+    star = star_for(spark, tables_dir)
+    return reports.population_weighted_sales(star.staged_purchases, star.stg_survey,
+                                             star.stg_state_demographics, star.dim_product)
+
+
 def audit_and_publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the marts that pass their assertions; the others keep their published version.
 

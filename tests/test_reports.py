@@ -70,3 +70,19 @@ def test_only_passing_marts_are_published(spark, data_dir, folder):
     assert [r.mart for r in found] == list(reports.MART_ASSERTIONS)
     failures = {r.model for r in jobs.mart_audit(spark, str(data_dir / folder)).filter("failures > 0").collect()}
     assert {r.mart for r in found if not r.published} == failures
+
+
+def test_respondents_speak_for_their_state(spark):
+    survey = spark.createDataFrame([("R1", "Ohio"), ("R1", "ohio"), ("R2", "OHIO"), ("R3", "Ohio"), ("R3", "Iowa"),
+                                    ("R4", "Abroad"), ("R5", "Iowa"), (None, "Iowa")],
+                                   "survey_responseid string, state string")
+    census = spark.createDataFrame([("Ohio", 2020, 1000), ("Ohio", 2020, 900), ("Iowa", 2021, 300)],
+                                   "state_name string, survey_year int, total_population int")
+    staged = spark.createDataFrame(
+        [("R1", 2020, "A", Decimal(10), 2), ("R2", 2020, None, Decimal(5), 1), ("R3", 2020, "A", Decimal(9), 1),
+         ("R5", 2020, "A", Decimal(9), 1), ("R5", 2021, "A", Decimal(7), 1)],
+        "survey_responseid string, order_year int, product_code string, unit_price decimal(10,2), quantity int")
+    products = spark.createDataFrame([("A", "toy"), ("UNKNOWN", "UNKNOWN")], PRODUCTS)
+    found = reports.population_weighted_sales(staged, survey, census, products).collect()
+    assert {(r.year, r.category): (r.panel_revenue, r.estimated_revenue) for r in found} == {
+        (2020, "toy"): (20, 10_000.0), (2020, "UNKNOWN"): (5, 2_500.0), (2021, "toy"): (7, 2_100.0)}
