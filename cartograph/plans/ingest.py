@@ -78,19 +78,20 @@ def _load(lines: DataFrame, store: TableStore, prefix: str, table: str, quaranti
     store.append_load(rejected_records(parsed).select(*QUARANTINE.fieldNames()), sources, quarantine)
     rows = valid_rows(parsed).withColumn("loaded_at", _loaded_now()).select(*schema.fieldNames())
     store.append_load(rows, sources, table)
-    return store.read_batches(table, schema)
+    fields = schema.fieldNames()
+    return store.read_batches(table, schema).select(*fields[:fields.index("line_no")], "file_name", "line_no")
 
 
 def load_purchase_drops(lines: DataFrame, store: TableStore) -> DataFrame:
     """Load new purchase drops; return the rows of all drops loaded so far."""
     return _load(lines, store, "purchases_", "raw_purchase_drops", "purchase_drops_quarantine",
-                 parsed_purchase_drops, DROPPED_PURCHASES).drop("loaded_at")
+                 parsed_purchase_drops, DROPPED_PURCHASES)
 
 
 def load_survey_waves(lines: DataFrame, store: TableStore) -> DataFrame:
     """Load new survey waves; return the rows of all waves loaded so far."""
     return _load(lines, store, "survey_wave", "raw_survey_waves", "survey_wave_quarantine",
-                 parsed_survey_wave, DROPPED_SURVEY).drop("loaded_at")
+                 parsed_survey_wave, DROPPED_SURVEY)
 
 
 def _window_tag(min_date: dt.date, as_of: dt.date) -> str:
