@@ -27,7 +27,7 @@ from cartograph.sources.tables import read_table
 UNDETERMINED = "und"
 ORDER = 5
 SAMPLE_PER_LANGUAGE = 800
-MAX_NODES = 400_000
+MAX_NODES = 150_000
 _CACHE_BITS = 20
 
 
@@ -86,7 +86,7 @@ def count_grams(labelled: DataFrame, order: int = ORDER) -> DataFrame:
     """Counts of byte runs of 1 to ``order + 1`` bytes per label: label, gram, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in tb.slices(batches, "text", 1 << 20):
+        for part in tb.slices(batches, "text", 1 << 19):
             labels = part["label"].dictionary_encode()
             for code, label in enumerate(labels.dictionary.to_pylist()):
                 data, starts, ends = _padded(part["text"].filter(pc.equal(labels.indices, code)), order)
@@ -110,6 +110,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", o
     Each tree keeps its ``max_nodes`` most frequent nodes.  Rows without a
     language or text do not count.
     """
+    tb.small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).cast("string").alias("label"),
                            F.col(text_col).cast("string").alias("text")).where("text is not null")
     counts = count_grams(bounded_sample(rows, "label", per_language), order)
@@ -197,7 +198,7 @@ class Scorer:
         return out
 
 
-def _pieces(starts: np.ndarray, ends: np.ndarray, size: int = 1 << 20) -> Iterator[tuple]:
+def _pieces(starts: np.ndarray, ends: np.ndarray, size: int = 1 << 18) -> Iterator[tuple]:
     """Groups of neighbouring spans of about ``size`` bytes; longer spans are cut."""
     rows, start, end = [], [], []
     for row, (low, high) in enumerate(zip(starts.tolist(), ends.tolist(), strict=True)):
@@ -222,11 +223,12 @@ def identify(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id",
     Other columns are left out, repeated rows stay repeated.
     """
     key = docs.schema[id_col].dataType
+    tb.small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(trees)
         names = np.array([*trees.languages, UNDETERMINED], object)
-        for part in tb.slices(batches, "text", 1 << 20):
+        for part in tb.slices(batches, "text", 1 << 19):
             known = part["has_letter"].to_numpy(zero_copy_only=False)
             if trees.languages:
                 bits = scorer.lengths(part["text"])

@@ -85,6 +85,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     other columns are left out, whatever their names.
     """
     key = docs.schema[id_col].dataType
+    tb.small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(model)
@@ -95,12 +96,37 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     return source.mapInArrow(run, f"id {key.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
 
 
+def _decoded(processor, ids: pa.ListArray) -> pa.Array:
+    return pa.array([processor.decode(x) if x else "" for x in ids.to_pylist()], pa.string())
+
+
+def round_trip(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Columns ``id_col``, ``ids`` and the ``text`` that these decode to, in one pass.
+
+    The same as :func:`decode` of :func:`encode`, with one Python worker for both.
+    """
+    key = docs.schema[id_col].dataType
+    tb.small_batches(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ChunkEncoder(model)
+        for part in tb.slices(batches, "text", 1 << 20):
+            ids = encoder.encode(part["text"])
+            yield pa.RecordBatch.from_arrays([part["id"], ids, _decoded(encoder.processor, ids)],
+                                             ["id", "ids", "text"])
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    out = source.mapInArrow(run, f"id {key.simpleString()}, ids array<int>, text string")
+    return out.withColumnRenamed("id", id_col)
+
+
 def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Columns ``id_col``, ``ids_col`` and ``text``, decoded by the library.
 
     Null and empty id lists give an empty text.
     """
     key = encoded.schema[id_col].dataType
+    tb.small_batches(encoded.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
@@ -112,8 +138,7 @@ def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: st
                 sizes = np.cumsum(batch["ids"][row:].value_lengths().fill_null(0).to_numpy())
                 step = max(1, int(np.searchsorted(sizes, 500_000)))
                 part = batch.slice(row, step)
-                texts = [processor.decode(x) if x else "" for x in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["id"], part["ids"], pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([part["id"], part["ids"], _decoded(processor, part["ids"])],
                                                  ["id", "ids", "text"])
                 row += step
 
@@ -124,8 +149,7 @@ def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: st
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text for each document."""
-    model = read_model()
-    decoded = decode(encode(read_table(spark, tables_dir, "documents"), model), model)
+    decoded = round_trip(read_table(spark, tables_dir, "documents"), read_model())
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -70,8 +70,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document (``doc_id``, ``ids``) and the text they decode to (``text``)."""
-    model = sentencepiece_codec.read_model()
-    return sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model)
+    return sentencepiece_codec.round_trip(docs, sentencepiece_codec.read_model())
 
 
 STAGES = [

@@ -20,6 +20,7 @@ PAGE_SCHEMA = "page_id long, url string, html string, digest string, payload int
 
 
 def _pages(spark):
+    # Made-up pages; one address tries to smuggle a header field into its record.
     body = "<p>é</p>" * 20
     rows = [(5, "http://a/b c\r\nX: y", body), (2, None, body), (9, "http://c", None), (1, "http://d", "tiny"),
             (3, "http://e", "tiny"), (None, "http://f", body), (7, "http://g", "WARC/1.1\r\n\r\n" * 30)]

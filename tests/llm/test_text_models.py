@@ -22,6 +22,7 @@ def test_ids_and_texts_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     docs = documents(spark, rows)
     found = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model).orderBy("doc_id").collect()
+    assert sentencepiece_codec.round_trip(docs, model).orderBy("doc_id").collect() == found
     for text, row in zip(rows, found, strict=True):
         ids = library.encode(text or "")
         assert (row.ids, row.text) == (ids, library.decode(ids) if ids else "")
@@ -80,6 +81,7 @@ def test_the_trie_finds_terms_within_one_edit():
 
 
 def test_quoted_terms_count_apart(spark):
+    # Sentences made up for this test.
     docs = spark.createDataFrame([(1, 'she said "you rotten liar" to him'), (2, "you rotten liar"),
                                   (3, "you rottn liar"), (4, None)], "id long, text string")
     rows = {r.id: dict(zip(toxicity.FEATURES, r.features, strict=True))
