@@ -188,9 +188,11 @@ def _cut(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns ``id_col``, ``text`` (what is left), ``n_words`` and ``n_removed`` per row.
 
+    The columns named in ``keep`` follow unchanged.
+
     A word goes if a window of ``size`` words (at least 7) around it also starts
     in a document with a smaller id.  Texts without such words stay as they
     are, null texts become empty.  Rows without an id are left out.  Repeated
@@ -200,16 +202,22 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
         raise ValueError(f"windows need at least {PHRASE_WORDS} words")
     tb.small_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"),
-                         F.col(text_col).cast("string").alias("text")).where("id is not null")
-    runs = recurring_windows(source, size).groupBy("id").agg(
+                         F.col(text_col).cast("string").alias("text"),
+                         *[F.col(c).alias(f"kept_{k}") for k, c in enumerate(keep)]).where("id is not null")
+    runs = recurring_windows(source.select("id", "text"), size).groupBy("id").agg(
         F.collect_list(F.struct("start", "count")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tb.slices(batches, "text"):
-            yield _cut(part, size)
-
-    cut = source.join(runs, "id", "left").mapInArrow(run, "id long, text string, n_words long, n_removed long")
-    return cut.withColumnRenamed("id", id_col)
+            cut = _cut(part, size)
+            for k in range(len(keep)):
+                cut = cut.append_column(f"kept_{k}", part[f"kept_{k}"])
+            yield cut
+
+    fields = ["id long", "text string", "n_words long", "n_removed long",
+              *(f"kept_{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(keep))]
+    cut = source.join(runs, "id", "left").mapInArrow(run, ", ".join(fields))
+    return cut.withColumnsRenamed({"id": id_col, **{f"kept_{k}": c for k, c in enumerate(keep)}})
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,9 +58,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     ``n_chars`` follows the text.  Documents of which no word is left go, and
     so do rows without an id, which have no place in the order.
     """
-    cut = repeated_passages.remove_repeated_passages(docs).where("n_words = 0 or n_removed < n_words")
-    cut = cut.dropDuplicates(["doc_id"]).select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(cut, "doc_id").select(docs.columns)
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    cut = repeated_passages.remove_repeated_passages(docs, keep=others)
+    return (cut.where("n_words = 0 or n_removed < n_words")
+            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -69,8 +69,9 @@ def test_repeated_passages_equal_all_windows(spark):
 
 def test_text_without_repeats_stays_as_it_is(spark):
     rows = ["  padded   text \n", "é x\x1cy"]
-    found = repeated_passages.remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
-    assert [r.text for r in found] == rows
+    docs = documents(spark, rows)
+    found = repeated_passages.remove_repeated_passages(docs, keep=("id", "runs")).orderBy("doc_id").collect()
+    assert [(r.text, r.id, r.runs) for r in found] == [(text, "x", None) for text in rows]
 
 
 def test_repeated_strings_equal_all_windows(spark):
