@@ -6,6 +6,10 @@ Two such hashes name a cell of a table.  A query probes the cells whose axes
 are nearest to it in each table, and all vectors found are ranked by their
 exact inner product.
 
+Hashes tell directions only, so vectors are searched in bands of similar
+length, where the largest inner products belong to near directions.  Bands of
+few vectors are searched whole.
+
 The share of cells that is probed sets recall: with 12 tables and 2.5 % of the
 cells, 96 % of the 20 nearest of 50,000 directions without any clusters were
 found.
@@ -18,7 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.materialize import materialize
@@ -29,6 +34,7 @@ TABLES = 12
 PROBED_SHARE = 0.025
 CELL_VECTORS = 25
 GROUP_VECTORS = 4_096
+WHOLE_VECTORS = 500
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -44,29 +50,38 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """Hash tables over vectors of ``dims`` components and norms up to ``longest``."""
+    """Hash tables over the directions of vectors of ``dims`` components."""
 
     dims: int
-    longest: float
     second: int
     tables: int
+    groups: int
+    probes: int
+
+    @classmethod
+    def of(cls, dims: int, total: int, tables: int, probed_share: float) -> CrossPolytope:
+        """Tables for ``total`` vectors, of which each query meets about ``probed_share``."""
+        second, width = 1, 1 << dims.bit_length()
+        while 2 * width * 2 * second * CELL_VECTORS < total and second < width:
+            second *= 2
+        cells = 2 * width * 2 * second
+        probes = max(math.ceil(cells * probed_share), math.ceil(cells * min(1.0, WHOLE_VECTORS / max(total, 1))))
+        return cls(dims, second, tables, max(1, math.ceil(total / GROUP_VECTORS)), min(cells, probes))
+
+    @classmethod
+    def whole(cls, dims: int, total: int) -> CrossPolytope:
+        """One table of which each query probes every cell, none without vectors."""
+        return cls.of(dims, total, min(1, total), 1.0)
 
     @property
     def width(self) -> int:
-        return 1 << self.dims.bit_length()  # room for one more component
-
-    @property
-    def cells(self) -> int:
-        return 2 * self.width * 2 * self.second
+        return 1 << self.dims.bit_length()
 
-    def unit(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        """Unit vectors whose inner products order the rows as the original ones do."""
+    def units(self, vectors: np.ndarray) -> np.ndarray:
+        """The directions of vectors, filled up with zeros to the width."""
         out = np.zeros((len(vectors), self.width))
-        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        out[:, :self.dims] = vectors / (norms if query else self.longest)
-        if not query:
-            out[:, self.dims] = np.sqrt(np.maximum(0, 1 - (norms[:, 0] / self.longest) ** 2))
-        return out
+        out[:, :self.dims] = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        return out / np.linalg.norm(out, axis=1, keepdims=True)
 
     def nearness(self, units: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
         """Projections on the signed axes of the two hashes of ``table``."""
@@ -83,11 +98,11 @@ class CrossPolytope:
         first, second = self.nearness(units, table)
         return first.argmax(axis=1) * 2 * self.second + second.argmax(axis=1)
 
-    def probes(self, units: np.ndarray, table: int, count: int) -> np.ndarray:
-        """The ``count`` cells nearest to each query, by what their axes fall short."""
+    def probed(self, units: np.ndarray, table: int) -> np.ndarray:
+        """The ``probes`` cells nearest to each query, by what their axes fall short."""
         short = [(n.max(axis=1, keepdims=True) - n) ** 2 for n in self.nearness(units, table)]
         total = (short[0][:, :, None] + short[1][:, None, :]).reshape(len(units), -1)
-        return np.argpartition(total, count - 1, axis=1)[:, :count]
+        return np.argpartition(total, self.probes - 1, axis=1)[:, :self.probes]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, dims: int) -> np.ndarray:
@@ -97,35 +112,47 @@ def _matrix(column: pa.ChunkedArray | pa.Array, dims: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, dims).astype(np.float64)
 
 
-def _placed(vectors: DataFrame, hashing: CrossPolytope, groups: int, probes: int) -> DataFrame:
-    """Rows of table, part of the table and cells for each vector, or for each query if ``probes``."""
+def _placed(vectors: DataFrame, bands: list[CrossPolytope], asking: bool) -> DataFrame:
+    """Rows of table, part of the table and cells for each vector in its band, or for each query in all."""
 
     def run(batches):
         for batch in batches:
             for low in range(0, batch.num_rows, 1_024):
-                part = batch.slice(low, 1_024)
-                units = hashing.unit(_matrix(part["vector"], hashing.dims), probes > 0)
-                for table in range(hashing.tables):
-                    cells = (hashing.probes(units, table, probes) if probes
-                             else hashing.cell(units, table)[:, None])
-                    cells.sort(axis=1)
-                    order = np.argsort(cells % groups, axis=1, kind="stable")
-                    cells = np.take_along_axis(cells, order, axis=1).ravel()
-                    row = np.repeat(np.arange(part.num_rows), cells.size // part.num_rows)
-                    group = cells % groups
-                    start = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1])))
-                    take = pa.array(row[start])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(start), table, np.int32)), pa.array(group[start].astype(np.int32)),
-                         pa.ListArray.from_arrays(np.append(start, len(cells)).astype(np.int32),
-                                                  pa.array(cells.astype(np.int32))),
-                         part["vid"].take(take), part["vector"].take(take)],
-                        ["table", "part", "cells", "vid", "vector"])
-
-    return vectors.select("vid", "vector").mapInArrow(
+                yield from place(batch.slice(low, 1_024))
+
+    def place(rows):
+        first = 0  # tables are numbered through all bands
+        for number, hashing in enumerate(bands):
+            part = rows if asking else rows.filter(pc.equal(rows["band"], number))
+            units = hashing.units(_matrix(part["vector"], hashing.dims)) if part.num_rows else None
+            for table in range(hashing.tables if part.num_rows else 0):
+                cells = hashing.probed(units, table) if asking else hashing.cell(units, table)[:, None]
+                cells.sort(axis=1)
+                order = np.argsort(cells % hashing.groups, axis=1, kind="stable")
+                cells = np.take_along_axis(cells, order, axis=1).ravel()
+                row = np.repeat(np.arange(part.num_rows), cells.size // part.num_rows)
+                group = cells % hashing.groups
+                start = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1])))
+                take = pa.array(row[start])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(start), first + table, np.int32)), pa.array(group[start].astype(np.int32)),
+                     pa.ListArray.from_arrays(np.append(start, len(cells)).astype(np.int32),
+                                              pa.array(cells.astype(np.int32))),
+                     part["vid"].take(take), part["vector"].take(take)],
+                    ["table", "part", "cells", "vid", "vector"])
+            first += hashing.tables
+
+    return vectors.select("vid", "vector", *[] if asking else ["band"]).mapInArrow(
         run, "table int, part int, cells array<int>, vid long, vector array<double>")
 
 
+def _length_band() -> Column:
+    """The power of two nearest to the length of ``vector``."""
+    top = F.array_max(F.transform("vector", F.abs))
+    squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + (x / top) * (x / top))
+    return F.round(F.log2(top) + F.log2(squares) / 2).cast("int")
+
+
 def _nearest(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:count]
 
@@ -191,8 +218,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
                 .where((top > 0) & (top < float("inf"))).distinct())
 
     rows = usable(vectors)
-    lengths = rows.groupBy(F.size("vector").alias("dims")).agg(
-        F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("top"))
+    lengths = rows.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"))
     most = lengths.orderBy(F.desc("n"), F.desc("dims")).first()
     if most is None:
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"),
@@ -201,29 +227,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     first = Window.partitionBy("vector").orderBy("id")
     entries = materialize(rows.where(F.size("vector") == most["dims"])
                           .withColumn("place", F.row_number().over(first)).where(F.col("place") <= count + 1)
-                          .groupBy("vector").agg(F.min("id").alias("vid"), F.collect_list("id").alias("members")))
+                          .groupBy("vector").agg(F.min("id").alias("vid"), F.collect_list("id").alias("members"))
+                          .withColumn("length", _length_band()))
     asked = usable(queries).where(F.size("vector") == most["dims"])
     distinct = materialize(asked.groupBy("vector").agg(F.min("id").alias("vid")))
-    total = entries.count()
-    width = 1 << int(most["dims"]).bit_length()
-    second = 1
-    while 2 * width * 2 * second * CELL_VECTORS < total and second < width:
-        second *= 2
-    hashing = CrossPolytope(most["dims"], math.sqrt(most["top"]), second, tables)
-    probes = min(hashing.cells, max(math.ceil(hashing.cells * probed_share),
-                                    math.ceil(hashing.cells * min(1.0, 500 / max(total, 1)))))
-    groups = max(1, math.ceil(total / GROUP_VECTORS))
+    dims, wanted = most["dims"], count + 1
+    sizes = dict(entries.groupBy("length").count().collect())  # a row per power of two
+    large = sorted(length for length, n in sizes.items() if n > WHOLE_VECTORS)
+    few = sum(n for n in sizes.values() if n <= WHOLE_VECTORS)
+    bands = [CrossPolytope.whole(dims, few), *[
+        CrossPolytope.of(dims, sizes[length], tables, probed_share) for length in large]]
+    band = F.array_position(F.array(*map(F.lit, large)).cast("array<int>"), F.col("length"))
 
     # A part of a table with many vectors is cut into blocks; queries go to each.
-    placed = _placed(entries, hashing, groups, 0)
+    placed = _placed(entries.withColumn("band", band), bands, asking=False)
     blocks = placed.groupBy("table", "part").agg(F.ceil(F.count("*") / (2 * GROUP_VECTORS)).alias("blocks"))
     placed = placed.join(blocks, ["table", "part"]).withColumn("block", F.pmod(F.xxhash64("vid"), "blocks"))
-    probing = (_placed(distinct, hashing, groups, probes).join(blocks, ["table", "part"])
+    probing = (_placed(distinct, bands, asking=True).join(blocks, ["table", "part"])
                .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     columns = ["table", "part", "block", "cells", "vid", "vector"]
     together = placed.select(*columns, F.lit(False).alias("is_query")).union(
         probing.select(*columns, F.lit(True).alias("is_query")))
-    dims, wanted = most["dims"], count + 1
     schema = "query long, ids array<long>, scores array<double>"
     found = map_groups(together, ["table", "part", "block"], lambda t: _search_group(t, dims, wanted), schema)
     merged = map_groups(found, ["query"], lambda t: _merge(t, wanted), schema)

@@ -96,6 +96,26 @@ def test_recall_of_embeddings(spark, data_dir):
     assert hits >= 0.95 * 20 * len(queries) and max(found.values()) == 1
 
 
+@pytest.mark.parametrize("lengths", ["one very long", "mixed"])
+def test_recall_of_vectors_of_different_lengths(spark, data_dir, lengths):
+    table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").toPandas()
+    ids, rows = table["vec_id"].to_numpy(), np.array(table["embedding"].tolist(), float)
+    if lengths == "mixed":
+        rows *= np.exp(np.random.default_rng(6).normal(size=(len(rows), 1)) / 2)
+    else:
+        rows[7] *= 100
+    vectors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, rows, strict=True)],
+                                    "vec_id long, embedding array<double>")
+    asked = np.flatnonzero(ids % 40 == 0)
+    found = nearest_neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0")).collect()
+    pairs = {(r.query_id, r.vec_id) for r in found}
+    scores = rows[asked] @ rows.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    hits = sum((ids[q], ids[k]) in pairs for q, near in zip(asked, best, strict=True) for k in near)
+    assert hits >= 0.95 * best.size
+
+
 def test_pseudo_rotations_keep_lengths():
     rows = np.random.default_rng(1).normal(size=(7, 32))
     assert np.allclose(np.linalg.norm(nearest_neighbours.hadamard(rows), axis=1), np.linalg.norm(rows, axis=1))
