@@ -2,9 +2,10 @@
 
 Passages of all documents are TF-IDF vectors over the words of the items.  A
 randomised singular value decomposition, summed up over the cluster, gives
-the latent space in which passages and items are compared by cosine.  The
-candidates must then hold most of an item's words in order, by their longest
-common subsequence, and part of its answer, the last sentence.
+the latent space in which passages and items are compared by cosine.  Passages
+that hold most of an item's weight are candidates as well, whatever words
+surround it.  The candidates must then hold most of an item's words in order,
+by their longest common subsequence, and part of its answer, the last sentence.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ ITEMS_AT_ONCE = 500
 OVERSAMPLED = 32
 COMMON_ITEMS = 3
 COMMON_SHARE = 0.01
+MIN_DISTINCT = 0.25
 SHARPNESS = 3
 MIN_COSINE = 0.4
+MIN_HELD = 0.5
 MIN_IN_ORDER = 0.6
 MIN_ANSWER = 0.5
 
@@ -52,7 +55,8 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Items:
     """Benchmark items as word hashes; ``answers`` has where each last sentence begins.
 
-    The vocabulary leaves out words of many items, which do not tell them apart.
+    The vocabulary leaves out words of many different items, which do not tell
+    them apart, but keeps all words of items that have few others.
     """
 
     ids: list[int]
@@ -67,8 +71,14 @@ class Items:
         _, last = plain_words(pa.array(tails, pa.string()))
         words = [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
         kept = [k for k, w in enumerate(words) if len(w)]
-        vocabulary, counts = np.unique(np.concatenate([hashes[:0], *map(np.unique, words)]), return_counts=True)
-        common = (counts >= COMMON_ITEMS) & (counts > COMMON_SHARE * len(kept))
+        distinct = [np.unique(w) for w in {words[k].tobytes(): words[k] for k in kept}.values()]
+        vocabulary, counts = np.unique(np.concatenate([hashes[:0], *distinct]), return_counts=True)
+        often = (counts >= COMMON_ITEMS) & (counts > COMMON_SHARE * len(distinct))
+        common = often.copy()
+        for own in distinct:
+            columns = np.searchsorted(vocabulary, own)
+            if np.mean(~often[columns]) < MIN_DISTINCT:
+                common[columns] = False
         return cls([rows[k][0] for k in kept], [words[k] for k in kept],
                    [len(words[k]) - int(last[k + 1] - last[k]) for k in kept], vocabulary[~common])
 
@@ -102,10 +112,15 @@ class Passages:
         self.passage = self.first[text] + (known - self.rows[text]) // PASSAGE_WORDS
 
 
+def shares(vectors: np.ndarray) -> np.ndarray:
+    """The share of each word in the squared length of each vector."""
+    squares = vectors ** 2
+    return squares / np.maximum(squares.sum(axis=1, keepdims=True), 1e-300)
+
+
 def reach(vectors: np.ndarray) -> np.ndarray:
     """For each word the largest share that it has in the squared length of an item."""
-    squares = vectors ** 2
-    return (squares / np.maximum(squares.sum(axis=1, keepdims=True), 1e-300)).max(axis=0, initial=0.0)
+    return shares(vectors).max(axis=0, initial=0.0)
 
 
 def _within_reach(passage: np.ndarray, column: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -235,21 +250,26 @@ def _matches(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarr
     latent, share = vectors @ basis, reach(vectors)
     latent = (latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-12)[:, None]).astype(np.float32)
     weighted = (basis * weights[:, None]).astype(np.float32)
+    held_by_word = np.ascontiguousarray(shares(vectors).T, np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tb.slices(batches, "text"):
             found = Passages(part["text"], items.vocabulary)
             near = _within_reach(found.passage, found.column, share)
             passage, vectors = _project(found.passage[near], found.column[near], weighted)
+            words = np.unique(found.passage[near] * len(weights) + found.column[near])
+            held = _project(words // len(weights), words % len(weights), held_by_word)[1]
             text = np.searchsorted(found.first, passage, "right") - 1
             # An item may lie across two passages, so each is joined with the next.
             beside = np.flatnonzero((np.diff(passage) == 1) & (np.diff(text) == 0))
             vectors[beside] += vectors[beside + 1]
+            held[beside] += held[beside + 1]
             lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)
             cosine = vectors @ latent.T
             cosine /= lengths[:, None]
+            chosen = (cosine >= MIN_COSINE) | (held >= MIN_HELD)
             best: dict[tuple[int, int], tuple] = {}
-            for at, item in zip(*np.nonzero(cosine >= MIN_COSINE), strict=True):
+            for at, item in zip(*np.nonzero(chosen), strict=True):
                 words, row = items.words[item], text[at]
                 low = found.rows[row] + (passage[at] - found.first[row]) * PASSAGE_WORDS
                 low, high = max(found.rows[row], low - len(words)), min(

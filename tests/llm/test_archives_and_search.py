@@ -178,6 +178,22 @@ def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
     assert decontamination.contaminated(documents(spark), benchmark.where("false")).count() == 0
 
 
+def test_items_of_shared_words_are_found(spark):
+    import random
+
+    rng = random.Random(10)
+    items = [f"{sentence(rng, 16, 5_000)}. {sentence(rng, 4, 5_000)}." for _ in range(100)]
+    items += [items[0]] * 5  # one text under several ids
+    shared = " ".join(f"s{k}" for k in range(20))
+    items = [f"{text} s{k % 20} s{k * 7 % 20}" if 0 < k < 100 else text for k, text in enumerate(items)] + [shared]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [*texts(), *[f"{sentence(rng, 40, 5_000)} {text} {sentence(rng, 40, 5_000)}" for text in (items[0], shared)]]
+    found = decontamination.contaminated(documents(spark, rows), benchmark).collect()
+    first = 7 * len(texts()) + 3
+    assert {(r.doc_id, r.item_id) for r in found} == {
+        *[(first, k) for k in (0, 100, 101, 102, 103, 104)], (first + 7, 105)}
+
+
 def test_common_subsequences():
     item, text = np.array([1, 2, 3, 4, 2]), np.array([9, 1, 3, 9, 2, 4, 2, 7])
     assert decontamination.in_order(item, text) == (4, 7)
