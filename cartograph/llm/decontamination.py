@@ -4,8 +4,9 @@ Passages of all documents are TF-IDF vectors over the words of the items.  A
 randomised singular value decomposition, summed up over the cluster, gives
 the latent space in which passages and items are compared by cosine.  Passages
 that hold most of an item's weight are candidates as well, whatever words
-surround it.  The candidates must then hold most of an item's words in order,
-by their longest common subsequence, and part of its answer, the last sentence.
+surround it, and long items are compared in parts.  The candidates must then
+hold most of the whole item's words in order, by their longest common
+subsequence, and part of its answer, the last sentence.
 """
 
 from __future__ import annotations
@@ -56,13 +57,17 @@ class Items:
     """Benchmark items as word hashes; ``answers`` has where each last sentence begins.
 
     The vocabulary leaves out words of many different items, which do not tell
-    them apart, but keeps all words of items that have few others.
+    them apart, but keeps all words of items that have few others.  ``parts``
+    are the items cut to the length of two passages, ``first`` is the first part
+    of each item.
     """
 
     ids: list[int]
     words: list[np.ndarray]
     answers: list[int]
     vocabulary: np.ndarray
+    parts: list[np.ndarray]
+    first: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Items:
@@ -79,13 +84,15 @@ class Items:
             columns = np.searchsorted(vocabulary, own)
             if np.mean(~often[columns]) < MIN_DISTINCT:
                 common[columns] = False
+        cut = [np.array_split(words[k], -(-len(words[k]) // (2 * PASSAGE_WORDS))) for k in kept]
         return cls([rows[k][0] for k in kept], [words[k] for k in kept],
-                   [len(words[k]) - int(last[k + 1] - last[k]) for k in kept], vocabulary[~common])
+                   [len(words[k]) - int(last[k + 1] - last[k]) for k in kept], vocabulary[~common],
+                   [part for parts in cut for part in parts], np.cumsum([0, *map(len, cut)])[:-1])
 
     def matrix(self, weights: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors, one row per item."""
-        out = np.zeros((len(self.ids), len(self.vocabulary)))
-        for row, words in enumerate(self.words):
+        """TF-IDF vectors, one row per part of an item."""
+        out = np.zeros((len(self.parts), len(self.vocabulary)))
+        for row, words in enumerate(self.parts):
             np.add.at(out[row], _columns(self.vocabulary, words)[1], 1.0)
         return out * weights
 
@@ -268,6 +275,8 @@ def _matches(docs: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarr
             cosine = vectors @ latent.T
             cosine /= lengths[:, None]
             chosen = (cosine >= MIN_COSINE) | (held >= MIN_HELD)
+            cosine = np.maximum.reduceat(cosine, items.first, axis=1)
+            chosen = np.logical_or.reduceat(chosen, items.first, axis=1)
             best: dict[tuple[int, int], tuple] = {}
             for at, item in zip(*np.nonzero(chosen), strict=True):
                 words, row = items.words[item], text[at]
@@ -307,7 +316,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     item's words found in order), ``answered`` (the same for its last
     sentence) and the range of words.  Null and empty texts and items match
     nothing; rows without an id are left out.  A benchmark of more than 500
-    items is searched in parts.
+    items, or of fewer long ones, is searched in several steps.
     """
     tb.small_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -315,7 +324,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     rows = benchmark.select(F.col(item_id_col).cast("long").alias("id"),
                             F.col(item_text_col).cast("string").alias("text"))
     rows = rows.where("id is not null and text is not null").distinct()
-    parts = max(1, math.ceil(rows.count() / ITEMS_AT_ONCE))
+    words = F.size(F.split("text", r"[\s\p{Punct}]+"))
+    size = rows.agg(F.sum(F.ceil(words / (2 * PASSAGE_WORDS)))).first()[0] or 0
+    parts = max(1, math.ceil(size / ITEMS_AT_ONCE))
     found = None
     for part in range(parts):
         chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).orderBy("id", "text").collect()
@@ -324,7 +335,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             matrix = materialize(passage_matrix(source, items))
             weights = word_weights(matrix, len(items.vocabulary))
             share = reach(items.matrix(weights))
-            basis = latent_basis(matrix, weights, share, len(items.ids))
+            basis = latent_basis(matrix, weights, share, len(items.parts))
             matches = _matches(source, items, weights, basis)
             found = matches if found is None else found.union(matches)
     if found is None:

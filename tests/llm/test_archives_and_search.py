@@ -194,6 +194,17 @@ def test_items_of_shared_words_are_found(spark):
         *[(first, k) for k in (0, 100, 101, 102, 103, 104)], (first + 7, 105)}
 
 
+def test_long_items_are_found(spark):
+    import random
+
+    rng = random.Random(11)
+    items = [f"{sentence(rng, 1_500, 90_000)}. Answer {sentence(rng, 5, 90_000)}." for _ in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [f"{sentence(rng, 70, 90_000)} {items[4]} {sentence(rng, 50, 90_000)}", " ".join(items[5].split()[:600])]
+    found = decontamination.contaminated(documents(spark, rows), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.in_order, r.first_word, r.last_word) for r in found] == [(3, 4, 1.0, 70, 1_576)]
+
+
 def test_common_subsequences():
     item, text = np.array([1, 2, 3, 4, 2]), np.array([9, 1, 3, 9, 2, 4, 2, 7])
     assert decontamination.in_order(item, text) == (4, 7)
