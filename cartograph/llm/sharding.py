@@ -1,23 +1,26 @@
 """Dealing documents to shards so that linked ones stay together and sizes stay even.
 
-Balanced label propagation: linked documents start spread over the shards and
-move, round by round, towards the shard that holds most of their neighbours
-and has room.  A quota per shard keeps every move within its capacity.
-Documents without links then fill the shards to equal counts.  Everything is
-built-in DataFrame functions on narrow rows; texts are read once.
+The groups of linked documents are laid in line, one after another, and the line
+is cut into shards of even counts, so that each cut parts one group at most.
+Large groups come first and fill shards; small ones are spread over the rest,
+and those that a cut parts move together wherever a shard has room.  Documents
+without links then fill the shards.  Everything is built-in DataFrame functions
+on narrow rows; texts are read once.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.materialize import materialize
 from cartograph.sources.tables import read_table
 
-ROUNDS = 4
 ROW_BYTES = 16
 _PIECES = 64
+_LARGE_PER_SHARD = 8
 
 
 def ranked(rows: DataFrame, group: list[str], order: list[str], name: str = "rank") -> DataFrame:
@@ -42,41 +45,44 @@ def ranked(rows: DataFrame, group: list[str], order: list[str], name: str = "ran
             .drop("_piece", "_of", "_before", "_row", *[f"_{c}" for c in group]))
 
 
-def _capacity(total: int, shards: int) -> Column:
-    """Rows of each shard when the counts of all differ by one at most."""
-    return F.lit(total // shards) + (F.col("shard") < total % shards).cast("long")
+def _in_line(groups: DataFrame, large: int) -> DataFrame:
+    """Add ``offset``, the rows of all groups before each; groups over ``large`` rows come first."""
+    piece = F.when(F.col("copies") > large, -1).otherwise(F.pmod(F.xxhash64("key"), F.lit(_PIECES))).cast("int")
+    groups = groups.withColumn("piece", piece)
+    before = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (groups.groupBy("piece").agg(F.sum("copies").alias("rows"))  # a row per piece
+              .select("piece", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")))
+    within = Window.partitionBy("piece").orderBy(F.desc("copies"), "key").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.col("start") + F.coalesce(F.sum("copies").over(within), F.lit(0))
+    return groups.join(F.broadcast(starts), "piece").select("key", "copies", offset.alias("offset"))
+
+
+def _shard_at(slot: Column, ends: list[int]) -> Column:
+    """The shard of a place in line, where shards end before ``ends``."""
+    bounds = F.array(*[F.lit(e).cast("long") for e in ends])
+    return F.size(F.filter(bounds, lambda e: e <= slot))
 
 
-def propagate(linked: DataFrame, total: int, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """Move linked rows (``key``, ``id``, ``tie``) towards their neighbours' shards.
+def reunited(parted: dict[int, dict[int, int]], room: list[int]) -> dict[int, int]:
+    """New shards of groups that lie in several (``parted``: rows by shard), as far as there is room.
 
-    Rows of equal ``key`` are linked.  Adds ``shard``; no shard gets more than
-    its even share of ``total`` rows.
+    A group goes where most of it is already.  Each move makes room elsewhere, so
+    groups are tried again until none fits any more.  Updates ``room``.
     """
-    every = linked.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    placed = materialize(ranked(linked, ["all"], ["key", "id", "tie"])
-                         .withColumn("shard", (F.col("rank") % shards).cast("int")).drop("rank"))
-    for _ in range(rounds):
-        held = placed.groupBy("key", "shard").agg(F.count("*").alias("near"))
-        load = placed.groupBy("shard").agg(F.count("*").alias("load"))
-        room = every.join(F.broadcast(load), "shard", "left").select(
-            "shard", (_capacity(total, shards) - F.coalesce("load", F.lit(0))).alias("room"))
-        # Of the shards with room, the one with most neighbours; ties by a
-        # checksum, so that small groups do not all crowd into the same shard.
-        score = F.struct("near", F.xxhash64("key", "shard").alias("tie"), "shard", "room")
-        target = (held.join(F.broadcast(room), "shard").where("room > 0")
-                  .groupBy("key").agg(F.max(score).alias("to"))
-                  .select("key", F.col("to.shard").alias("target"), F.col("to.room").alias("room"),
-                          F.col("to.near").alias("there")))
-        wishes = (placed.join(held, ["key", "shard"]).join(target, "key", "left")
-                  .withColumn("moves", F.coalesce((F.col("target") != F.col("shard")) &
-                                                  (F.col("there") >= F.col("near")), F.lit(False))))
-        movers = ranked(wishes.where("moves"), ["target"], ["key", "id", "tie"])
-        moved = movers.withColumn("shard", F.when(F.col("rank") < F.col("room"), F.col("target"))
-                                  .otherwise(F.col("shard")))
-        placed = materialize(moved.select(placed.columns).union(
-            wishes.where("not moves").select(placed.columns)))
-    return placed
+    moved: dict[int, int] = {}
+    while True:
+        before = len(moved)
+        for group, held in sorted(parted.items()):
+            size = sum(held.values())
+            fits = [s for s in range(len(room)) if room[s] + held.get(s, 0) >= size]
+            if group in moved or not fits:
+                continue
+            moved[group] = max(fits, key=lambda s: (held.get(s, 0), room[s]))
+            for shard, rows in held.items():
+                room[shard] += rows
+            room[moved[group]] -= size
+        if len(moved) == before:
+            return moved
 
 
 def deal(rows: DataFrame, shards: int) -> DataFrame:
@@ -88,19 +94,40 @@ def deal(rows: DataFrame, shards: int) -> DataFrame:
     """
     rows = rows.withColumn("all", F.lit(0))
     total = rows.count()
+    capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
+    ends = list(accumulate(capacity))
+    large = max(1, total // (_LARGE_PER_SHARD * shards))
     groups = rows.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1 and key is not null")
-    linked = rows.join(groups.select("key"), "key", "left_semi")
-    alone = rows.join(groups.select("key"), "key", "left_anti")
-    placed = propagate(linked.select(rows.columns), total, shards)
+    groups = materialize(_in_line(groups, large))
+    size = F.col("copies")
+    linked, filling = groups.agg(F.coalesce(F.sum(size), F.lit(0)),
+                                 F.coalesce(F.sum(F.when(size > large, size)), F.lit(0))).first()
+
+    # There are few large groups, but one of them may hold most rows.
+    columns = ["key", "id", "tie", "all"]
+    few = F.broadcast(groups.where(size > large).select("key", "offset"))
+    rest = rows.join(few, "key", "left_anti")
+    many = rest.join(groups.where(size <= large).select("key", "offset"), "key")
+    place = Window.partitionBy("key").orderBy("id", "tie")
+    placed = ranked(rows.join(few, "key"), ["key"], ["id", "tie"]).select(*columns, "offset", "rank").union(
+        many.withColumn("rank", F.row_number().over(place) - 1).select(*columns, "offset", "rank"))
+    at = F.col("offset") + F.col("rank")
+    spread = F.expr(f"{filling}L + (offset + rank - {filling}L) * {total - filling}L div {max(1, linked - filling)}L")
+    placed = materialize(placed.withColumn("shard", _shard_at(F.when(at < filling, at).otherwise(spread), ends)))
+
     load = {r[0]: r[1] for r in placed.groupBy("shard").count().collect()}  # one row per shard
-    ends, end = [], 0
-    for shard in range(shards):
-        end += total // shards + (shard < total % shards) - load.get(shard, 0)
-        ends.append(end)
-    bounds = F.array(*[F.lit(e).cast("long") for e in ends])
-    filled = ranked(alone.select(rows.columns), ["all"], ["id", "tie"])
-    shard = F.size(F.filter(bounds, lambda e: e <= F.col("rank")))
-    filled = filled.withColumn("shard", shard).select(placed.columns)
+    room = [capacity[shard] - load.get(shard, 0) for shard in range(shards)]
+    held = placed.groupBy("offset", "shard").agg(F.count("*").alias("n"))
+    held = held.groupBy("offset").agg(F.collect_list(F.struct("shard", "n")).alias("held")).where(F.size("held") > 1)
+    moved = reunited({r[0]: dict(r[1]) for r in held.collect()}, room)  # less than one group per shard
+    if moved:
+        homes = F.create_map(*[F.lit(x).cast("long") for move in moved.items() for x in move])
+        placed = placed.withColumn("shard", F.coalesce(
+            F.try_element_at(homes, F.col("offset")).cast("int"), F.col("shard")))
+    placed = placed.select(*columns, "shard")
+    alone = rest.join(groups.select("key"), "key", "left_anti")
+    filled = ranked(alone.select(columns), ["all"], ["id", "tie"])
+    filled = filled.withColumn("shard", _shard_at(F.col("rank"), list(accumulate(room)))).select(placed.columns)
     return ranked(placed.union(filled), ["shard"], ["id", "tie"], "slot").drop("all")
 
 

@@ -144,6 +144,19 @@ def test_a_group_larger_than_a_shard_fills_shards(spark):
     assert sharding.shard_documents(documents(spark, []), 5).count() == 0
 
 
+@pytest.mark.parametrize("large", [0, 400])
+def test_copies_stay_together_without_documents_that_stand_alone(spark, large):
+    rows = ["same"] * large + [f"text {k // 2}" for k in range(1_200 - large)]
+    homes: dict[str, set] = {}
+    loads = Counter()
+    for r in sharding.shard_documents(documents(spark, rows), 12).collect():
+        homes.setdefault(rows[(r.doc_id - 3) // 7], set()).add(r.shard)
+        loads[r.shard] += 1
+    assert loads == dict.fromkeys(range(12), 100)
+    assert len(homes.pop("same", range(4))) == 4
+    assert sum(len(home) > 1 for home in homes.values()) < 12
+
+
 def _benchmark(spark):
     import random
 
