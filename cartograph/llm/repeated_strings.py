@@ -4,15 +4,19 @@ Every window of ``size`` bytes has an anchor, the smallest hash of the short
 strings in it, and neighbouring windows mostly share theirs.  Equal windows
 have equal anchors, so only stretches of text whose anchor recurs can hold a
 repeated window.  Those stretches meet by anchor, where their windows are put
-in order by hash and equal neighbours mark each other as repeated.
+in order by hash and equal neighbours mark each other as repeated.  Of equal
+stretches each task sends two, which is enough to mark their windows; all
+windows of the others are known to be repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from cartograph.sources.tables import read_table
 ANCHOR_BYTES = 32
 _SLICE_BYTES = 2 << 20
 _PARTS_PER_INPUT = 64
+_STRETCHES_KEPT = 500_000
 
 
 def anchor_places(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +79,24 @@ def recurring_anchors(docs: DataFrame, size: int) -> DataFrame:
         F.collect_set("anchor").alias("anchors"))
 
 
+class Copies:
+    """Tells stretches of which a task has met two equal ones before."""
+
+    def __init__(self) -> None:
+        self.met: dict[bytes, bool] = {}  # whether there were two
+
+    def known(self, texts: pa.Array) -> np.ndarray:
+        data, offsets = tb.flat(texts)
+        view, out = memoryview(data), np.zeros(len(texts), bool)
+        for k, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+            digest = blake2b(view[low:high], digest_size=16).digest()
+            out[k] = self.met.get(digest, False)
+            if len(self.met) >= _STRETCHES_KEPT and digest not in self.met:
+                self.met.clear()  # later copies are sent twice again
+            self.met[digest] = digest in self.met
+        return out
+
+
 def _settle(table: pa.Table, size: int) -> pa.RecordBatch | None:
     """Runs of windows that occur twice among stretches: id, start, count."""
     table = table.combine_chunks()
@@ -101,11 +124,16 @@ def _settle(table: pa.Table, size: int) -> pa.RecordBatch | None:
         [pa.array(table["id"].to_numpy()[row[first]]), pa.array(start), pa.array(count)], ["id", "start", "count"])
 
 
-def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """Runs of windows of ``size`` bytes that also start elsewhere: id, start, count."""
+def candidate_stretches(docs: DataFrame, size: int) -> DataFrame:
+    """Stretches that may hold a repeated window: part, id, start, count, text.
+
+    Stretches with the same anchor have the same part.  Those without a text equal
+    two others, so that all their ``count`` windows are repeated.
+    """
     parts = docs.rdd.getNumPartitions() * _PARTS_PER_INPUT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies = Copies()
         for part in tb.slices(batches, "text", _SLICE_BYTES):
             data, offsets = tb.flat(part["text"])
             row, start, count, anchor = stretches(data, offsets, size)
@@ -120,14 +148,31 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                 texts = pa.BinaryArray.from_buffers(pa.binary(), len(lengths), [
                     None, pa.py_buffer(np.append(0, np.cumsum(lengths)).astype(np.int32)),
                     pa.py_buffer(data[tb.ragged(lengths, start[cut])])])
+                texts = pc.if_else(pa.array(copies.known(texts)), pa.scalar(None, pa.binary()), texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((tb.mixed(anchor[cut]) % np.uint64(parts)).astype(np.int64)),
-                     part["id"].take(pa.array(row[cut])), pa.array(start[cut] - offsets[row[cut]]), texts],
-                    ["part", "id", "start", "text"])
+                     part["id"].take(pa.array(row[cut])), pa.array(start[cut] - offsets[row[cut]]),
+                     pa.array(count[cut]), texts], ["part", "id", "start", "count", "text"])
 
     candidates = docs.join(recurring_anchors(docs, size), "id")
-    stretched = candidates.mapInArrow(run, "part long, id long, start long, text binary")
-    return map_groups(stretched, ["part"], lambda t: _settle(t, size), "id long, start long, count long")
+    return candidates.mapInArrow(run, "part long, id long, start long, count long, text binary")
+
+
+def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
+    """Runs of windows of ``size`` bytes that also start elsewhere: id, start, count."""
+
+    def settle(table: pa.Table) -> pa.RecordBatch | None:
+        known = pc.is_null(table["text"])
+        compared = table.filter(pc.invert(known))
+        found = pa.Table.from_batches([_settle(compared, size)]) if len(compared) else None
+        rest = table.filter(known).select(["id", "start", "count"])
+        both = pa.concat_tables([rest, found]) if found is not None else rest
+        return both.combine_chunks().to_batches()[0] if len(both) else None
+
+    # Known stretches need no company and go to parts of their own, however many there are.
+    spread = F.when(F.col("text").isNull(), -1 - F.pmod(F.xxhash64("id", "start"), F.lit(1 << 12)))
+    stretched = candidate_stretches(docs, size).withColumn("part", F.coalesce(spread, F.col("part")))
+    return map_groups(stretched, ["part"], settle, "id long, start long, count long")
 
 
 def _cut(part: pa.RecordBatch, size: int) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cartograph.llm import near_duplicates, repeated_passages, repeated_strings
 from cartograph.llm.components import connected_components
@@ -74,6 +75,17 @@ def test_text_without_repeats_stays_as_it_is(spark):
     assert [(r.text, r.id, r.runs) for r in found] == [(text, "x", None) for text in rows]
 
 
+def test_few_copies_of_a_common_footer_are_compared(spark):
+    footer = "all rights reserved " * 3 + "".join(f"{k} " for k in range(150))
+    docs = documents(spark, [f"page {k} {footer}" for k in range(600)]).select(
+        F.col("doc_id").alias("id"), "text").coalesce(2)
+    sent = repeated_strings.candidate_stretches(docs, 100).where("text is not null")
+    tasks = sent.rdd.getNumPartitions()
+    assert sent.groupBy("text").count().agg(F.max("count")).first()[0] <= 2 * tasks < 600
+    removed = repeated_strings.remove_repeated_strings(docs, 100, "id").collect()
+    assert len(removed) == 600 and all(r.n_removed >= len(footer) for r in removed)
+
+
 def test_repeated_strings_equal_all_windows(spark):
     size = 60
     docs = documents(spark, [t for t in texts() if not t or len(t) < 10_000])
