@@ -69,9 +69,19 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and per row the offset of its first word."""
+def without_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that belong to words, and the row offsets among them."""
     inside = ~_IS_SPACE[data]
+    return data[inside], np.append(0, np.cumsum(inside))[offsets]
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               breaks: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and per row the offset of its first word.
+
+    ``breaks`` tells for each value of a byte whether it separates words.
+    """
+    inside = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = inside.copy()
