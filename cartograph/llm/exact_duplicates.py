@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.functions.joins import broadcast_if_small
+from cartograph.functions.materialize import materialize
 from cartograph.llm import textbuffers as tb
 from cartograph.session import shared_dir
 from cartograph.sources.tables import read_table
@@ -30,6 +32,7 @@ CHAIN_TEXTS = 1_000
 _MOST_DEPTH = 16
 _SLICE_BYTES = 8 << 20
 _ROWS_PER_TASK = 1 << 40
+_CHAINS_PER_BATCH = 4_000
 
 # Of equal texts the one of the largest ``best`` stays: most characters, then
 # smallest id; rows without an id come last.
@@ -143,9 +146,6 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _heads(done + list(chain.values()))
 
 
-_CHAINS_PER_BATCH = 4_000
-
-
 def _heads(chains: list[list]) -> pa.RecordBatch:
     rows = []
     for key, text, copies, best, members in chains:
@@ -162,10 +162,10 @@ def equal_texts(entries: DataFrame, folder: str) -> DataFrame:
     spark, steps = entries.sparkSession, []
     buckets = F.broadcast(directory(entries))
     while True:
-        chains = entries.groupBy("key").count().where(F.col("count") > CHAIN_TEXTS).select(
-            "key", F.ceil(F.col("count") / CHAIN_TEXTS).alias("pages"))
+        chains = materialize(entries.groupBy("key").count().where(F.col("count") > CHAIN_TEXTS).select(
+            "key", F.ceil(F.col("count") / CHAIN_TEXTS).alias("pages")))
         paged = (entries.withColumn("cell", _cell(_MOST_DEPTH)).join(buckets, "cell")
-                 .join(chains, "key", "left").withColumn("pages", F.coalesce("pages", F.lit(1)))
+                 .join(broadcast_if_small(chains), "key", "left").withColumn("pages", F.coalesce("pages", F.lit(1)))
                  .withColumn("page", F.pmod(F.xxhash64("row"), "pages")))
         owned = paged.repartition("bucket", "page").sortWithinPartitions("key", "page", "row")
         path = f"{folder}/chains-{len(steps)}"
