@@ -1,71 +1,68 @@
 """Loading raw inputs from files, and publishing results.
 
-CSV files bind by position to an explicit schema; the header line is
-skipped, spaces around unquoted fields are trimmed and a malformed row
-aborts the load (``FAILFAST``), so a bad file never half-loads.  Spark
-checks only the columns a query reads, so loaders return a DataFrame that
-callers should write in full (which validates every column) before use.
-``multiline`` lets quoted fields span lines at the cost of reading each file
-in one task; keep it off for large daily drops and use the landed-lines
-parser of :mod:`cartograph.sources.landing` for those.
+Purchase and survey CSV files are read as numbered lines and put together into
+records by :mod:`cartograph.sources.landing`.  A large file is thus read by many
+tasks although its quoted fields may contain line breaks.  Columns bind by
+position, the header line is skipped, and an invalid record aborts the load, so a
+bad file never half-loads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartograph.schemas import (
-    RAW_PURCHASES,
-    RAW_STATE_CODES,
-    RAW_SURVEY,
-)
-from cartograph.sources.landing import parse_survey_fields
+from cartograph.functions.joins import broadcast_if_small
+from cartograph.schemas import PURCHASE_COLUMNS, RAW_STATE_CODES, SURVEY_COLUMNS
+from cartograph.sources.landing import parse_survey_fields, parsed_purchases, parsed_survey
 from cartograph.sources.store import TableStore
 
 
-def _csv(spark: SparkSession, schema, path: str, multiline: bool) -> DataFrame:
-    return (spark.read.schema(schema)
-            .option("header", "true")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "true")
-            .option("ignoreTrailingWhiteSpace", "true")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("mode", "FAILFAST")
-            .option("multiLine", "true" if multiline else "false")
-            .csv(path))
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of text files; a large file is read in blocks.
 
+    Lines are numbered within their block at first.  The lines of the blocks before
+    it, one number per block, complete the number.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n"))
+    return lines.join(broadcast_if_small(blocks), ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line")
+
+
+def _all_valid(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The chosen columns of parsed records; an invalid one raises an error."""
+    message = F.concat(F.lit("invalid CSV record ("), "reason", F.lit(") in line "), "line_no",
+                       F.lit(" of "), "file_name")
+    return parsed.filter(F.when(F.col("reason").isNull(), True).otherwise(
+        F.raise_error(message).cast("boolean"))).select(*columns)
 
-def load_purchases(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+
+def load_purchases(spark: SparkSession, path: str) -> DataFrame:
     """Purchase CSV files: 8 columns by position, one header line."""
-    return _csv(spark, RAW_PURCHASES, path, multiline)
+    return _all_valid(parsed_purchases(text_lines(spark, path)), PURCHASE_COLUMNS)
 
 
-def load_survey(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def load_survey(spark: SparkSession, path: str) -> DataFrame:
     """Survey CSV files: 23 text columns (the yes/no answer is typed in staging)."""
-    return _csv(spark, RAW_SURVEY, path, multiline)
+    return _all_valid(parsed_survey(text_lines(spark, path)), SURVEY_COLUMNS)
 
 
 def load_state_codes(spark: SparkSession, path: str) -> DataFrame:
     """State lookup CSV: postal code, name, FIPS, all text (``06`` stays ``06``)."""
-    return _csv(spark, RAW_STATE_CODES, path, multiline=False)
-
-
-def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, line)`` of small text files, one task per file."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value")
-    return files.select("file_name", F.posexplode(F.split("value", "\r?\n", -1))
-                        .alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return spark.read.csv(path, schema=RAW_STATE_CODES, header=True, escape='"', mode="FAILFAST",
+                          ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
 
 
 def load_survey_fields(spark: SparkSession, path: str) -> DataFrame:
     """The survey field-metadata CSV (two header lines) as ``(field_name, field_label)``."""
-    return parse_survey_fields(_text_lines(spark, path), file_name=None)
+    return parse_survey_fields(text_lines(spark, path), file_name=None)
 
 
 def load_census_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -30,20 +30,22 @@ CHUNK_LINES = 65_536
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# The parser stops at more columns than this; such a record has too many anyway.
-MAX_COLUMNS = 1_024
-
 # Text up to and with the quote that closes a quoted field, and what follows
 # it in the same field.
 _TO_CLOSING = r'[^"]*+(?:""[^"]*+)*+"[^,]*+'
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true",
-                "ignoreTrailingWhiteSpace": "true", "maxColumns": str(MAX_COLUMNS), "mode": "PERMISSIVE",
+                "ignoreTrailingWhiteSpace": "true", "mode": "PERMISSIVE",
                 "columnNameOfCorruptRecord": "_malformed"}
 
 
+def _without_quoted_fields(text: Column) -> Column:
+    """``text``, which begins outside quotes, with its closed quoted fields emptied."""
+    return F.regexp_replace(text, f'(^|,) *+"{_TO_CLOSING}', "$1")
+
+
 def _opens(text: Column) -> Column:
     """Whether ``text``, which begins outside quotes, ends inside them."""
-    return F.regexp_replace(text, f'(^|,) *+"{_TO_CLOSING}', "$1").rlike('(^|,) *"')
+    return _without_quoted_fields(text).rlike('(^|,) *"')
 
 
 def _after(entering: Column, latest: Column, swaps: Column) -> Column:
@@ -118,13 +120,17 @@ def assemble_records(lines: DataFrame, header_lines: int = 1,
 
 
 def split_fields(records: DataFrame, count: int) -> DataFrame:
-    """Add ``_f``, the fields of each record as ``count`` strings; NULL if it has not so many."""
+    """Add ``_f``, the fields of each record as ``count`` strings; NULL if it has not so many.
+
+    The commas between fields are counted first, so the parser, which fails on
+    records of very many fields, meets only those with the right number.
+    """
     schema = ", ".join([*(f"_{i} string" for i in range(count)), "_malformed string"])
-    unquoted = F.regexp_replace("record", '"[^"]*"', "")
-    commas = F.length(unquoted) - F.length(F.translate(unquoted, ",", ""))
+    plain = _without_quoted_fields(F.col("record"))
+    commas = F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit("")))
     fields = F.array(*[F.nullif(F.col(f"_csv._{i}"), F.lit("")) for i in range(count)])
     return (records
-            .withColumn("_csv", F.from_csv(F.when(commas < MAX_COLUMNS, F.col("record")), schema, _CSV_OPTIONS))
+            .withColumn("_csv", F.from_csv(F.when(commas == count - 1, F.col("record")), schema, _CSV_OPTIONS))
             .withColumn("_f", F.when(F.col("_csv").isNotNull() & F.col("_csv._malformed").isNull(), fields))
             .drop("_csv"))
 
@@ -134,15 +140,19 @@ def _files(lines: DataFrame, prefix: str) -> DataFrame:
 
 
 def parsed_purchase_drops(lines: DataFrame) -> DataFrame:
-    """Every record of the ``purchases_*`` files, typed, with a ``reason`` when invalid.
+    """Every record of the ``purchases_*`` files (see :func:`parsed_purchases`)."""
+    return parsed_purchases(_files(lines, "purchases_"))
+
+
+def parsed_purchases(lines: DataFrame) -> DataFrame:
+    """Every purchase record of CSV files, typed, with a ``reason`` when invalid.
 
     A record is valid with exactly 8 fields, an order date that is NULL or
     a real ``yyyy-MM-dd`` date, and a price and quantity that are NULL or
     plain decimals.  Columns: the raw purchase columns, ``file_name``,
     ``line_no``, ``record`` and ``reason`` (NULL for valid records).
     """
-    records = assemble_records(_files(lines, "purchases_"))
-    fields = split_fields(records, len(PURCHASE_COLUMNS))
+    fields = split_fields(assemble_records(lines), len(PURCHASE_COLUMNS))
     date_text, price_text, qty_text = (F.get("_f", 0), F.get("_f", 1), F.get("_f", 2))
     parsed_date = F.try_to_date(date_text, "yyyy-MM-dd")
     reason = (F.when(~F.col("closed"), F.lit("unclosed_quote"))
@@ -165,13 +175,17 @@ def parsed_purchase_drops(lines: DataFrame) -> DataFrame:
 
 
 def parsed_survey_wave(lines: DataFrame) -> DataFrame:
-    """Every record of the ``survey_wave*`` files with the 23 survey columns as text.
+    """Every record of the ``survey_wave*`` files (see :func:`parsed_survey`)."""
+    return parsed_survey(_files(lines, "survey_wave"))
+
+
+def parsed_survey(lines: DataFrame) -> DataFrame:
+    """Every survey record of CSV files with the 23 survey columns as text.
 
     A record is valid with exactly 23 fields, bound by position; ``reason``
     names the problem of an invalid one.
     """
-    records = assemble_records(_files(lines, "survey_wave"))
-    fields = split_fields(records, len(SURVEY_COLUMNS))
+    fields = split_fields(assemble_records(lines), len(SURVEY_COLUMNS))
     reason = (F.when(~F.col("closed"), F.lit("unclosed_quote"))
               .when(F.col("_f").isNull(), F.lit("field_count")))
     valid = F.col("reason").isNull()

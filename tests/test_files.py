@@ -9,7 +9,7 @@ import time
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from cartograph.sources.census import load_census
 from cartograph.sources.files import (
@@ -19,6 +19,7 @@ from cartograph.sources.files import (
     load_survey,
     load_survey_fields,
     register_views,
+    text_lines,
     write_table,
 )
 from cartograph.sources.store import TableStore
@@ -40,9 +41,23 @@ def test_purchases_csv_round_trip(spark, tmp_path):
     assert rows[1].title == 'He said "hi"' and rows[1].quantity == Decimal("2.5")
 
 
+def test_line_breaks_in_quotes_load_from_files_read_in_blocks(spark, tmp_path):
+    rows = [f'2024-01-{k % 28 + 1:02},1.00,{k}.0,CA,"Title\n\n{k}, long",C,K,R_{k}' for k in range(300)]
+    (tmp_path / "a.csv").write_text("\n".join(["header", *rows]) + "\n")
+    (tmp_path / "b.csv").write_text("\r\n".join(["header", *rows[:2]]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        assert text_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 5
+        found = load_purchases(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((int(r.quantity), r.title, r.survey_responseid) for r in found) == sorted(
+        (k, f"Title\n\n{k}, long", f"R_{k}") for k in [*range(300), 0, 1])
+
+
 def test_malformed_number_aborts_the_load(spark, tmp_path):
     (tmp_path / "bad.csv").write_text("h\n2024-01-02,N/A,1.0,CA,T,C,K,R\n")
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(SparkRuntimeException, match="bad_price.* in line 2 of .*bad.csv"):
         load_purchases(spark, str(tmp_path / "bad.csv")).write.format("noop").mode(
             "overwrite").save()
 

@@ -135,6 +135,15 @@ def test_quotes_inside_plain_fields_are_text(spark):
     assert [(r.line_no, r.reason) for r in rejects.collect()] == [(5, "field_count")]
 
 
+def test_records_of_any_width_are_loaded_or_rejected(spark):
+    commas = "," * 25_000
+    content = ["h", f'2024-01-01,1.00,1.0,CA,14" laptop,C,"K{commas}",R_a', f'2024-01-02,1.00,1.0,CA,14" laptop{commas}',
+               f'2024-01-03,1.00,1.0,CA,"a ""b"", c",C,K{commas}']
+    rows, rejects = parse_purchase_drops(_lines(spark, {"purchases_20240102_b.csv": content}))
+    assert [(r.title, r.category) for r in rows.collect()] == [('14" laptop', f"K{commas}")]
+    assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [(3, "field_count"), (4, "field_count")]
+
+
 def test_long_records_are_kept_whole_and_unclosed_ones_by_line(spark):
     title = [f"line {i}" for i in range(1_200)]
     content = ["h", f'2024-01-01,1.00,1.0,CA,"{title[0]}', *title[1:], 'end",C,K,R_a', 'x,"never closed', "more", "last"]
