@@ -60,6 +60,9 @@ MODEL_ORDER: tuple[tuple[str, Path], ...] = tuple(
         "late_arrival_profile",
         "quality_report",
         "cohort_revenue_retention",
+        "category_levels",
+        "seasonal_trend",
+        "state_income_growth",
     )
 ) + tuple(
     (name, _HERE / "analytics") for name in (

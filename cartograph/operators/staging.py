@@ -23,6 +23,7 @@ from cartograph.functions.cleaning import (
 
 DEFAULT_MIN_DATE = dt.date(2018, 1, 1)
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
+UNKNOWN_CATEGORY = "UNKNOWN"
 
 # A purchase line is identified by these six normalised columns; title and
 # category are labels that may differ between repeated loads of one line.
@@ -53,7 +54,7 @@ def normalize_purchases(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         round_half_up_int(F.col("quantity").cast("decimal(38,1)")).alias("quantity"),
         trim_spaces("asin_isbn_prod_code").alias("product_code"),
         blank_to_null(trim_spaces("title")).alias("title"),
-        F.coalesce(blank_to_null(F.upper("category")), F.lit("UNKNOWN")).alias("category"),
+        F.coalesce(blank_to_null(F.upper("category")), F.lit(UNKNOWN_CATEGORY)).alias("category"),
         *keep,
     )
 

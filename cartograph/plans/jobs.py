@@ -20,24 +20,32 @@ from cartograph.functions.joins import broadcast_if_small
 from cartograph.functions.materialize import materialize
 from cartograph.operators import (
     approx,
+    audiences,
     baskets,
+    clustering,
+    customer_value,
     customers,
     forecasting,
+    growth,
     monitoring,
+    product_mapping,
     quality,
     reports,
+    seasonality,
 )
 from cartograph.operators import marts as M
 from cartograph.operators import star as R
 from cartograph.operators import staging as S
 from cartograph.operators.analytics import categories, cohorts, income, sales, segments
 from cartograph.operators.analytics.selection import selected
-from cartograph.plans import ingest
+from cartograph.plans import annual, ingest
 from cartograph.plans.build import MART_NAMES, input_fingerprint, star_for, store_for
+from cartograph.session import apply_runtime_conf
+from cartograph.sources import vetting
 from cartograph.sources.census import census_load_problems
 from cartograph.sources.census import load_census as _load_census
 from cartograph.sources.landing import parse_survey_fields
-from cartograph.sources.tables import read_table
+from cartograph.sources.tables import read_raw_tables, read_table
 
 
 # -- staging ---------------------------------------------------------------
@@ -733,3 +741,65 @@ def audit_and_publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The violations of each mart assertion that the last audit found."""
     return store_for(spark, tables_dir).read("mart_audit")
+
+
+# -- reports and models beyond the dashboard -------------------------------
+
+def annual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly figures from snapshots taken at year's close, stored once per year."""
+    apply_runtime_conf(spark)
+    return annual.annual_report(read_raw_tables(spark, tables_dir), store_for(spark, tables_dir))
+
+
+def vet_purchase_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed purchase files with changed columns, sudden NULLs or lines sent before.
+
+    The alerts are written to the table ``purchase_drop_alerts``.
+    """
+    store = store_for(spark, tables_dir)
+    vetted = materialize(vetting.vet_purchase_drops(read_table(spark, tables_dir, "landing_lines")))
+    store.write(vetting.drop_alerts(vetted), "purchase_drop_alerts")
+    return vetted
+
+
+def map_product_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category, type and suggested category of each product, written as a table."""
+    star = star_for(spark, tables_dir)
+    mapping = product_mapping.map_product_categories(star.dim_product, star.orders_enriched)
+    return star.store.write(mapping, "product_categories")
+
+
+VALUE_CUTOFF = dt.date(2023, 12, 31)
+
+
+def predict_customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted revenue of each buyer in the half year after the cutoff."""
+    return customer_value.predict_customer_value(star_for(spark, tables_dir).fct_orders, VALUE_CUTOFF)
+
+
+def cluster_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact clustered by state and date; the ranges of each of its files."""
+    star = star_for(spark, tables_dir)
+    stored = star.store.write(clustering.clustered_by_state_and_date(star.fct_orders), "fct_orders_clustered")
+    return clustering.file_ranges(stored)
+
+
+def seasonal_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per category split into trend and seasonal effect."""
+    return seasonality.seasonal_trend(star_for(spark, tables_dir).mart("mart_sales_by_category_monthly"))
+
+
+def buyer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated buyers that each pair of filter choices shares.
+
+    The sketch of each choice is stored in the table ``buyer_sketches``.
+    """
+    star = star_for(spark, tables_dir)
+    sketches = audiences.choice_sketches(star.orders_enriched, star.dim_product)
+    return audiences.buyer_overlap(star.store.write(sketches, "buyer_sketches"))
+
+
+def state_income_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue growth per state and year beside the latest census income."""
+    star = star_for(spark, tables_dir)
+    return growth.state_income_growth(star.fct_orders, star.stg_state_demographics, star.as_of)

@@ -20,5 +20,6 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
 
 
 def test_every_reference_statement_has_a_job_or_is_shared():
-    helpers = {"normalized_purchases", "census_payloads", "category_totals", "basket_items"}
+    helpers = {"normalized_purchases", "census_payloads", "category_totals", "basket_items",
+               "category_levels"}
     assert set(model_names()) - set(CHECKED) <= helpers
