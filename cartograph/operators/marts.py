@@ -37,6 +37,11 @@ def mart_sales_by_state(fact: DataFrame, dates: DataFrame, states: DataFrame) ->
     monthly = (_fact_on_calendar(fact, dates)
                .groupBy(month_start("date_key").alias("month_label"), "state_key")
                .agg(F.count("*").alias("lines"), F.sum("order_value").alias("revenue")))
+    return state_sales(monthly, states)
+
+
+def state_sales(monthly: DataFrame, states: DataFrame) -> DataFrame:
+    """The state mart from the ``lines`` and ``revenue`` of each month and state key."""
     lookup = broadcast_if_small(states.select("state_fips", "state_name"))
     return (monthly
             .join(lookup, monthly["state_key"] == lookup["state_fips"], "inner")
@@ -64,6 +69,11 @@ def mart_sales_by_category(fact: DataFrame, dates: DataFrame, products: DataFram
     per_product = (_fact_on_calendar(fact, dates)
                    .groupBy(period.alias("month"), "product_key")
                    .agg(F.count("*").alias("lines"), F.sum("order_value").alias("revenue")))
+    return category_sales(per_product, products)
+
+
+def category_sales(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """The category mart from the ``lines`` and ``revenue`` of each period and product."""
     return (per_product
             .join(products.select("product_key", "category"), "product_key", "inner")
             .groupBy("month", "category")
@@ -83,6 +93,11 @@ def mart_customer_segments(fact: DataFrame, dates: DataFrame, users: DataFrame)
                  .groupBy("user_key", "year")
                  .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"),
                       F.sum("order_value").alias("revenue")))
+    return customer_segments(per_buyer, users)
+
+
+def customer_segments(per_buyer: DataFrame, users: DataFrame) -> DataFrame:
+    """The segment mart from the ``lines``, ``units`` and ``revenue`` of each buyer and year."""
     return (per_buyer
             .join(users.select("user_key", "age_group", "income_bracket"), "user_key", "inner")
             .groupBy("age_group", "income_bracket", "year")
@@ -116,6 +131,11 @@ def mart_cohort_retention(fact: DataFrame, dates: DataFrame,
     buyer_months = (fact
                     .select("user_key", month_start("date_key").alias("activity_month"))
                     .distinct())
+    return cohort_retention(buyer_months, dates, keep_first_cohort)
+
+
+def cohort_retention(buyer_months: DataFrame, dates: DataFrame, keep_first_cohort: bool = False) -> DataFrame:
+    """The cohort mart from the months (``activity_month``) in which each buyer bought."""
     by_buyer = Window.partitionBy("user_key")
     offsets = (buyer_months
                .withColumn("cohort_month", F.min("activity_month").over(by_buyer))
@@ -153,6 +173,11 @@ def mart_top_products(fact: DataFrame, products: DataFrame, dates: DataFrame,
                 .groupBy("product_key", "year")
                 .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
                      F.sum("order_value").cast("decimal(38,2)").alias("total_revenue")))
+    return top_products(per_year, products, n)
+
+
+def top_products(per_year: DataFrame, products: DataFrame, n: int | None = 50) -> DataFrame:
+    """The product mart from ``total_quantity`` and ``total_revenue`` of each product and year."""
     ranked = (per_year
               .join(products.select("product_key", "title", "category"), "product_key", "left")
               .select("product_key", "title", "category", "year", "total_quantity",
@@ -168,6 +193,11 @@ def mart_revenue_by_income_state(fact: DataFrame, users: DataFrame,
     """All-time line count and revenue per income bracket and state FIPS."""
     per_buyer_state = (fact.groupBy("user_key", "state_key")
                        .agg(F.count("*").alias("lines"), F.sum("order_value").alias("revenue")))
+    return revenue_by_income_state(per_buyer_state, users, states)
+
+
+def revenue_by_income_state(per_buyer_state: DataFrame, users: DataFrame, states: DataFrame) -> DataFrame:
+    """The income mart from the ``lines`` and ``revenue`` of each buyer and state key."""
     lookup = broadcast_if_small(states.select("state_fips"))
     return (per_buyer_state
             .join(lookup, per_buyer_state["state_key"] == lookup["state_fips"], "inner")
@@ -187,6 +217,11 @@ def mart_revenue_vs_income(fact: DataFrame, states: DataFrame, dates: DataFrame,
     per_state_year = (_fact_on_calendar(fact, dates)
                       .groupBy("state_key", "year")
                       .agg(F.count("*").alias("lines"), F.sum("order_value").alias("revenue")))
+    return revenue_vs_income(per_state_year, states, demographics)
+
+
+def revenue_vs_income(per_state_year: DataFrame, states: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The census mart from the ``lines`` and ``revenue`` of each state key and year."""
     lookup = broadcast_if_small(states.select("state_fips", "state_name"))
     grouped = (per_state_year
                .join(lookup, per_state_year["state_key"] == lookup["state_fips"], "inner")

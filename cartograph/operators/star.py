@@ -167,7 +167,12 @@ def dim_product(enriched: DataFrame) -> DataFrame:
     counts, so a hot product reaches the shuffle as a handful of rows.  Ties
     go to the smallest title (NULL last), then the smallest category.
     """
-    pairs = enriched.groupBy("product_key", "title", "category").agg(F.count("*").alias("lines"))
+    return most_frequent_titles(
+        enriched.groupBy("product_key", "title", "category").agg(F.count("*").alias("lines")))
+
+
+def most_frequent_titles(pairs: DataFrame) -> DataFrame:
+    """The product dimension from the ``lines`` of each product, title and category."""
     best = Window.partitionBy("product_key").orderBy(
         F.col("lines").desc(), F.col("title").asc_nulls_last(), F.col("category").asc_nulls_last())
     return (pairs

@@ -38,7 +38,7 @@ from cartograph.operators import star as R
 from cartograph.operators import staging as S
 from cartograph.operators.analytics import categories, cohorts, income, sales, segments
 from cartograph.operators.analytics.selection import selected
-from cartograph.plans import annual, ingest
+from cartograph.plans import annual, ingest, refresh
 from cartograph.plans.build import MART_NAMES, input_fingerprint, star_for, store_for
 from cartograph.session import apply_runtime_conf
 from cartograph.sources import vetting
@@ -803,3 +803,8 @@ def state_income_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue growth per state and year beside the latest census income."""
     star = star_for(spark, tables_dir)
     return growth.state_income_growth(star.fct_orders, star.stg_state_demographics, star.as_of)
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the marts up to date with all landed files; per mart how many rows changed."""
+    return refresh.refresh_marts(star_for(spark, tables_dir), read_table(spark, tables_dir, "landing_lines"))
