@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from cartograph.llm import textbuffers as tb
 from cartograph.llm.labels import bounded_sample, held_out
@@ -27,7 +29,7 @@ from cartograph.sources.tables import read_table
 UNDETERMINED = "und"
 ORDER = 5
 SAMPLE_PER_LANGUAGE = 800
-MAX_NODES = 150_000
+MAX_NODES = 40_000
 _CACHE_BITS = 20
 
 
@@ -114,7 +116,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", o
     rows = labelled.select(F.col(lang_col).cast("string").alias("label"),
                            F.col(text_col).cast("string").alias("text")).where("text is not null")
     counts = count_grams(bounded_sample(rows, "label", per_language), order)
-    nodes = counts.orderBy(F.desc("n"), "gram", "label").limit(max_nodes).toPandas()
+    most = Window.partitionBy("label").orderBy(F.desc("n"), "gram")
+    nodes = counts.withColumn("place", F.row_number().over(most)).where(F.col("place") <= max_nodes)
+    nodes = nodes.drop("place").toPandas()
     return _freeze(nodes, order)
 
 
@@ -244,7 +248,8 @@ def identify(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id",
     text = F.col(text_col).cast("string")
     source = docs.select(F.col(id_col).alias("id"), text.alias("text"),
                          F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    out = source.mapInArrow(run, f"id {key.simpleString()}, lang_pred string, score double")
+    schema = T.StructType().add("id", key).add("lang_pred", "string").add("score", "double")
+    out = source.mapInArrow(run, schema)
     return out.withColumnRenamed("id", id_col)
 
 

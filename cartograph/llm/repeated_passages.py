@@ -26,7 +26,7 @@ from cartograph.sources.tables import read_table
 PHRASE_WORDS = 7
 _TAG = np.uint64(0xD6E8FEB86659FD93)
 _PARTS_PER_INPUT = 16
-_WINDOWS = ("part long, phrases array<long>, docs array<long>, starts array<int>, "
+_WINDOWS = ("part long, phrases array<long>, docs array<long>, marks array<int>, starts array<int>, "
             "counts array<int>, tags array<int>")
 
 
@@ -41,7 +41,8 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _windows(ids: np.ndarray, words: np.ndarray, rows: np.ndarray, size: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _windows(ids: np.ndarray, marks: np.ndarray, words: np.ndarray, rows: np.ndarray, size: int,
+             parts: int) -> Iterator[pa.RecordBatch]:
     """Rows of windows to compare with other documents, and of those settled here.
 
     ``ids`` ascend.  Where documents of this slice share a window, only the
@@ -78,16 +79,16 @@ def _windows(ids: np.ndarray, words: np.ndarray, rows: np.ndarray, size: int, pa
 
     yield pa.RecordBatch.from_arrays(
         [pa.array(part[bounds[:-1]]), lists(smallest[runs].view(np.int64)), lists(ids[row[runs]]),
-         lists(start[runs].astype(np.int32)), lists(counts.astype(np.int32)),
+         lists(marks[row[runs]]), lists(start[runs].astype(np.int32)), lists(counts.astype(np.int32)),
          pa.ListArray.from_arrays(tag_bounds, pa.array(tags))],
-        ["part", "phrases", "docs", "starts", "counts", "tags"])
+        ["part", "phrases", "docs", "marks", "starts", "counts", "tags"])
 
 
 def _settle(table: pa.Table) -> pa.RecordBatch | None:
-    """Runs of windows that start in a document of smaller id as well: id, start, count."""
-    phrases, docs, starts, counts, tags = (
+    """Runs of windows that start in a document of smaller id as well: id, mark, start, count."""
+    phrases, docs, marks, starts, counts, tags = (
         np.concatenate([x.values.to_numpy() for x in table[c]])
-        for c in ("phrases", "docs", "starts", "counts", "tags"))
+        for c in ("phrases", "docs", "marks", "starts", "counts", "tags"))
     if table["part"][0].as_py() >= 0:
         run = np.repeat(np.arange(len(counts)), counts)
         keys = tb.mixed(phrases.view(np.uint64)[run] + tags.view(np.uint32) * _TAG)
@@ -101,14 +102,17 @@ def _settle(table: pa.Table) -> pa.RecordBatch | None:
         counts = np.diff(np.append(at, len(run)))
         at, counts = at[found[at]], counts[found[at]]
         offset = at - np.searchsorted(run, run[at])
-        docs, starts = docs[run[at]], starts[run[at]] + offset
+        docs, marks, starts = docs[run[at]], marks[run[at]], starts[run[at]] + offset
     return pa.RecordBatch.from_arrays(
-        [pa.array(docs), pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32))],
-        ["id", "start", "count"])
+        [pa.array(docs), pa.array(marks), pa.array(starts.astype(np.int32)), pa.array(counts.astype(np.int32))],
+        ["id", "mark", "start", "count"])
 
 
 def recurring_windows(docs: DataFrame, size: int) -> DataFrame:
-    """Runs of word windows of ``docs`` (id, text) that a document of smaller id has: id, start, count."""
+    """Runs of word windows that a document of smaller id has: id, mark, start, count.
+
+    ``docs`` has the columns id, mark and text, where ``mark`` tells texts under one id apart.
+    """
     parts = docs.rdd.getNumPartitions() * _PARTS_PER_INPUT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +120,10 @@ def recurring_windows(docs: DataFrame, size: int) -> DataFrame:
             part = part.sort_by("id")
             data, offsets = tb.flat(part["text"])
             start, end, rows = tb.word_spans(data, offsets)
-            yield from _windows(part["id"].to_numpy(), tb.word_hashes(data, start, end), rows, size, parts)
+            yield from _windows(part["id"].to_numpy(), part["mark"].to_numpy(), tb.word_hashes(data, start, end), rows, size, parts)
 
-    return map_groups(docs.mapInArrow(run, _WINDOWS), ["part"], _settle, "id long, start int, count int")
+    return map_groups(docs.mapInArrow(run, _WINDOWS), ["part"], _settle,
+                      "id long, mark int, start int, count int")
 
 
 def _covered(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -196,15 +201,17 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
     A word goes if a window of ``size`` words (at least 7) around it also starts
     in a document with a smaller id.  Texts without such words stay as they
     are, null texts become empty.  Rows without an id are left out.  Repeated
-    rows have the same id, so they do not count as each other's copies.
+    rows have the same id, so they do not count as each other's copies; nor do
+    different texts under one id.
     """
     if size < PHRASE_WORDS:
         raise ValueError(f"windows need at least {PHRASE_WORDS} words")
     tb.small_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"),
                          F.col(text_col).cast("string").alias("text"),
+                         F.hash(F.col(text_col).cast("string")).alias("mark"),
                          *[F.col(c).alias(f"kept_{k}") for k, c in enumerate(keep)]).where("id is not null")
-    runs = recurring_windows(source.select("id", "text"), size).groupBy("id").agg(
+    runs = recurring_windows(source.select("id", "mark", "text"), size).groupBy("id", "mark").agg(
         F.collect_list(F.struct("start", "count")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +223,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
 
     fields = ["id long", "text string", "n_words long", "n_removed long",
               *(f"kept_{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(keep))]
-    cut = source.join(runs, "id", "left").mapInArrow(run, ", ".join(fields))
+    cut = source.join(runs, ["id", "mark"], "left").mapInArrow(run, ", ".join(fields))
     return cut.withColumnsRenamed({"id": id_col, **{f"kept_{k}": c for k, c in enumerate(keep)}})
 
 

@@ -98,7 +98,7 @@ class Copies:
 
 
 def _settle(table: pa.Table, size: int) -> pa.RecordBatch | None:
-    """Runs of windows that occur twice among stretches: id, start, count."""
+    """Runs of windows that occur twice among stretches: id, mark, start, count."""
     table = table.combine_chunks()
     column = table["text"]
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -121,11 +121,12 @@ def _settle(table: pa.Table, size: int) -> pa.RecordBatch | None:
     first, count = first[repeated[first]], count[repeated[first]]
     start = table["start"].to_numpy()[row[first]] + at[first] - offsets[row[first]]
     return pa.RecordBatch.from_arrays(
-        [pa.array(table["id"].to_numpy()[row[first]]), pa.array(start), pa.array(count)], ["id", "start", "count"])
+        [*(pa.array(table[c].to_numpy()[row[first]]) for c in ("id", "mark")), pa.array(start), pa.array(count)],
+        ["id", "mark", "start", "count"])
 
 
 def candidate_stretches(docs: DataFrame, size: int) -> DataFrame:
-    """Stretches that may hold a repeated window: part, id, start, count, text.
+    """Stretches that may hold a repeated window: part, id, mark, start, count, text.
 
     Stretches with the same anchor have the same part.  Those without a text equal
     two others, so that all their ``count`` windows are repeated.
@@ -151,28 +152,31 @@ def candidate_stretches(docs: DataFrame, size: int) -> DataFrame:
                 texts = pc.if_else(pa.array(copies.known(texts)), pa.scalar(None, pa.binary()), texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((tb.mixed(anchor[cut]) % np.uint64(parts)).astype(np.int64)),
-                     part["id"].take(pa.array(row[cut])), pa.array(start[cut] - offsets[row[cut]]),
-                     pa.array(count[cut]), texts], ["part", "id", "start", "count", "text"])
+                     *(part[c].take(pa.array(row[cut])) for c in ("id", "mark")), pa.array(start[cut] - offsets[row[cut]]),
+                     pa.array(count[cut]), texts], ["part", "id", "mark", "start", "count", "text"])
 
     candidates = docs.join(recurring_anchors(docs, size), "id")
-    return candidates.mapInArrow(run, "part long, id long, start long, count long, text binary")
+    return candidates.mapInArrow(run, "part long, id long, mark int, start long, count long, text binary")
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """Runs of windows of ``size`` bytes that also start elsewhere: id, start, count."""
+    """Runs of windows of ``size`` bytes that also start elsewhere: id, mark, start, count.
+
+    ``docs`` has the columns id, mark and text, where ``mark`` tells texts under one id apart.
+    """
 
     def settle(table: pa.Table) -> pa.RecordBatch | None:
         known = pc.is_null(table["text"])
         compared = table.filter(pc.invert(known))
         found = pa.Table.from_batches([_settle(compared, size)]) if len(compared) else None
-        rest = table.filter(known).select(["id", "start", "count"])
+        rest = table.filter(known).select(["id", "mark", "start", "count"])
         both = pa.concat_tables([rest, found]) if found is not None else rest
         return both.combine_chunks().to_batches()[0] if len(both) else None
 
     # Known stretches need no company and go to parts of their own, however many there are.
     spread = F.when(F.col("text").isNull(), -1 - F.pmod(F.xxhash64("id", "start"), F.lit(1 << 12)))
     stretched = candidate_stretches(docs, size).withColumn("part", F.coalesce(spread, F.col("part")))
-    return map_groups(stretched, ["part"], settle, "id long, start long, count long")
+    return map_groups(stretched, ["part"], settle, "id long, mark int, start long, count long")
 
 
 def _cut(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
@@ -208,19 +212,21 @@ def remove_repeated_strings(docs: DataFrame, size: int = 400, id_col: str = "doc
     A byte of the UTF-8 text goes if a string of ``size`` bytes around it also
     starts anywhere else, in the same document or another.  All occurrences
     go, the first one included.  ``n_spans`` counts the stretches removed.  Null
-    texts are empty and rows without an id are left out.  Ids must not repeat.
+    texts are empty and rows without an id are left out.  Where ids repeat, each row
+    is a text of its own.
     """
     tb.small_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"),
-                         F.col(text_col).cast("string").alias("text")).where("id is not null")
-    runs = materialize(repeated_windows(source, size).groupBy("id").agg(
+                         F.col(text_col).cast("string").alias("text"),
+                         F.hash(F.col(text_col).cast("string")).alias("mark")).where("id is not null")
+    runs = materialize(repeated_windows(source, size).groupBy("id", "mark").agg(
         F.collect_list(F.struct("start", "count")).alias("runs")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tb.slices(batches, "text"):
             yield _cut(part, size)
 
-    cut = source.join(runs, "id", "left").mapInArrow(
+    cut = source.join(runs, ["id", "mark"], "left").mapInArrow(
         run, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return cut.withColumnRenamed("id", id_col)
 

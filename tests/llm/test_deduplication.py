@@ -78,7 +78,7 @@ def test_text_without_repeats_stays_as_it_is(spark):
 def test_few_copies_of_a_common_footer_are_compared(spark):
     footer = "all rights reserved " * 3 + "".join(f"{k} " for k in range(150))
     docs = documents(spark, [f"page {k} {footer}" for k in range(600)]).select(
-        F.col("doc_id").alias("id"), "text").coalesce(2)
+        F.col("doc_id").alias("id"), F.lit(0).alias("mark"), "text").coalesce(2)
     sent = repeated_strings.candidate_stretches(docs, 100).where("text is not null")
     tasks = sent.rdd.getNumPartitions()
     assert sent.groupBy("text").count().agg(F.max("count")).first()[0] <= 2 * tasks < 600
@@ -102,6 +102,20 @@ def test_repeated_strings_equal_all_windows(spark):
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(text), gone.sum(), spans)
 
 
+def test_texts_under_one_id_are_cut_each_by_itself(spark):
+    shared = " ".join(f"shared{k}" for k in range(40))
+    long = " ".join(f"own{k}" for k in range(300))
+    docs = spark.createDataFrame([(1, shared), (2, f"{long} {shared} end"), (2, "short"), (2, f"a {shared}"), (2, None)],
+                                 "doc_id long, text string")
+    cut = repeated_passages.remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in cut) == [
+        (1, 40, 0), (2, 0, 0), (2, 1, 0), (2, 41, 40), (2, 341, 40)]
+    cut = repeated_strings.remove_repeated_strings(docs, 100).collect()
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans) for r in cut) == [
+        (0, 0, 0), (5, 0, 0), (len(shared), len(shared), 1), (len(shared) + 2, len(shared) + 1, 1),
+        (len(long) + len(shared) + 5, len(shared) + 1, 1)]
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, repeated_passages.remove_repeated_passages,
     repeated_strings.remove_repeated_strings])
