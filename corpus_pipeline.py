@@ -37,11 +37,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     trees = language_id.train(docs)
     if not trees.languages:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    found = language_id.identify(docs, trees).dropDuplicates(["doc_id"])
-    found = found.select(F.col("doc_id").alias("id"), "lang_pred")
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")))
-            .where(F.col("lang_pred") != language_id.UNDETERMINED)
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+    # Whole rows take the place of ids, so nothing has to be joined again.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language_id.identify(rows, trees, "row").where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
