@@ -29,7 +29,7 @@ from cartograph.sources.tables import read_table
 UNDETERMINED = "und"
 ORDER = 5
 SAMPLE_PER_LANGUAGE = 800
-MAX_NODES = 100_000
+MAX_NODES = 40_000
 _CACHE_BITS = 20
 
 
