@@ -1,13 +1,12 @@
-"""Approximate aggregates cheap enough for every dashboard refresh.
+"""Buyer counts and value quantiles cheap enough for every dashboard refresh.
 
-Both operators keep mergeable sketches in the partial aggregate, so the
-map side reduces each task's lines to one small sketch per group before
-anything is shuffled, and the sketches can be stored and merged later.
+The map side reduces each task's lines to one small sketch per group, or to
+one count per product and value, before anything is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
@@ -17,9 +16,8 @@ from cartograph.functions.joins import broadcast_if_small
 # standard error of about 0.8%.
 HLL_LG_K = 14
 
-# Accuracy parameter of the quantile digest: the rank error is at most
-# about 1 / accuracy of the line count.
-QUANTILE_ACCURACY = 10_000
+# Percentiles of the line value: median, 90th and 99th.
+PERCENTS = (50, 90, 99)
 
 
 def approx_distinct_buyers(fact: DataFrame, dates: DataFrame, states: DataFrame) -> DataFrame:
@@ -45,13 +43,23 @@ def approx_distinct_buyers(fact: DataFrame, dates: DataFrame, states: DataFrame)
 
 
 def approx_order_value_quantiles(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile line value per category."""
-    quantiles = F.percentile_approx(F.col("order_value").cast("double"),
-                                    [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (fact.join(products.select("product_key", "category"), "product_key", "inner")
-            .groupBy("category")
-            .agg(F.count("*").alias("lines"), quantiles.alias("_q"))
-            .select("category", "lines",
-                    F.col("_q")[0].alias("p50_value"),
-                    F.col("_q")[1].alias("p90_value"),
-                    F.col("_q")[2].alias("p99_value")))
+    """Median, 90th and 99th percentile line value per category.
+
+    Prices repeat, so the lines of a product shrink to one count per value
+    before they are joined and ranked.  A percentile is the smallest value
+    with at least that share of the category's lines at or below it.  Lines
+    without a value count as lines only.
+    """
+    counts = (fact.groupBy("product_key", F.col("order_value").cast("double").alias("value"))
+              .agg(F.count("*").alias("n"))
+              .join(products.select("product_key", "category"), "product_key")
+              .groupBy("category", "value").agg(F.sum("n").alias("n")))
+    category = Window.partitionBy("category")
+    valued = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+    upto = category.orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select("category", "value", "n", F.sum(valued).over(upto).alias("_rank"),
+                           F.sum(valued).over(category).alias("_valued"))
+    return ranked.groupBy("category").agg(
+        F.sum("n").alias("lines"),
+        *[F.min(F.when(F.col("_rank") * 100 >= F.col("_valued") * p, F.col("value"))).alias(f"p{p}_value")
+          for p in PERCENTS])

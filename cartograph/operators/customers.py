@@ -103,7 +103,8 @@ def churn_risk(fact: DataFrame, cutoff: dt.date = dt.date(2023, 12, 31),
 
     known = fact.filter(F.col("date_key") <= F.lit(cutoff))
     train_at = cutoff - dt.timedelta(days=horizon_days)
-    training = churn_training_set(known, train_at, horizon_days, population_days)
+    # Scaling and regression both read the rows, so they are computed once.
+    training = materialize(churn_training_set(known, train_at, horizon_days, population_days))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartograph.functions.joins import broadcast_if_small
 from cartograph.operators.star import UNKNOWN_PRODUCT_KEY, UNKNOWN_STATE_KEY
 
 MONEY = "decimal(38,2)"
@@ -128,7 +129,7 @@ def population_weighted_sales(staged: DataFrame, survey: DataFrame, demographics
     """
     states = demographics.select(F.upper("state_name").alias("home")).distinct()
     homes = (survey.select("survey_responseid", F.upper("state").alias("home"))
-             .join(F.broadcast(states), "home")  # a row per state
+             .join(broadcast_if_small(states), "home")
              .groupBy("survey_responseid")
              .agg(F.min("home").alias("home"), F.max("home").alias("_other"))
              .filter((F.col("home") == F.col("_other")) & F.col("survey_responseid").isNotNull())
@@ -140,7 +141,7 @@ def population_weighted_sales(staged: DataFrame, survey: DataFrame, demographics
     spent = (staged.groupBy("survey_responseid", F.col("order_year").alias("year"),
                             F.coalesce("product_code", F.lit(UNKNOWN_PRODUCT_KEY)).alias("product_key"))
              .agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")))
-    return (spent.join(homes, "survey_responseid").join(F.broadcast(weights), ["home", "year"])
+    return (spent.join(homes, "survey_responseid").join(broadcast_if_small(weights), ["home", "year"])
             .join(products.select("product_key", "category"), "product_key")
             .groupBy("year", "category")
             .agg(F.sum("revenue").cast(MONEY).alias("panel_revenue"),

@@ -45,6 +45,7 @@ from cartograph.sources import vetting
 from cartograph.sources.census import census_load_problems
 from cartograph.sources.census import load_census as _load_census
 from cartograph.sources.landing import parse_survey_fields
+from cartograph.sources.store import TableStore
 from cartograph.sources.tables import read_raw_tables, read_table
 
 
@@ -624,25 +625,29 @@ def category_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_category.unionByName(by_state)
 
 
+def _publish(store: TableStore, mart: DataFrame, table: str, view: str) -> DataFrame:
+    """Write a mart as the new snapshot of ``table`` and show it as ``view``."""
+    # Dashboards select years, so year-partitioned marts let reads prune.
+    year = next((c for c in ("year", "cohort_year") if c in mart.columns), None)
+    published = store.write(mart, table, partition_by=(year,) if year else ())
+    published.createOrReplaceTempView(view)
+    return published
+
+
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every delivery mart as a table and register it as a view.
+    """Write every delivery mart as a table and register it as a view of its name.
 
-    Marts with a year column are partitioned by it.  Returns one row per
-    mart: its name, the folder of its snapshot and its row count.
+    Marts are published as they are, and never replace the versions that
+    ``audit_and_publish_marts`` has passed.  Marts with a year column are
+    partitioned by it.  Returns one row per mart: its name, the folder of its
+    snapshot and its row count.
     """
-    star = star_for(spark, tables_dir)
+    star, store = star_for(spark, tables_dir), store_for(spark, tables_dir)
     summaries = []
     for name in MART_NAMES:
-        mart = star.mart(name)
-        # Dashboards select years, so year-partitioned marts let reads prune.
-        year = next((c for c in ("year", "cohort_year") if c in mart.columns), None)
-        published = f"published_{name}"
-        table = star.store.write(mart, published, partition_by=(year,) if year else ())
-        table.createOrReplaceTempView(name)
-        summaries.append(table.agg(F.count("*").alias("rows"))
-                         .select(F.lit(name).alias("mart"),
-                                 F.lit(star.store.latest_path(published)).alias("path"),
-                                 "rows"))
+        table = f"published_{name}"
+        summaries.append(_publish(store, star.mart(name), table, name).agg(F.count("*").alias("rows"))
+                         .select(F.lit(name).alias("mart"), F.lit(store.latest_path(table)).alias("path"), "rows"))
     result = summaries[0]
     for part in summaries[1:]:
         result = result.unionByName(part)
@@ -717,8 +722,9 @@ def population_weighted_sales(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def audit_and_publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the marts that pass their assertions; the others keep their published version.
+    """Publish the marts that pass their assertions; the others keep the version that last passed.
 
+    The version of ``mart_x`` that last passed is the view ``audited_mart_x``.
     Returns one row per mart.  The violations of each assertion are written to
     the table ``mart_audit``.
     """
@@ -730,7 +736,7 @@ def audit_and_publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = violations.pop("rows")
         failed = sum(n > 0 for n in violations.values())
         if not failed:
-            store.write(mart, f"published_{name}").createOrReplaceTempView(name)
+            _publish(store, mart, f"audited_{name}", f"audited_{name}")
         audited.append((name, rows, failed, sum(violations.values()), not failed))
         found += [(name, check, n) for check, n in violations.items()]
     store.write(spark.createDataFrame(found, "model string, check string, failures long"), "mart_audit")

@@ -40,3 +40,12 @@ def test_quantiles_within_one_percent_of_rank(spark, data_dir):
             ranks = [i + 1 for i, v in enumerate(ordered) if v == value]
             assert ranks, (r.category, q, value)
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_quantiles_count_repeated_values_and_skip_missing_ones(spark):
+    # Made-up lines: 98 of 1.00, one of 5.00 and one of 7.00 over two products, and one without a value.
+    lines = [("A", 1)] * 60 + [("B", 1)] * 38 + [("A", 5), ("B", 7), ("B", None), ("C", None)]
+    fact = spark.createDataFrame(lines, "product_key string, order_value int")
+    products = spark.createDataFrame([("A", "toy"), ("B", "toy"), ("C", None)], "product_key string, category string")
+    found = {tuple(r) for r in approx_order_value_quantiles(fact, products).collect()}
+    assert found == {("toy", 101, 1.0, 1.0, 5.0), (None, 1, None, None, None)}

@@ -70,6 +70,11 @@ def test_only_passing_marts_are_published(spark, data_dir, folder):
     assert [r.mart for r in found] == list(reports.MART_ASSERTIONS)
     failures = {r.model for r in jobs.mart_audit(spark, str(data_dir / folder)).filter("failures > 0").collect()}
     assert {r.mart for r in found if not r.published} == failures
+    # A later publication of all marts, failing ones included, leaves the audited versions alone.
+    jobs.publish_marts(spark, str(data_dir / folder))
+    for r in found:
+        assert spark.catalog.tableExists(f"audited_{r.mart}") == r.published
+        assert spark.catalog.tableExists(r.mart)
 
 
 def test_respondents_speak_for_their_state(spark):
