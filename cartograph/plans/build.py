@@ -69,12 +69,19 @@ class StarSchema:
         rows, its totals); storing the small aggregate once per build keeps
         every widget from re-aggregating the fact.
         """
-        if name not in self._marts:
-            if self.store.exists(name):
-                self._marts[name] = self.store.read(name)
-            else:
-                self._marts[name] = self.store.write(_MART_BUILDERS[name](self), name)
-        return self._marts[name]
+        return self.marts((name,))[name]
+
+    def marts(self, names: tuple[str, ...]) -> dict[str, DataFrame]:
+        """Several delivery marts by name; those not stored yet are built side by side."""
+        missing = {}
+        for name in names:
+            if name not in self._marts:
+                if self.store.exists(name):
+                    self._marts[name] = self.store.read(name)
+                else:
+                    missing[name] = _MART_BUILDERS[name](self)
+        self._marts.update(self.store.write_all(missing))
+        return {name: self._marts[name] for name in names}
 
 
 _MART_BUILDERS = {
@@ -109,8 +116,9 @@ def build_star_schema(raw: RawTables, store: TableStore,
     Each rebuild writes new snapshots, replacing every table in full; two
     builds over the same input produce the same tables.
     """
-    raw_census = store.write(load_census(raw.census_responses), "raw_census")
-    staged = store.write(S.stg_purchases(raw.purchases, min_date, as_of), "stg_purchases")
+    inputs = store.write_all({"raw_census": load_census(raw.census_responses),
+                              "stg_purchases": S.stg_purchases(raw.purchases, min_date, as_of)})
+    raw_census, staged = inputs["raw_census"], inputs["stg_purchases"]
     stg_survey = S.stg_survey(raw.survey)
     demographics = S.stg_state_demographics(raw_census)
     codes = S.stg_state_codes(raw.state_codes)
@@ -118,6 +126,14 @@ def build_star_schema(raw: RawTables, store: TableStore,
     # groups cover narrow date ranges and date filters skip most of them.
     enriched = store.write(R.orders_enriched(staged, stg_survey, codes, demographics)
                            .sortWithinPartitions("order_date"), "orders_enriched")
+    tables = store.write_all({
+        "fct_orders": R.fct_orders(enriched).sortWithinPartitions("date_key"),
+        "dim_date": R.dim_date(enriched),
+        "dim_user": R.dim_user(enriched),
+        "dim_product": R.dim_product(enriched),
+        "dim_state": R.dim_state(codes),
+        "dim_state_demographics": R.dim_state_demographics(enriched),
+    })
     star = StarSchema(
         store=store, raw=raw, min_date=min_date, as_of=as_of,
         staged_purchases=staged,
@@ -126,14 +142,7 @@ def build_star_schema(raw: RawTables, store: TableStore,
         stg_state_demographics=demographics,
         state_codes=codes,
         orders_enriched=enriched,
-        fct_orders=store.write(R.fct_orders(enriched).sortWithinPartitions("date_key"),
-                               "fct_orders"),
-        dim_date=store.write(R.dim_date(enriched), "dim_date"),
-        dim_user=store.write(R.dim_user(enriched), "dim_user"),
-        dim_product=store.write(R.dim_product(enriched), "dim_product"),
-        dim_state=store.write(R.dim_state(codes), "dim_state"),
-        dim_state_demographics=store.write(R.dim_state_demographics(enriched),
-                                           "dim_state_demographics"),
+        **tables,
         census_problems=census_load_problems(raw.census_responses),
     )
     store.write(store.spark.createDataFrame([(min_date, as_of)], "min_date date, as_of date"),

@@ -485,7 +485,7 @@ def warehouse_frames(spark: SparkSession, tables_dir: str,
         "dim_state_demographics": star.dim_state_demographics,
     }
     if include_marts:
-        frames.update({name: star.mart(name) for name in MART_NAMES})
+        frames.update(star.marts(MART_NAMES))
     return frames
 
 
@@ -644,9 +644,9 @@ def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     star, store = star_for(spark, tables_dir), store_for(spark, tables_dir)
     summaries = []
-    for name in MART_NAMES:
+    for name, mart in star.marts(MART_NAMES).items():
         table = f"published_{name}"
-        summaries.append(_publish(store, star.mart(name), table, name).agg(F.count("*").alias("rows"))
+        summaries.append(_publish(store, mart, table, name).agg(F.count("*").alias("rows"))
                          .select(F.lit(name).alias("mart"), F.lit(store.latest_path(table)).alias("path"), "rows"))
     result = summaries[0]
     for part in summaries[1:]:

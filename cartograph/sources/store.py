@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -81,6 +82,14 @@ class TableStore:
         # Partition columns come back last; restore the written order.
         return self.spark.read.parquet(path).select(*df.columns)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write tables that don't depend on each other side by side.
+
+        Small tables fill the executors that the last tasks of large ones leave idle.
+        """
+        with ThreadPoolExecutor(max(1, len(tables))) as pool:
+            return dict(zip(tables, pool.map(self.write, tables.values(), tables), strict=True))
+
     def latest_path(self, name: str) -> str | None:
         if name in self._latest:
             return self._latest[name]
