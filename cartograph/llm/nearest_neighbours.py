@@ -10,6 +10,10 @@ Hashes tell directions only, so vectors are searched in bands of similar
 length, where the largest inner products belong to near directions.  Bands of
 few vectors are searched whole.
 
+Vectors are dealt into parts, each with tables of its own, and queries into
+blocks.  One task searches one part for one block, so a vector is sent once per
+block of queries and a query once per part.
+
 The share of cells that is probed sets recall: with 12 tables and 2.5 % of the
 cells, 96 % of the 20 nearest of 50,000 directions without any clusters were
 found.
@@ -22,9 +26,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from cartograph.functions.materialize import materialize
 from cartograph.llm.grouping import map_groups
@@ -33,8 +37,11 @@ from cartograph.sources.tables import read_table
 TABLES = 12
 PROBED_SHARE = 0.025
 CELL_VECTORS = 25
-GROUP_VECTORS = 4_096
 WHOLE_VECTORS = 500
+PARTS = 16  # of a table whose parts are neither small nor full
+PART_VECTORS = 8_192
+PART_VALUES = 1 << 22
+BLOCK_QUERIES = 16_384
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -54,44 +61,36 @@ class CrossPolytope:
 
     dims: int
     second: int
-    tables: int
-    groups: int
     probes: int
 
     @classmethod
-    def of(cls, dims: int, total: int, tables: int, probed_share: float) -> CrossPolytope:
+    def of(cls, dims: int, total: int, probed_share: float) -> CrossPolytope:
         """Tables for ``total`` vectors, of which each query meets about ``probed_share``."""
         second, width = 1, 1 << dims.bit_length()
         while 2 * width * 2 * second * CELL_VECTORS < total and second < width:
             second *= 2
         cells = 2 * width * 2 * second
         probes = max(math.ceil(cells * probed_share), math.ceil(cells * min(1.0, WHOLE_VECTORS / max(total, 1))))
-        return cls(dims, second, tables, max(1, math.ceil(total / GROUP_VECTORS)), min(cells, probes))
-
-    @classmethod
-    def whole(cls, dims: int, total: int) -> CrossPolytope:
-        """One table of which each query probes every cell, none without vectors."""
-        return cls.of(dims, total, min(1, total), 1.0)
+        return cls(dims, second, min(cells, probes))
 
     @property
     def width(self) -> int:
         return 1 << self.dims.bit_length()
 
-    def units(self, vectors: np.ndarray) -> np.ndarray:
-        """The directions of vectors, filled up with zeros to the width."""
-        out = np.zeros((len(vectors), self.width))
-        out[:, :self.dims] = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        return out / np.linalg.norm(out, axis=1, keepdims=True)
+    @property
+    def cells(self) -> int:
+        return 2 * self.width * 2 * self.second
 
     def nearness(self, units: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
         """Projections on the signed axes of the two hashes of ``table``."""
         signs = np.random.default_rng(1_000 + table).choice([-1.0, 1.0], (2, 3, self.width))
         out = []
         for turn, width in ((signs[0], self.width), (signs[1], self.second)):
-            rotated = units
+            rotation = np.eye(self.dims, self.width)
             for flips in turn:
-                rotated = hadamard(rotated * flips)
-            out.append(np.concatenate([rotated[:, :width], -rotated[:, :width]], axis=1))
+                rotation = hadamard(rotation * flips)
+            rotated = units @ rotation[:, :width]
+            out.append(np.concatenate([rotated, -rotated], axis=1))
         return out[0], out[1]
 
     def cell(self, units: np.ndarray, table: int) -> np.ndarray:
@@ -99,10 +98,12 @@ class CrossPolytope:
         return first.argmax(axis=1) * 2 * self.second + second.argmax(axis=1)
 
     def probed(self, units: np.ndarray, table: int) -> np.ndarray:
-        """The ``probes`` cells nearest to each query, by what their axes fall short."""
+        """For each query and cell, whether it is one of the ``probes`` nearest by what its axes fall short."""
         short = [(n.max(axis=1, keepdims=True) - n) ** 2 for n in self.nearness(units, table)]
         total = (short[0][:, :, None] + short[1][:, None, :]).reshape(len(units), -1)
-        return np.argpartition(total, self.probes - 1, axis=1)[:, :self.probes]
+        out = np.zeros(total.shape, bool)
+        np.put_along_axis(out, np.argpartition(total, self.probes - 1, axis=1)[:, :self.probes], True, axis=1)
+        return out
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, dims: int) -> np.ndarray:
@@ -112,73 +113,58 @@ def _matrix(column: pa.ChunkedArray | pa.Array, dims: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, dims).astype(np.float64)
 
 
-def _placed(vectors: DataFrame, bands: list[CrossPolytope], asking: bool) -> DataFrame:
-    """Rows of table, part of the table and cells for each vector in its band, or for each query in all."""
-
-    def run(batches):
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1_024):
-                yield from place(batch.slice(low, 1_024))
-
-    def place(rows):
-        first = 0  # tables are numbered through all bands
-        for number, hashing in enumerate(bands):
-            part = rows if asking else rows.filter(pc.equal(rows["band"], number))
-            units = hashing.units(_matrix(part["vector"], hashing.dims)) if part.num_rows else None
-            for table in range(hashing.tables if part.num_rows else 0):
-                cells = hashing.probed(units, table) if asking else hashing.cell(units, table)[:, None]
-                cells.sort(axis=1)
-                order = np.argsort(cells % hashing.groups, axis=1, kind="stable")
-                cells = np.take_along_axis(cells, order, axis=1).ravel()
-                row = np.repeat(np.arange(part.num_rows), cells.size // part.num_rows)
-                group = cells % hashing.groups
-                start = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (group[1:] != group[:-1])))
-                take = pa.array(row[start])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), first + table, np.int32)), pa.array(group[start].astype(np.int32)),
-                     pa.ListArray.from_arrays(np.append(start, len(cells)).astype(np.int32),
-                                              pa.array(cells.astype(np.int32))),
-                     part["vid"].take(take), part["vector"].take(take)],
-                    ["table", "part", "cells", "vid", "vector"])
-            first += hashing.tables
-
-    return vectors.select("vid", "vector", *[] if asking else ["band"]).mapInArrow(
-        run, "table int, part int, cells array<int>, vid long, vector array<double>")
-
-
-def _length_band() -> Column:
-    """The power of two nearest to the length of ``vector``."""
-    top = F.array_max(F.transform("vector", F.abs))
-    squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + (x / top) * (x / top))
-    return F.round(F.log2(top) + F.log2(squares) / 2).cast("int")
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors, and the power of two nearest to the length of each vector."""
+    top = np.abs(vectors).max(axis=1, keepdims=True)
+    units = vectors / top
+    length = np.linalg.norm(units, axis=1, keepdims=True)
+    return units / length, np.round(np.log2(top) + np.log2(length)).astype(int).ravel()
 
 
 def _nearest(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    return np.lexsort((ids, -scores))[:count]
+    """Positions of the ``count`` largest scores, ties by smaller id."""
+    kept = np.arange(len(ids))
+    if len(ids) > count:
+        kept = np.flatnonzero(scores >= np.partition(scores, len(scores) - count)[len(scores) - count])
+    return kept[np.lexsort((ids[kept], -scores[kept]))[:count]]
 
 
-def _search_group(table: pa.Table, dims: int, count: int) -> pa.RecordBatch | None:
-    """The nearest vectors of one part of a table for each query that probes it."""
+def _search_part(table: pa.Table, dims: int, count: int, tables: int, probed_share: float) -> pa.RecordBatch | None:
+    """The nearest vectors of one part for each query of one block."""
     is_query = table["is_query"].to_numpy()
     queries, rows = table.filter(pa.array(is_query)), table.filter(pa.array(~is_query))
     if not len(queries) or not len(rows):
         return None
-    cells = rows["cells"].combine_chunks().flatten().to_numpy()
-    order = np.argsort(cells, kind="stable")
-    cells, ids = cells[order], rows["vid"].to_numpy()[order]
-    vectors = _matrix(rows["vector"], dims)[order]
-    found_ids, found_scores, asked = [], [], []
-    for vid, query, probed in zip(queries["vid"].to_pylist(), _matrix(queries["vector"], dims),
-                                  queries["cells"].to_pylist(), strict=True):
-        low, high = np.searchsorted(cells, probed), np.searchsorted(cells, probed, "right")
-        at = np.concatenate([np.arange(a, b) for a, b in zip(low, high, strict=True)])
-        if len(at):
-            scores = vectors[at] @ query
-            best = _nearest(ids[at], scores, count)
-            asked.append(vid)
-            found_ids.append(ids[at][best])
+    ids, vectors = rows["vid"].to_numpy(), _matrix(rows["vector"], dims)
+    units, lengths = _directions(vectors)
+    searched = np.zeros(len(ids), bool)  # whole, for every query
+    bands = []
+    for length, total in zip(*np.unique(lengths, return_counts=True), strict=True):
+        at = np.flatnonzero(lengths == length)
+        if total <= WHOLE_VECTORS:
+            searched[at] = True
+        else:
+            hashing = CrossPolytope.of(dims, total, probed_share)
+            bands.append((at, hashing, [hashing.cell(units[at], t) for t in range(tables)]))
+    asked, wanted = queries["vid"].to_numpy(), _matrix(queries["vector"], dims)
+    found_ids, found_scores = [], []
+    for low in range(0, len(asked), 256):
+        some = wanted[low:low + 256]
+        directions = _directions(some)[0]
+        probed = [[hashing.probed(directions, t) for t in range(tables)] for _, hashing, _ in bands]
+        for number, query in enumerate(some):
+            met = searched.copy()
+            for (at, _, cells), probes in zip(bands, probed, strict=True):
+                hit = np.zeros(len(at), bool)
+                for cell, probe in zip(cells, probes, strict=True):
+                    hit |= probe[number][cell]
+                met[at] = hit
+            near = np.flatnonzero(met)
+            scores = vectors[near] @ query
+            best = _nearest(ids[near], scores, count)
+            found_ids.append(ids[near][best])
             found_scores.append(scores[best])
-    return _answers(asked, found_ids, found_scores)
+    return _answers(asked.tolist(), found_ids, found_scores)
 
 
 def _answers(asked: list[int], ids: list[np.ndarray], scores: list[np.ndarray]) -> pa.RecordBatch | None:
@@ -191,12 +177,25 @@ def _answers(asked: list[int], ids: list[np.ndarray], scores: list[np.ndarray])
 
 
 def _merge(table: pa.Table, count: int) -> pa.RecordBatch | None:
-    """The nearest of all answers to one query, each vector once."""
+    """The nearest of the answers of all parts to one query."""
     ids = np.concatenate([x.values.to_numpy() for x in table["ids"]])
     scores = np.concatenate([x.values.to_numpy() for x in table["scores"]])
-    ids, first = np.unique(ids, return_index=True)
-    best = _nearest(ids, scores[first], count)
-    return _answers([table["query"][0].as_py()], [ids[best]], [scores[first][best]])
+    best = _nearest(ids, scores, count)
+    return _answers([table["query"][0].as_py()], [ids[best]], [scores[best]])
+
+
+def deal_pairwise(entries: DataFrame, queries: DataFrame, parts: int, blocks: int) -> DataFrame:
+    """Deal entries into parts and queries into blocks, so that each pair meets in one ``part`` and ``block``."""
+    def dealt(count: int) -> Column:
+        return F.pmod(F.xxhash64("vid"), F.lit(count)).cast("int")
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    return entries.select("vid", "vector", F.lit(False).alias("is_query"), dealt(parts).alias("part"),
+                          each(blocks).alias("block")).unionByName(
+        queries.select("vid", "vector", F.lit(True).alias("is_query"), each(parts).alias("part"),
+                       dealt(blocks).alias("block")))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str = "vec_id",
@@ -227,29 +226,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     first = Window.partitionBy("vector").orderBy("id")
     entries = materialize(rows.where(F.size("vector") == most["dims"])
                           .withColumn("place", F.row_number().over(first)).where(F.col("place") <= count + 1)
-                          .groupBy("vector").agg(F.min("id").alias("vid"), F.collect_list("id").alias("members"))
-                          .withColumn("length", _length_band()))
+                          .groupBy("vector").agg(F.min("id").alias("vid"), F.collect_list("id").alias("members")))
     asked = usable(queries).where(F.size("vector") == most["dims"])
     distinct = materialize(asked.groupBy("vector").agg(F.min("id").alias("vid")))
     dims, wanted = most["dims"], count + 1
-    sizes = dict(entries.groupBy("length").count().collect())  # a row per power of two
-    large = sorted(length for length, n in sizes.items() if n > WHOLE_VECTORS)
-    few = sum(n for n in sizes.values() if n <= WHOLE_VECTORS)
-    bands = [CrossPolytope.whole(dims, few), *[
-        CrossPolytope.of(dims, sizes[length], tables, probed_share) for length in large]]
-    band = F.array_position(F.array(*map(F.lit, large)).cast("array<int>"), F.col("length"))
-
-    # A part of a table with many vectors is cut into blocks; queries go to each.
-    placed = _placed(entries.withColumn("band", band), bands, asking=False)
-    blocks = placed.groupBy("table", "part").agg(F.ceil(F.count("*") / (2 * GROUP_VECTORS)).alias("blocks"))
-    placed = placed.join(blocks, ["table", "part"]).withColumn("block", F.pmod(F.xxhash64("vid"), "blocks"))
-    probing = (_placed(distinct, bands, asking=True).join(blocks, ["table", "part"])
-               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    columns = ["table", "part", "block", "cells", "vid", "vector"]
-    together = placed.select(*columns, F.lit(False).alias("is_query")).union(
-        probing.select(*columns, F.lit(True).alias("is_query")))
+    total = entries.count()
+    most_vectors = max(PART_VECTORS, PART_VALUES // dims)
+    parts = math.ceil(total / min(most_vectors, max(PART_VECTORS, total // PARTS)))
+    blocks = math.ceil(max(distinct.count(), 1) / BLOCK_QUERIES)
+    together = deal_pairwise(entries, distinct, parts, blocks)
+    narrow = all(df.schema[vector_col].dataType.elementType == FloatType() for df in (vectors, queries))
+    if narrow:  # half the bytes of the same numbers
+        together = together.withColumn("vector", F.col("vector").cast("array<float>"))
     schema = "query long, ids array<long>, scores array<double>"
-    found = map_groups(together, ["table", "part", "block"], lambda t: _search_group(t, dims, wanted), schema)
+    found = map_groups(together, ["part", "block"], lambda t: _search_part(t, dims, wanted, tables, probed_share),
+                       schema, partitions=4 * parts * blocks)
     merged = map_groups(found, ["query"], lambda t: _merge(t, wanted), schema)
 
     hits = (merged.select("query", F.explode(F.arrays_zip("ids", "scores")).alias("hit"))

@@ -85,6 +85,28 @@ def test_small_tables_are_searched_whole(spark):
     assert nearest_neighbours.nearest_neighbours(table.where("false"), table).count() == 0
 
 
+def test_each_query_meets_each_vector_once_and_is_sent_once_per_part(spark):
+    vectors = spark.range(600).selectExpr("id AS vid", "array(1.0D, id) AS vector")
+    dealt = nearest_neighbours.deal_pairwise(vectors, vectors.where("vid % 20 = 0"), 4, 2).collect()
+    assert len(dealt) == 600 * 2 + 30 * 4
+    groups: dict[tuple, tuple] = {}
+    for r in dealt:
+        groups.setdefault((r.part, r.block), ([], []))[r.is_query].append(r.vid)
+    met = Counter((q, v) for rows, asked in groups.values() for q in asked for v in rows)
+    assert len(met) == 30 * 600 and set(met.values()) == {1}
+
+
+def test_answers_of_several_parts_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "PART_VECTORS", 100)
+    monkeypatch.setattr(nearest_neighbours, "BLOCK_QUERIES", 20)
+    rows = dict(enumerate(np.random.default_rng(5).normal(size=(900, 6)).tolist()))
+    table = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got: dict[int, list] = {}
+    for r in nearest_neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 7).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i, _ in _exact(rows, q, 7)] for q in range(0, 900, 20)}
+
+
 def test_recall_of_embeddings(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     rows = {r.vec_id: r.embedding for r in spark.read.parquet(f"{tables}/embeddings.parquet").collect()}
