@@ -40,10 +40,18 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def read_purchase_stream(spark: SparkSession, source_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw purchase files under ``source_dir`` as a stream, oldest file first."""
+                         max_files_per_trigger: int | None = None,
+                         max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Raw purchase files under ``source_dir`` as a stream, oldest file first.
+
+    A micro-batch takes files up to a number or, if given, up to a number of
+    bytes.  Each one costs a commit of every state partition, so a backlog of
+    many small files is caught up with fastest by size.
+    """
     reader = spark.readStream.schema(RAW_PURCHASES_LOADED).option("latestFirst", "false")
-    if max_files_per_trigger:
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
@@ -77,7 +85,8 @@ def run_purchase_staging(spark: SparkSession, source_dir: str, output_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          max_files_per_trigger: int | None = 1,
                          processing_time: str = "1 minute",
-                         dedup_horizon: str | None = None) -> StreamingQuery:
+                         dedup_horizon: str | None = None,
+                         max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start the staging stream, writing Parquet to ``output_dir``.
 
     The file sink commits each micro-batch in its own metadata log, so
@@ -87,7 +96,8 @@ def run_purchase_staging(spark: SparkSession, source_dir: str, output_dir: str,
     """
     _use_rocksdb(spark)
     staged = staged_purchase_stream(read_purchase_stream(spark, source_dir,
-                                                         max_files_per_trigger),
+                                                         max_files_per_trigger,
+                                                         max_bytes_per_trigger),
                                     dedup_horizon=dedup_horizon)
     writer = (staged.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir)
@@ -137,7 +147,8 @@ def run_state_sales(spark: SparkSession, source_dir: str, survey: DataFrame,
                     state_codes: DataFrame, raw_census: DataFrame, store: TableStore,
                     checkpoint_dir: str, available_now: bool = True,
                     max_files_per_trigger: int | None = 1,
-                    processing_time: str = "1 minute") -> StreamingQuery:
+                    processing_time: str = "1 minute",
+                    max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start the state sales stream; each micro-batch publishes a full snapshot.
 
     The aggregate runs in complete mode and ``foreachBatch`` writes the
@@ -147,7 +158,8 @@ def run_state_sales(spark: SparkSession, source_dir: str, survey: DataFrame,
     """
     _use_rocksdb(spark)
     aggregate = state_sales_stream(read_purchase_stream(spark, source_dir,
-                                                        max_files_per_trigger),
+                                                        max_files_per_trigger,
+                                                        max_bytes_per_trigger),
                                    survey, state_codes, raw_census)
 
     def publish(batch: DataFrame, epoch: int) -> None:

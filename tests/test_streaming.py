@@ -88,3 +88,13 @@ def test_bounded_dedup_state_is_exact_within_its_horizon(spark, tmp_path):
                                      dedup_horizon="30 days").awaitTermination()
     everything = spark.createDataFrame([r for b in batches for r in b], RAW_PURCHASES_LOADED)
     assert _rows(spark.read.parquet(out), KEY) == _rows(S.stg_purchases(everything), KEY)
+
+
+def test_many_small_files_are_one_batch_by_size(spark, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), tmp_path / "ckpt"
+    for batch in BATCHES:
+        _land(spark, feed, batch)
+    streams.run_purchase_staging(spark, feed, out, str(ckpt), max_bytes_per_trigger=1 << 20).awaitTermination()
+    assert [p.name for p in (ckpt / "commits").iterdir() if p.name.isdigit()] == ["0"]
+    everything = spark.createDataFrame([r for b in BATCHES for r in b], RAW_PURCHASES_LOADED)
+    assert _rows(spark.read.parquet(out), KEY) == _rows(S.stg_purchases(everything), KEY)
