@@ -46,6 +46,13 @@ def test_filters_on_state_and_on_month_skip_most_files(spark, data_dir):
         assert read <= (r["count"] / total + 0.3) * len(files)
 
 
+def test_staged_files_are_sorted_by_date(spark, data_dir):
+    staged = jobs.star_for(spark, str(data_dir / "sf0.01")).staged_purchases
+    for file in staged.inputFiles():
+        dates = [r.order_date for r in spark.read.parquet(file).select("order_date").collect()]
+        assert dates == sorted(dates)
+
+
 def _series(spark, values: list[float], category: str = "toy"):
     rows = [(category, dt.date(2018 + k // 12, k % 12 + 1, 1), float(v)) for k, v in enumerate(values) if v is not None]
     return spark.createDataFrame(rows, "category string, month date, total_revenue double")
