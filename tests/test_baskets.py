@@ -74,3 +74,15 @@ def test_frequent_sets_match_brute_force(spark, block_size):
         for k in range(1, len(items)):
             for subset in itertools.combinations(items, k):
                 assert got[subset][1] >= n
+
+
+def test_pairs_of_a_basket_are_not_rows(spark):
+    """The pairs of a shared account's basket grow with its square, so only frequent ones leave a task."""
+    day = dt.date(2023, 1, 1)
+    rows = [("U_house", day + dt.timedelta(days=d), "01", f"P{p:03d}", 1)
+            for d in range(2) for p in range(d, 300, d + 1)]
+    sets = frequent_product_sets(spark.createDataFrame(rows, FACT), min_support=2, max_size=2)
+    assert sets.filter("size = 2").count() == 150 * 149 // 2
+    joined = [line for line in sets._jdf.queryExecution().optimizedPlan().toString().splitlines()
+              if "Join" in line and "user_key" in line]
+    assert not joined
