@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ def sales_cube(enriched: DataFrame, products: DataFrame) -> DataFrame:
 
     ``breakdown`` names the dimensions of a row, so that a NULL income bracket
     differs from a total over all brackets.  Lines are first summed up per
-    buyer and finest cell, which keeps the sixteen groupings small.
+    buyer and finest cell.  All cells of a buyer then meet in one task, so the
+    sixteen groupings count each buyer once without being shuffled by buyer.
     """
     dimensions = ["year", "state_key", "category", "income_bracket"]
     cells = (enriched.select(
@@ -75,12 +77,17 @@ def sales_cube(enriched: DataFrame, products: DataFrame) -> DataFrame:
         .join(products.select("product_key", "category"), "product_key", "left")
         .groupBy(*dimensions, "survey_responseid")
         .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
-    inside = [F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions]
-    return cells.cube(*dimensions).agg(
-        F.concat_ws(",", *inside).alias("breakdown"), F.sum("lines").alias("orders_count"),
-        F.sum("revenue").cast(MONEY).alias("total_revenue"),
-        F.count_distinct("survey_responseid").alias("buyers")).select(
-            "breakdown", *dimensions, "orders_count", "total_revenue", "buyers")
+    breakdowns = [",".join(chosen) for n in range(len(dimensions) + 1) for chosen in combinations(dimensions, n)]
+    # A given number of partitions is kept, where small ones would be merged before they grow sixteenfold.
+    partitions = int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_buyer = (cells.repartition(partitions, "survey_responseid")
+                 .withColumn("breakdown", F.explode(F.array(*map(F.lit, breakdowns))))
+                 .withColumns({d: F.when(F.col("breakdown").contains(d), F.col(d)) for d in dimensions})
+                 .groupBy("breakdown", *dimensions, "survey_responseid")
+                 .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
+    return per_buyer.groupBy("breakdown", *dimensions).agg(
+        F.sum("lines").alias("orders_count"), F.sum("revenue").cast(MONEY).alias("total_revenue"),
+        F.count("survey_responseid").alias("buyers"))
 
 
 def revenue_reconciliation(lines: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:

@@ -91,3 +91,23 @@ def test_respondents_speak_for_their_state(spark):
     found = reports.population_weighted_sales(staged, survey, census, products).collect()
     assert {(r.year, r.category): (r.panel_revenue, r.estimated_revenue) for r in found} == {
         (2020, "toy"): (20, 10_000.0), (2020, "UNKNOWN"): (5, 2_500.0), (2021, "toy"): (7, 2_100.0)}
+
+
+def test_cube_counts_buyers_once_without_shuffling_every_grouping(spark):
+    # Made-up lines: one buyer answered twice, so their lines have a bracket and none.
+    lines = spark.createDataFrame(
+        [(2020, "06", "A", "low", "u1", Decimal(1)), (2020, "06", "A", None, "u1", Decimal(1)),
+         (2021, None, "B", "low", "u1", Decimal(2)), (2021, "06", "B", "low", "u2", Decimal(3))],
+        "order_year int, final_fips string, product_key string, income_bracket string, "
+        "survey_responseid string, order_value decimal(38,2)")
+    cube = reports.sales_cube(lines, spark.createDataFrame([("A", "toy"), ("B", "toy")], PRODUCTS))
+    found = {(r.breakdown, r.year, r.state_key, r.income_bracket): (r.orders_count, r.total_revenue, r.buyers)
+             for r in cube.filter("category is null").collect()}
+    assert found["", None, None, None] == (4, 7, 2)
+    assert found["year", 2020, None, None] == (2, 2, 1)
+    assert found["income_bracket", None, None, None] == (1, 1, 1)
+    assert found["income_bracket", None, None, "low"] == (3, 6, 2)
+    assert found["state_key,income_bracket", None, "00", "low"] == (1, 2, 1)
+    # Rows are shuffled by buyer before, not after, they are repeated for the groupings.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and plan.index("Generate") < plan.index("RepartitionByExpression")
