@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartograph.operators import staging
 from cartograph.plans import jobs
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -48,3 +49,11 @@ def test_large_inputs_are_read_once(spark, data_dir, name):
     plan = _plan(df)
     for table in ("fct_orders", "orders_enriched", r"purchases\.parquet"):
         assert len(re.findall(rf"FileScan parquet [^\n]*{table}", plan)) <= 1, (table, plan)
+
+
+def test_staged_lines_are_sorted_by_date_without_another_sort(spark, data_dir):
+    raw = spark.read.parquet(str(data_dir / "sf0.001" / "purchases.parquet"))
+    staged = staging.stg_purchases(raw)
+    sorts = [frame._jdf.queryExecution().executedPlan().toString().count("Sort [")
+             for frame in (staged, staged.sortWithinPartitions("order_date"))]
+    assert sorts[0] == sorts[1]
