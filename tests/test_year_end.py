@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cartograph.plans import annual
 from cartograph.plans.annual import annual_report, full_years
 from cartograph.schemas import LANDING_LINES, PURCHASE_COLUMNS, RAW_PURCHASES_LOADED
 from cartograph.sources.store import TableStore
@@ -35,6 +36,15 @@ def test_full_years():
     assert list(full_years(dt.date(2018, 1, 2), dt.date(2020, 12, 30))) == [2019]
 
 
+def test_wide_table_of_a_year_keeps_only_what_its_snapshot_needs(spark, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(annual, "materialize", lambda df: kept.append(df.columns) or df)
+    raw = raw_tables(spark, PURCHASES, GOLDEN_SURVEY, GOLDEN_CODES, GOLDEN_CENSUS)
+    figures = annual.close_year(raw, TableStore(spark, scratch), 2018, dt.date(2018, 1, 1), dt.date(2022, 6, 30))
+    assert figures.first().total_revenue == 30
+    assert len(kept) == 1 and len(kept[0]) == 9
+
+
 def test_late_loads_change_no_stored_year(spark, scratch):
     raw = raw_tables(spark, PURCHASES, GOLDEN_SURVEY, GOLDEN_CODES, GOLDEN_CENSUS)
     store = TableStore(spark, scratch)
