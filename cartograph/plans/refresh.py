@@ -14,12 +14,14 @@ counts for nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartograph.functions.calendar import month_start
+from cartograph.functions.joins import broadcast_if_small
 from cartograph.functions.materialize import materialize
 from cartograph.operators import marts as M
 from cartograph.operators import staging as S
@@ -93,6 +95,18 @@ def marts_from_totals(tables: dict[str, DataFrame], states: DataFrame) -> dict[s
     }
 
 
+def touched_lines(before: DataFrame, added: DataFrame, asked: DataFrame) -> DataFrame:
+    """The lines that may change: of a buyer and day with new lines, or of a buyer with new answers.
+
+    A line for which both hold comes twice.  New lines fall on few days and few buyers
+    answer again, so most lines are passed over where they are read, without a shuffle.
+    """
+    days = added.select("survey_responseid", "order_date").distinct()
+    same_day = before.join(broadcast_if_small(days.select("order_date").distinct()), "order_date", "left_semi").join(
+        days, ["survey_responseid", "order_date"], "left_semi")
+    return same_day.unionByName(before.join(broadcast_if_small(asked), "survey_responseid", "left_semi"))
+
+
 class MartRefresh:
     """The refreshes of one star build, kept in its store."""
 
@@ -108,17 +122,20 @@ class MartRefresh:
     def _write(self, df: DataFrame, number: int, name: str) -> DataFrame:
         return self.store.write(df, f"{_FOLDER}/{number}/{name}")
 
+    def _write_all(self, tables: dict[str, DataFrame], number: int) -> dict[str, DataFrame]:
+        written = self.store.write_all({f"{_FOLDER}/{number}/{name}": df for name, df in tables.items()})
+        return dict(zip(tables, written.values(), strict=True))
+
     def _all(self, name: str, numbers: list[int]) -> DataFrame:
         return reduce(DataFrame.unionByName, [self._read(n, name) for n in numbers])
 
     def start(self) -> None:
         """Store the totals of the build itself as refresh 0."""
-        for name in TOTALS:
-            self._write(totals(self.star.orders_enriched, name), 0, name)
-        spark = self.store.spark
-        self._write(self.star.staged_purchases.select(*S.NORMALIZED_PURCHASE_COLUMNS).limit(0), 0, "purchases")
-        self._write(self.star.raw.survey.select(*SURVEY_COLUMNS).limit(0), 0, "survey")
-        self._write(spark.createDataFrame([], "file_name string"), 0, "files")
+        self._write_all({
+            **{name: totals(self.star.orders_enriched, name) for name in TOTALS},
+            "purchases": self.star.staged_purchases.select(*S.NORMALIZED_PURCHASE_COLUMNS).limit(0),
+            "survey": self.star.raw.survey.select(*SURVEY_COLUMNS).limit(0)}, 0)
+        self._write(self.store.spark.createDataFrame([], "file_name string"), 0, "files")
 
     def take_in(self, lines: DataFrame) -> dict[str, DataFrame]:
         """Bring the marts up to date with all files of ``lines`` and return them."""
@@ -132,8 +149,7 @@ class MartRefresh:
             self._refresh(new, files, done)
             done = self._done()
         tables = {name: self._read(done[-1], name) for name in TOTALS}
-        return {name: self._write(mart, done[-1], name)
-                for name, mart in marts_from_totals(tables, self.star.dim_state).items()}
+        return self._write_all(marts_from_totals(tables, self.star.dim_state), done[-1])
 
     def _refresh(self, lines: DataFrame, files: DataFrame, done: list[int]) -> None:
         number, star = done[-1] + 1, self.star
@@ -143,19 +159,14 @@ class MartRefresh:
         added = self._write(S.collapse_repeats(staged).select(*S.NORMALIZED_PURCHASE_COLUMNS), number, "purchases")
         answers = self._write(valid_rows(survey).select(*SURVEY_COLUMNS), number, "survey")
 
-        # Lines that may change: of a buyer and day with new lines, or of a buyer with new answers.
         before = star.staged_purchases.select(*added.columns).unionByName(self._all("purchases", done))
-        days = added.select("survey_responseid", "order_date").distinct().withColumn("same_day", F.lit(True))
-        asked = (S.stg_survey(answers).select("survey_responseid").distinct().withColumn("asked", F.lit(True)))
-        touched = before.join(days, ["survey_responseid", "order_date"], "left").join(
-            asked, "survey_responseid", "left").filter("same_day or asked").select(*added.columns)
+        touched = touched_lines(before, added, S.stg_survey(answers).select("survey_responseid").distinct())
         old = materialize(S.collapse_repeats(touched).select(*added.columns))
         now = S.collapse_repeats(old.unionByName(added))
         known = star.raw.survey.select(*SURVEY_COLUMNS).unionByName(self._all("survey", done))
         taken, given = self._enriched(old, known), self._enriched(now, known.unionByName(answers))
-        for name in TOTALS:
-            self._write(merged([self._read(done[-1], name), totals(taken, name, -1), totals(given, name)], name),
-                        number, name)
+        self._write_all({name: merged([self._read(done[-1], name), totals(taken, name, -1), totals(given, name)], name)
+                         for name in TOTALS}, number)
         self._write(files, number, "files")
 
     def _enriched(self, lines: DataFrame, survey: DataFrame) -> DataFrame:
@@ -174,6 +185,10 @@ def changed_rows(before: DataFrame, after: DataFrame) -> tuple[int, int, int]:
 
 def refresh_marts(star: StarSchema, lines: DataFrame) -> DataFrame:
     """Take in all landed files; per mart its rows and how many came and went since the build."""
-    found = [(name, *changed_rows(star.mart(name), mart)) for name, mart in MartRefresh(star).take_in(lines).items()]
+    after = MartRefresh(star).take_in(lines)
+    before = star.marts(tuple(after))
+    with ThreadPoolExecutor(len(after)) as pool:
+        found = [(name, *counts) for name, counts in zip(after, pool.map(
+            changed_rows, before.values(), after.values()), strict=True)]
     return star.store.spark.createDataFrame(
         found, "mart string, row_count long, added_rows long, removed_rows long")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartograph.operators.reports import MART_ASSERTIONS
 from cartograph.plans import jobs
 from cartograph.plans.build import build_star_schema
-from cartograph.plans.refresh import MartRefresh, changed_rows
+from cartograph.plans.refresh import MartRefresh, changed_rows, touched_lines
 from cartograph.schemas import RAW_PURCHASES, SURVEY_COLUMNS
 from cartograph.sources.landing import parse_purchase_drops, parse_survey_wave
 from cartograph.sources.store import TableStore
@@ -51,3 +51,14 @@ def test_summary_adds_up(spark, data_dir):
     for name, row in found.items():
         start = jobs.star_for(spark, tables).mart(name).count()
         assert row.row_count - row.added_rows + row.removed_rows == start
+
+
+def test_only_touched_lines_are_shuffled(spark):
+    lines = spark.createDataFrame([("a", "2024-01-01", 1), ("a", "2024-01-02", 2), ("b", "2024-01-01", 3),
+                                   ("c", "2024-01-03", 4), ("c", "2024-01-01", 5)],
+                                  "survey_responseid string, order_date string, line int")
+    added = spark.createDataFrame([("a", "2024-01-01"), ("d", "2024-01-02")], lines.schema[:2])
+    found = touched_lines(lines, added, spark.createDataFrame([("c",)], "survey_responseid string"))
+    assert sorted(r.line for r in found.collect()) == [1, 4, 5]
+    # Each branch first passes lines over by a small broadcast table.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 2
