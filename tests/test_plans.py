@@ -57,3 +57,11 @@ def test_staged_lines_are_sorted_by_date_without_another_sort(spark, data_dir):
     sorts = [frame._jdf.queryExecution().executedPlan().toString().count("Sort [")
              for frame in (staged, staged.sortWithinPartitions("order_date"))]
     assert sorts[0] == sorts[1]
+
+
+def test_staged_lines_are_not_sorted_before_their_shuffle(spark, data_dir):
+    raw = spark.read.parquet(str(data_dir / "sf0.001" / "purchases.parquet"))
+    plan = staging.stg_purchases(raw)._jdf.queryExecution().executedPlan().toString()
+    after, *before = plan.split("Exchange hashpartitioning")
+    assert len(before) == 1 and "Sort [" in after
+    assert "Sort [" not in before[0]
