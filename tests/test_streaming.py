@@ -98,3 +98,8 @@ def test_many_small_files_are_one_batch_by_size(spark, tmp_path):
     assert [p.name for p in (ckpt / "commits").iterdir() if p.name.isdigit()] == ["0"]
     everything = spark.createDataFrame([r for b in BATCHES for r in b], RAW_PURCHASES_LOADED)
     assert _rows(spark.read.parquet(out), KEY) == _rows(S.stg_purchases(everything), KEY)
+
+
+def test_state_does_not_look_up_each_key_to_count_it(spark):
+    streams._use_rocksdb(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
